@@ -28,7 +28,7 @@ def strip_blanks(col: Column | str) -> Column:
 
 def parse_iso_date(col: Column) -> Column:
     """The date named by ``yyyy-MM-dd`` text, or null if it is not a real calendar date."""
-    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def is_iso_date(col: Column) -> Column:

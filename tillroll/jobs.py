@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import customers, lookups, membership, picks, points, products, sequences
+from tillroll.plans import customers, ingest, lookups, membership, picks, points, products, scorecard, sequences
+from tillroll.session import run_dir
 from tillroll.sources.tables import load_tables
 
 
@@ -230,3 +231,35 @@ def priced_purchases(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def purchases_in_period(spark: SparkSession, table_dir: str) -> DataFrame:
     return lookups.purchases_in_period(load_tables(spark, table_dir).purchases, "2023-01-01", "2023-01-31")
+
+
+def customer_scorecard(spark: SparkSession, table_dir: str, output_path: str | None = None) -> DataFrame:
+    """Build the customer scorecard, write it as a table and return the written table.
+
+    The table goes to ``output_path``, by default a new folder under the
+    session's shared checkpoint folder.
+    """
+    t = load_tables(spark, table_dir)
+    path = output_path or run_dir(spark, "scorecard")
+    scorecard.write_scorecard(scorecard.build_scorecard(t.purchases, t.menu, t.members), path)
+    return spark.read.parquet(path)
+
+
+def _ingest(spark: SparkSession, table_dir: str, root: str | None) -> tuple[DataFrame, DataFrame]:
+    folder = root or run_dir(spark, "ingest")
+    ingest.ingest_uploads(spark, load_tables(spark, table_dir).purchase_uploads, folder)
+    return ingest.ingest_result(spark, folder)
+
+
+def purchase_ingest(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest all raw upload lines as one batch; returns the accepted lines.
+
+    Accepted purchases, accepted lines and the quarantine are written under
+    ``root``, by default a new folder under the shared checkpoint folder.
+    """
+    return _ingest(spark, table_dir, root)[0]
+
+
+def purchase_quarantine(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest all raw upload lines as one batch; returns the quarantined lines."""
+    return _ingest(spark, table_dir, root)[1]
