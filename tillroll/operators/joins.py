@@ -22,13 +22,25 @@ from pyspark.sql import functions as F
 from tillroll.operators.bag import PURCHASE_KEYS, UNITS, compact, unit_rows
 from tillroll.operators.ranking import top_n_per_group
 
-# Largest dimension (in rows) that is shipped whole to every task.
+# Largest dimension (in rows) that is shipped whole to every task, unless the
+# session sets BROADCAST_ROWS_KEY.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS_KEY = "tillroll.maxBroadcastRows"
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
+def broadcast_limit(df: DataFrame, max_rows: int | None = None) -> int:
+    """``max_rows`` if given, else the session's ``tillroll.maxBroadcastRows``, else the default."""
+    if max_rows is not None:
+        return max_rows
+    return int(df.sparkSession.conf.get(BROADCAST_ROWS_KEY, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def fits(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    limit = broadcast_limit(df, max_rows)
+    if limit <= 0:
+        return False
+    return df.limit(limit + 1).count() <= limit
 
 
 def dimension_join(
@@ -36,7 +48,7 @@ def dimension_join(
     dim: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Join facts to a dimension, broadcasting the dimension only when its size is proven small."""
     side = F.broadcast(dim) if fits(dim, max_broadcast_rows) else dim
@@ -47,7 +59,7 @@ def members_bag(
     purchases: DataFrame,
     members: DataFrame,
     keys: Sequence[str] = PURCHASE_KEYS,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Members' purchases as a weighted bag: ``keys``, ``units`` and ``join_date``.
 
@@ -85,7 +97,7 @@ def interval_join(
     anchor_col: str,
     first_day: int | None = None,
     last_day: int | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Events joined to their key's anchor date, kept when within the day offsets.
 
@@ -106,7 +118,7 @@ def asof_join(
     inclusive: bool = False,
     tie_break: Sequence[Column] = (),
     keep_ties: bool = False,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Per key, the events nearest to the anchor on one side of it.
 
