@@ -37,7 +37,7 @@ def test_no_nested_loop_or_python(spark, sf001_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["first_purchase", "first_three_purchases", "nearest_purchases_after_joining", "nearest_purchase_before_joining"],
+    ["first_purchase_all_ties", "first_three_purchases", "nearest_purchases_after_joining", "nearest_purchase_before_joining"],
 )
 def test_top_n_is_limited_before_the_shuffle(spark, sf001_dir, name):
     text = plan_text(getattr(jobs, name)(spark, sf001_dir))
@@ -66,3 +66,9 @@ def test_sequences_shuffle_purchases_by_customer_and_day(spark, sf001_dir):
     text = plan_text(jobs.purchase_sequence(spark, sf001_dir))
     assert "hashpartitioning(_g_null" in text
     assert "_b_value" in text
+
+
+def test_earliest_purchase_is_hash_aggregated_without_sorting(spark, sf001_dir):
+    text = plan_text(jobs.first_purchase(spark, sf001_dir))
+    assert "HashAggregate" in text
+    assert "Window" not in text and "SortAggregate" not in text

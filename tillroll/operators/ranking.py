@@ -47,3 +47,26 @@ def most_frequent(df: DataFrame, col: str, k: int = 1, count_col: str = "purchas
         .orderBy(F.col(count_col).desc(), F.col(col).asc())
         .limit(k)
     )
+
+
+# Stand-in day number below every real date, so null days sort first.
+_BEFORE_ALL_DAYS = -(2**31)
+
+
+def earliest_per_group(df: DataFrame, group: str, day: str, item: str) -> DataFrame:
+    """Per ``group``, the ``(day, item)`` pair that sorts first, nulls first in both.
+
+    Two hash aggregations instead of a sort: first per (group, day) the
+    smallest item (null if any item is null), then per group the item of the
+    smallest day (null days first).  Both are partial before their shuffle,
+    so a group with a large share of the rows costs one row per task and day.
+    ``day`` must be a DATE column.
+    """
+    per_day = df.groupBy(group, day).agg(
+        F.when(F.max(F.isnull(item)), F.lit(None)).otherwise(F.min(item)).alias(item)
+    )
+    order = F.coalesce(F.unix_date(day), F.lit(_BEFORE_ALL_DAYS))
+    return per_day.groupBy(group).agg(
+        F.min_by(day, order).alias(day),
+        F.min_by(item, order).alias(item),
+    )

@@ -81,7 +81,7 @@ def number_rows(
         F.coalesce(F.col(first.name), _filler(schema[first.name])).alias(bv),
     ]
     block = [gn, gv, bn, bv]
-    bag = (
+    collapsed = (
         rows.select(*cols, *surrogates)
         .repartition(*block)
         .groupBy(*block, *cols)
@@ -91,15 +91,13 @@ def number_rows(
     if ties_share_rank or not rest:
         # Every collapsed row of a block either shares the block's rank or is
         # the block's only row, so its offset inside the block is 0.
-        bag = bag.withColumn("_in_block", F.lit(0).cast("long"))
+        bag = collapsed.withColumn("_in_block", F.lit(0).cast("long"))
     else:
         running = in_block.orderBy(*[k.column() for k in rest]).rowsBetween(Window.unboundedPreceding, 0)
-        bag = bag.withColumn("_in_block", F.sum("_units").over(running) - F.col("_units"))
-    bag = bag.withColumn("_block_units", F.sum("_units").over(in_block))
-
+        bag = collapsed.withColumn("_in_block", F.sum("_units").over(running) - F.col("_units"))
     null_order = F.col(bn).asc() if first.nulls_last else F.col(bn).desc()
     value_order = F.col(bv).desc() if first.descending else F.col(bv).asc()
-    blocks = bag.groupBy(*block).agg(F.max("_block_units").alias("_block_units"))
+    blocks = collapsed.groupBy(*block).agg(F.sum("_units").alias("_block_units"))
     block_start = blocks.select(
         *block,
         (
@@ -109,7 +107,7 @@ def number_rows(
             - F.col("_block_units")
         ).alias("_block_start"),
     )
-    placed = bag.drop("_block_units").join(block_start, block, "inner")
+    placed = bag.join(block_start, block, "inner")
     start = F.col("_block_start") + F.col("_in_block")
     if ties_share_rank:
         position = F.explode(F.array_repeat((F.col("_block_start") + 1).cast("int"), F.col("_units").cast("int")))

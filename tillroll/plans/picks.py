@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import dimension_join
-from tillroll.operators.ranking import top_n_per_group
+from tillroll.operators.ranking import earliest_per_group, top_n_per_group
 from tillroll.plans.customers import favourite_order, product_counts_with_first_date
 
 def oldest_first() -> list:
@@ -33,8 +33,10 @@ def first_purchase(purchases: DataFrame, menu: DataFrame, keep_ties: bool = Fals
     ``keep_ties`` every purchase on the earliest day is returned (a multiset).
     """
     rows = purchases.select("customer_id", "order_date", "product_id")
-    order = oldest_first()[:1] if keep_ties else oldest_first()
-    picked = top_n_per_group(rows, ["customer_id"], order, n=1, keep_ties=keep_ties)
+    if keep_ties:
+        picked = top_n_per_group(rows, ["customer_id"], oldest_first()[:1], n=1, keep_ties=True)
+    else:
+        picked = earliest_per_group(rows, "customer_id", "order_date", "product_id")
     return _names(picked, menu)
 
 

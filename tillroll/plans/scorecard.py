@@ -4,7 +4,7 @@ One row per distinct ``customer_id`` in the purchase log (null ids form one
 customer).  The log is aggregated twice, both times map-side first:
 
 * by (customer, day) and then by customer, giving visits, spend, points and
-  the earliest purchase in one pass;
+  the earliest purchase (smallest product of the earliest day) in one pass;
 * by (customer, product), giving the favourite product.
 
 The per-customer results are joined on a null-safe key, then names are
@@ -39,16 +39,17 @@ def build_scorecard(purchases: DataFrame, menu: DataFrame, members: DataFrame) -
     days = priced.groupBy("customer_id", "order_date").agg(
         F.sum("price").alias("spend"),
         F.sum("points").alias("points"),
-        F.min(F.struct("order_date", "product_id")).alias("first"),
+        F.when(F.max(F.isnull("product_id")), F.lit(None)).otherwise(F.min("product_id")).alias("first_id"),
     )
+    earliest = F.coalesce(F.unix_date("order_date"), F.lit(-(2**31)))
     totals = days.groupBy("customer_id").agg(
         F.sum("spend").cast("decimal(20,2)").alias("total_amount_spent"),
         F.count("order_date").alias("total_visit"),
-        F.min("first").alias("first"),
+        F.min_by("first_id", earliest).alias("first_id"),
         F.sum("points").cast("decimal(38,2)").alias("total_points"),
     )
     names = menu.select(F.col("product_id").alias("first_id"), F.col("product_name").alias("first_product"))
-    totals = dimension_join(totals.withColumn("first_id", F.col("first.product_id")), names, "first_id", "left")
+    totals = dimension_join(totals, names, "first_id", "left")
 
     favourite = favorite_product(purchases, menu).select(
         F.col("customer_id").alias("fav_customer"), F.col("product_name").alias("favorite_product")
