@@ -2,14 +2,15 @@
 
 * :func:`dimension_join` broadcasts a dimension only after checking that it is
   small (a bounded count), and otherwise leaves a shuffle join to Spark.
-* :func:`members_bag` joins purchases to members without letting one heavy
-  account land in one task: with a small members table the join is a
-  broadcast hash join and purchases are never shuffled; with a large one the
-  purchases are first collapsed into a weighted bag, which bounds every
-  account's rows by days x products before the shuffle on ``customer_id``.
+* :func:`anchor_join` (and :func:`members_bag` for purchases and members)
+  joins events to one anchor row per key without letting one heavy key land
+  in one task: with a small anchor table the join is a broadcast hash join
+  and events are never shuffled; with a large one the events are first
+  collapsed into a weighted bag, which bounds every key's rows by days x
+  products before the shuffle.
 * :func:`interval_join` and :func:`asof_join` add per-key date windows and
-  nearest-date picks on top of an equi-join, so Spark never falls back to a
-  nested-loop join.
+  nearest-date picks on top of that equi-join, so Spark never falls back to
+  a nested-loop join.
 """
 
 from __future__ import annotations
@@ -55,20 +56,35 @@ def dimension_join(
     return facts.join(side, on, how)
 
 
+def anchor_join(
+    events: DataFrame,
+    anchors: DataFrame,
+    on: str,
+    keys: Sequence[str],
+    max_broadcast_rows: int | None = None,
+) -> DataFrame:
+    """Events joined to their key's anchor row, as a weighted bag: ``keys``, ``units`` and the anchor columns.
+
+    Events without an anchor drop out (inner join on ``on``).  With a small
+    anchor table the join is a broadcast hash join and the events never
+    move; with a large one the events are first collapsed on ``keys``, which
+    bounds the rows of any one key by the distinct values of the other keys
+    before the shuffle on ``on``.  Rows stay separate events: their count is
+    carried in ``units``.
+    """
+    if fits(anchors, max_broadcast_rows):
+        return unit_rows(events, keys).join(F.broadcast(anchors), on)
+    return compact(events, keys).join(anchors, on)
+
+
 def members_bag(
     purchases: DataFrame,
     members: DataFrame,
     keys: Sequence[str] = PURCHASE_KEYS,
     max_broadcast_rows: int | None = None,
 ) -> DataFrame:
-    """Members' purchases as a weighted bag: ``keys``, ``units`` and ``join_date``.
-
-    Non-members drop out (inner join on ``customer_id``).  Rows stay
-    separate purchases: their count is carried in ``units``.
-    """
-    if fits(members, max_broadcast_rows):
-        return unit_rows(purchases, keys).join(F.broadcast(members), "customer_id")
-    return compact(purchases, keys).join(members, "customer_id")
+    """Members' purchases as a weighted bag: ``keys``, ``units`` and ``join_date``."""
+    return anchor_join(purchases, members, "customer_id", keys, max_broadcast_rows)
 
 
 def day_window(
@@ -79,13 +95,11 @@ def day_window(
     ``None`` leaves that end open.  A null date or anchor fails the test.
     """
     d, a = F.col(date_col), F.col(anchor_col)
-    cond = F.lit(True)
+    cond = d.isNotNull() & a.isNotNull()
     if first_day is not None:
         cond = cond & (d >= (a if first_day == 0 else F.date_add(a, first_day)))
     if last_day is not None:
         cond = cond & (d <= (a if last_day == 0 else F.date_add(a, last_day)))
-    if first_day is None and last_day is None:
-        cond = d.isNotNull() & a.isNotNull()
     return cond
 
 
@@ -97,14 +111,15 @@ def interval_join(
     anchor_col: str,
     first_day: int | None = None,
     last_day: int | None = None,
+    keys: Sequence[str] = PURCHASE_KEYS,
     max_broadcast_rows: int | None = None,
 ) -> DataFrame:
-    """Events joined to their key's anchor date, kept when within the day offsets.
+    """Events joined to their key's anchor date and kept when within the day offsets (weighted bag).
 
     ``first_day=1`` keeps events strictly after the anchor, ``last_day=-1``
     strictly before it, ``(0, 7)`` the anchor day through seven days later.
     """
-    joined = dimension_join(events, anchors, on, "inner", max_broadcast_rows)
+    joined = anchor_join(events, anchors, on, keys, max_broadcast_rows)
     return joined.where(day_window(date_col, anchor_col, first_day, last_day))
 
 
@@ -118,30 +133,26 @@ def asof_join(
     inclusive: bool = False,
     tie_break: Sequence[Column] = (),
     keep_ties: bool = False,
+    keys: Sequence[str] = PURCHASE_KEYS,
     max_broadcast_rows: int | None = None,
 ) -> DataFrame:
-    """Per key, the events nearest to the anchor on one side of it.
+    """Per key, the events nearest to the anchor on one side of it (weighted bag).
 
     ``direction="forward"`` looks after the anchor (the earliest later date),
     ``"backward"`` before it (the latest earlier date).  ``inclusive`` admits
     the anchor day itself.  With ``keep_ties`` every event on the nearest date
-    is kept; otherwise exactly one, ordered by ``tie_break``.
+    is kept; otherwise exactly one row, ordered by ``tie_break``.  The rank
+    filter lets Spark limit each group before its shuffle.
     """
     edge = 0 if inclusive else 1
     if direction == "forward":
-        near = interval_join(events, anchors, on, date_col, anchor_col, edge, None, max_broadcast_rows)
+        near = interval_join(events, anchors, on, date_col, anchor_col, edge, None, keys, max_broadcast_rows)
         order = [F.col(date_col).asc()]
     elif direction == "backward":
-        near = interval_join(events, anchors, on, date_col, anchor_col, None, -edge, max_broadcast_rows)
+        near = interval_join(events, anchors, on, date_col, anchor_col, None, -edge, keys, max_broadcast_rows)
         order = [F.col(date_col).desc()]
     else:
         raise ValueError("direction must be 'forward' or 'backward'")
     if not keep_ties:
         order = order + list(tie_break)
     return top_n_per_group(near, [on], order, n=1, keep_ties=keep_ties)
-
-
-def weighted_sum(value: Column | str, units: str = UNITS) -> Column:
-    """Sum of ``value`` over a weighted bag (each row counts ``units`` times)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.sum(v * F.col(units))

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.bag import expand
-from tillroll.operators.joins import day_window, dimension_join, members_bag
-from tillroll.operators.ranking import top_n_per_group
+from tillroll.operators.joins import asof_join, dimension_join, interval_join, members_bag
 
 KEYS = ["customer_id", "order_date", "product_id"]
 
@@ -23,13 +22,42 @@ def _member_rows(purchases: DataFrame, members: DataFrame) -> DataFrame:
     return members_bag(purchases.select(*KEYS), members.select("customer_id", "join_date"))
 
 
+def _member_window(
+    purchases: DataFrame, members: DataFrame, first_day: int | None, last_day: int | None
+) -> DataFrame:
+    """Members' purchases within the day offsets from joining, as a weighted bag."""
+    return interval_join(
+        purchases.select(*KEYS),
+        members.select("customer_id", "join_date"),
+        "customer_id",
+        "order_date",
+        "join_date",
+        first_day,
+        last_day,
+    )
+
+
+def _nearest(purchases: DataFrame, members: DataFrame, direction: str, inclusive: bool, keep_ties: bool) -> DataFrame:
+    return asof_join(
+        purchases.select(*KEYS),
+        members.select("customer_id", "join_date"),
+        "customer_id",
+        "order_date",
+        "join_date",
+        direction,
+        inclusive=inclusive,
+        tie_break=[F.col("product_id").asc_nulls_first()],
+        keep_ties=keep_ties,
+    )
+
+
 def _with_menu(bag: DataFrame, menu: DataFrame, *cols: str) -> DataFrame:
     return dimension_join(bag, menu.select("product_id", *cols), "product_id")
 
 
 def purchases_before_joining(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Members' purchases strictly before their join date: ``customer_id, order_date, product_id``."""
-    bag = _member_rows(purchases, members).where(day_window("order_date", "join_date", None, -1))
+    bag = _member_window(purchases, members, None, -1)
     return expand(bag.select(*KEYS, "units"))
 
 
@@ -42,7 +70,7 @@ WHERE p.order_date < b.join_date
 
 def purchases_after_joining(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Members' purchases strictly after their join date, with it: adds ``join_date``."""
-    bag = _member_rows(purchases, members).where(day_window("order_date", "join_date", 1, None))
+    bag = _member_window(purchases, members, 1, None)
     return expand(bag.select(*KEYS, "join_date", "units"))
 
 
@@ -55,7 +83,7 @@ WHERE p.order_date > b.join_date
 
 def welcome_window_purchases(purchases: DataFrame, members: DataFrame, last_day: int = 7) -> DataFrame:
     """Members' purchases from the join day through ``last_day`` days later, sorted by customer and day."""
-    bag = _member_rows(purchases, members).where(day_window("order_date", "join_date", 0, last_day))
+    bag = _member_window(purchases, members, 0, last_day)
     return expand(bag.select(*KEYS, "join_date", "units")).orderBy("customer_id", "order_date")
 
 
@@ -69,8 +97,7 @@ ORDER BY p.customer_id, p.order_date
 
 def nearest_after(purchases: DataFrame, members: DataFrame, inclusive: bool = False) -> DataFrame:
     """Weighted bag of each member's purchases on the nearest day after joining (all ties)."""
-    bag = _member_rows(purchases, members).where(day_window("order_date", "join_date", 0 if inclusive else 1, None))
-    return top_n_per_group(bag, ["customer_id"], [F.col("order_date").asc()], n=1, keep_ties=True)
+    return _nearest(purchases, members, "forward", inclusive, keep_ties=True)
 
 
 def nearest_purchases_after_joining(purchases: DataFrame, members: DataFrame) -> DataFrame:
@@ -95,11 +122,7 @@ def nearest_before(purchases: DataFrame, members: DataFrame, keep_ties: bool = F
     Without ``keep_ties`` exactly one is picked: the lowest product id (null
     first) on that day.
     """
-    bag = _member_rows(purchases, members).where(day_window("order_date", "join_date", None, -1))
-    order = [F.col("order_date").desc()]
-    if not keep_ties:
-        order.append(F.col("product_id").asc_nulls_first())
-    return top_n_per_group(bag, ["customer_id"], order, n=1, keep_ties=keep_ties)
+    return _nearest(purchases, members, "backward", False, keep_ties)
 
 
 def nearest_purchase_before_joining(purchases: DataFrame, members: DataFrame) -> DataFrame:
@@ -183,7 +206,7 @@ SELECT f.customer_id, m.product_name FROM before f JOIN menu m ON f.product_id =
 
 def spend_before_joining(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Items and spend per member before joining: ``customer_id, item_count, total_sale_before_membership``."""
-    bag = _member_rows(purchases, members).where(day_window("order_date", "join_date", None, -1))
+    bag = _member_window(purchases, members, None, -1)
     priced = _with_menu(bag, menu, "price")
     return priced.groupBy("customer_id").agg(
         F.sum("units").alias("item_count"),

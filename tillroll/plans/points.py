@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.points import DEFAULT_BONUS_PRODUCT, bonus_product, points
 from tillroll.operators.bag import expand
-from tillroll.operators.joins import day_window, dimension_join, members_bag
+from tillroll.operators.joins import day_window, dimension_join, interval_join, members_bag
 
 POINTS_TYPE = "decimal(38,2)"
 KEYS = ["customer_id", "order_date", "product_id"]
@@ -87,8 +87,9 @@ def welcome_window_points(
 
     Purchases outside the window earn nothing here: ``customer_id, points``.
     """
-    bag = members_bag(purchases.select(*KEYS), members.select("customer_id", "join_date"))
-    window = bag.where(day_window("order_date", "join_date", 0, last_day))
+    window = interval_join(
+        purchases.select(*KEYS), members.select("customer_id", "join_date"), "customer_id", "order_date", "join_date", 0, last_day
+    )
     priced = dimension_join(window, menu.select("product_id", "price"), "product_id")
     earned = points("price", F.lit(True), rate, multiplier) * F.col("units")
     return priced.groupBy("customer_id").agg(F.sum(earned).cast(POINTS_TYPE).alias("points"))
