@@ -100,3 +100,25 @@ def test_matches_reference_sql(spark, sf001_dir, duck_sf001, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
     check(spark, odd_dir, duck_odd, name)
+
+
+MEMBER_QUERIES = sorted(
+    name
+    for name in CASES
+    if any(word in name for word in ("joining", "member", "welcome", "points_balance"))
+)
+
+
+@pytest.fixture()
+def without_broadcast(spark):
+    spark.conf.set("tillroll.maxBroadcastRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("tillroll.maxBroadcastRows")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name", MEMBER_QUERIES)
+def test_large_table_path_matches_reference_sql(spark, odd_dir, duck_odd, without_broadcast, name):
+    """Members' queries through the collapsed-bag shuffle join that large members tables take."""
+    check(spark, odd_dir, duck_odd, name)
