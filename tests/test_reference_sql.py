@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import assert_same_multiset, duck_columns, duck_rows, spark_rows
 from tillroll import jobs
-from tillroll.plans import customers, lookups, membership, picks, points, products, sequences
+from tillroll.plans import customers, engagement, lookups, membership, picks, points, products, sequences
 
 CASES = {
     "customer_spend": (jobs.customer_spend, customers.CUSTOMER_SPEND_SQL),
@@ -79,6 +79,8 @@ CASES = {
     "points_balance_as_of": (jobs.points_balance_as_of, points.POINTS_BALANCE_AS_OF_SQL),
     "priced_purchases": (jobs.priced_purchases, lookups.PRICED_PURCHASES_SQL),
     "purchases_in_period": (jobs.purchases_in_period, lookups.PURCHASES_IN_PERIOD_SQL),
+    "customer_recency": (jobs.customer_recency, engagement.CUSTOMER_RECENCY_SQL),
+    "member_cohort_retention": (jobs.member_cohort_retention, engagement.MEMBER_COHORT_RETENTION_SQL),
 }
 
 
@@ -105,7 +107,7 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
 MEMBER_QUERIES = sorted(
     name
     for name in CASES
-    if any(word in name for word in ("joining", "member", "welcome", "points_balance"))
+    if any(word in name for word in ("joining", "member", "welcome", "points_balance", "cohort"))
 )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import customers, ingest, lookups, membership, picks, points, products, scorecard, sequences
+from tillroll.plans import customers, engagement, ingest, lookups, membership, picks, points, products, scorecard, sequences
 from tillroll.session import run_dir
 from tillroll.sources.tables import load_tables
 
@@ -263,3 +263,13 @@ def purchase_ingest(spark: SparkSession, table_dir: str, root: str | None = None
 def purchase_quarantine(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
     """Ingest all raw upload lines as one batch; returns the quarantined lines."""
     return _ingest(spark, table_dir, root)[1]
+
+
+def customer_recency(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = load_tables(spark, table_dir)
+    return engagement.customer_recency(t.purchases, t.menu, as_of="2023-12-31", trailing_days=90)
+
+
+def member_cohort_retention(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = load_tables(spark, table_dir)
+    return engagement.member_cohort_retention(t.purchases, t.members)
