@@ -81,10 +81,13 @@ def number_rows(
         F.coalesce(F.col(first.name), _filler(schema[first.name])).alias(bv),
     ]
     block = [gn, gv, bn, bv]
+    others = [k.name for k in rest]
+    # The group and block columns travel only as their (is-null, value)
+    # pairs and are rebuilt at the end, so no string is shuffled twice.
     collapsed = (
-        rows.select(*cols, *surrogates)
+        rows.select(*surrogates, *others)
         .repartition(*block)
-        .groupBy(*block, *cols)
+        .groupBy(*block, *others)
         .agg(F.count(F.lit(1)).alias("_units"))
     )
     in_block = Window.partitionBy(*block)
@@ -113,4 +116,8 @@ def number_rows(
         position = F.explode(F.array_repeat((F.col("_block_start") + 1).cast("int"), F.col("_units").cast("int")))
     else:
         position = F.explode(F.sequence((start + 1).cast("int"), (start + F.col("_units")).cast("int")))
-    return placed.select(*cols, position.alias(rank_col))
+    original = {
+        group: F.when(F.col(gn), F.lit(None).cast(schema[group])).otherwise(F.col(gv)),
+        first.name: F.when(F.col(bn), F.lit(None).cast(schema[first.name])).otherwise(F.col(bv)),
+    }
+    return placed.select(*[original.get(c, F.col(c)).alias(c) for c in cols], position.alias(rank_col))
