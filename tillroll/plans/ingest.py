@@ -205,13 +205,14 @@ def ingest_batch(spark: SparkSession, uploads: DataFrame, root: str, batch: int)
     Lines already recorded (accepted or quarantined) by a committed batch
     numbered below ``batch`` are skipped; only keys in the batch's
     ``upload_id`` range are read from history, which Parquet statistics turn
-    into skipped files.  The batch's partitions are replaced and its commit
-    row is written last, so running it again after a failure gives the same
-    tables.
+    into skipped files.  The checked lines are checkpointed once (to the
+    shared folder) and written from there.  The batch's partitions are
+    replaced and its commit row is written last, so running it again after a
+    failure gives the same tables.
     """
     shared_dir(spark)
-    lines = distinct_lines(uploads).checkpoint(eager=True)
-    low, high, count = lines.agg(F.min("upload_id"), F.max("upload_id"), F.count(F.lit(1))).first()
+    low, high = uploads.agg(F.min("upload_id"), F.max("upload_id")).first()
+    lines = distinct_lines(uploads)
     tables = ingested_tables(spark, root)
     if low is None:
         fresh = lines
@@ -227,7 +228,7 @@ def ingest_batch(spark: SparkSession, uploads: DataFrame, root: str, batch: int)
     accepted = accepted_lines(checked)
     _write_partition(accepted.select(*PURCHASE_COLUMNS), os.path.join(root, "purchases"), batch)
     _write_partition(accepted.select(*ACCEPTED_COLUMNS), os.path.join(root, "accepted"), batch)
-    commit = spark.createDataFrame([(int(count),)], "lines long")
+    commit = spark.createDataFrame([(checked.count(),)], "lines long")
     _write_partition(commit, os.path.join(root, "commits"), batch)
 
 
