@@ -80,8 +80,10 @@ def test_restart_and_late_copies_add_nothing(spark):
     second = spark.createDataFrame(upload_rows(LINES[5:]) + upload_rows(LINES[:3], LATER), PURCHASE_UPLOADS_SCHEMA)
     ingest.ingest_batch(spark, first, root, 0)
     ingest.ingest_batch(spark, first, root, 0)
-    # A failed attempt of batch 1 leaves a partition without a commit row.
-    spark.createDataFrame(upload_rows(LINES[:1]), PURCHASE_UPLOADS_SCHEMA).write.parquet(os.path.join(root, "accepted", "batch=1"))
+    # A failed attempt of batch 1 leaves files without a commit row.
+    spark.createDataFrame(upload_rows(LINES[:1]), PURCHASE_UPLOADS_SCHEMA).select(
+        "upload_id", "line_no", "received_at", "customer_id"
+    ).write.parquet(os.path.join(root, "accepted", "batch=1", "attempt=afailed"))
     assert ingest.next_batch(spark, root) == 1
     ingest.ingest_batch(spark, second, root, 1)
     accepted, quarantine = ingest.ingest_result(spark, root)

@@ -10,15 +10,17 @@ they failed.
 
 :func:`ingest_batch` appends one batch of raw lines to three tables under a
 root folder (``purchases``, ``accepted`` and ``quarantine``), each
-partitioned by batch number.  A batch's partitions are overwritten when the
-batch runs again, and lines already recorded by an earlier batch are
-skipped, so a restart neither loses nor repeats a line and a late copy of an
-ingested line adds nothing.
+partitioned by batch number and attempt, plus a commit row per attempt.
+Readers see one committed attempt per batch, and lines already recorded by
+an earlier batch are skipped, so a restart neither loses nor repeats a line
+and a late copy of an ingested line adds nothing.  Nothing is overwritten
+or removed.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -123,6 +125,9 @@ FROM checked WHERE reason IS NOT NULL
 )
 
 
+ATTEMPT = "attempt"
+_PARTITION_FIELDS = [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
+
 ACCEPTED_SCHEMA = T.StructType(
     [
         T.StructField("upload_id", T.LongType()),
@@ -131,7 +136,7 @@ ACCEPTED_SCHEMA = T.StructType(
         T.StructField("customer_id", T.StringType()),
         T.StructField("order_date", T.DateType()),
         T.StructField("product_id", T.LongType()),
-        T.StructField(BATCH, T.LongType()),
+        *_PARTITION_FIELDS,
     ]
 )
 
@@ -144,7 +149,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("order_date", T.StringType()),
         T.StructField("product_id", T.StringType()),
         T.StructField("reason", T.StringType()),
-        T.StructField(BATCH, T.LongType()),
+        *_PARTITION_FIELDS,
     ]
 )
 
@@ -154,12 +159,11 @@ PURCHASES_OUT_SCHEMA = T.StructType(
         T.StructField("order_date", T.DateType()),
         T.StructField("product_id", T.LongType()),
         T.StructField("received_at", T.TimestampType()),
-        T.StructField(BATCH, T.LongType()),
+        *_PARTITION_FIELDS,
     ]
 )
 
-
-COMMITS_SCHEMA = T.StructType([T.StructField("lines", T.LongType()), T.StructField(BATCH, T.LongType())])
+COMMITS_SCHEMA = T.StructType([T.StructField("lines", T.LongType()), *_PARTITION_FIELDS])
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -170,20 +174,27 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def committed_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Batches whose tables were completely written: ``lines, batch``."""
-    return _read_or_empty(spark, os.path.join(root, "commits"), COMMITS_SCHEMA)
+    """One committed attempt per batch: ``batch, attempt, lines``.
+
+    Every attempt of a batch writes the same rows, so any committed attempt
+    stands for the batch; the smallest attempt id is taken.
+    """
+    commits = _read_or_empty(spark, os.path.join(root, "commits"), COMMITS_SCHEMA)
+    return commits.groupBy(BATCH).agg(F.min_by(F.struct(ATTEMPT, "lines"), F.col(ATTEMPT)).alias("c")).select(
+        BATCH, "c.*"
+    )
 
 
 def ingested_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The ``accepted``, ``quarantine`` and ``purchases`` tables under ``root``.
 
-    Only committed batches are visible: partitions left by a batch that
-    failed part-way are ignored until the batch runs again.
+    Only committed attempts are visible: files left by an attempt that
+    failed part-way are never read, and never need to be removed.
     """
-    done = F.broadcast(committed_batches(spark, root).select(BATCH))
+    done = committed_batches(spark, root).select(BATCH, ATTEMPT)
     schemas = {"accepted": ACCEPTED_SCHEMA, "quarantine": QUARANTINE_SCHEMA, "purchases": PURCHASES_OUT_SCHEMA}
     return {
-        name: _read_or_empty(spark, os.path.join(root, name), schema).join(done, BATCH, "left_semi")
+        name: _read_or_empty(spark, os.path.join(root, name), schema).join(done, [BATCH, ATTEMPT], "left_semi")
         for name, schema in schemas.items()
     }
 
@@ -194,9 +205,9 @@ def next_batch(spark: SparkSession, root: str) -> int:
     return 0 if last is None else int(last) + 1
 
 
-def _write_partition(df: DataFrame, path: str, batch: int) -> None:
-    """Replace partition ``batch`` of the table at ``path`` with ``df`` (also when ``df`` is empty)."""
-    df.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH}={batch}"))
+def _write_attempt(df: DataFrame, path: str, batch: int, attempt: str) -> None:
+    """Write ``df`` as a new attempt folder of partition ``batch`` (nothing is replaced)."""
+    df.write.parquet(os.path.join(path, f"{BATCH}={batch}", f"{ATTEMPT}={attempt}"))
 
 
 def ingest_batch(spark: SparkSession, uploads: DataFrame, root: str, batch: int) -> None:
@@ -206,11 +217,12 @@ def ingest_batch(spark: SparkSession, uploads: DataFrame, root: str, batch: int)
     numbered below ``batch`` are skipped; only keys in the batch's
     ``upload_id`` range are read from history, which Parquet statistics turn
     into skipped files.  The checked lines are checkpointed once (to the
-    shared folder) and written from there.  The batch's partitions are
-    replaced and its commit row is written last, so running it again after a
-    failure gives the same tables.
+    shared folder) and written from there.  Every attempt writes new folders
+    and its commit row last; readers see one committed attempt per batch, so
+    running a batch again after a failure neither loses nor repeats a line.
     """
     shared_dir(spark)
+    attempt = "a" + uuid.uuid4().hex
     low, high = uploads.agg(F.min("upload_id"), F.max("upload_id")).first()
     lines = distinct_lines(uploads)
     tables = ingested_tables(spark, root)
@@ -224,12 +236,12 @@ def ingest_batch(spark: SparkSession, uploads: DataFrame, root: str, batch: int)
         )
         fresh = lines.join(seen, LINE_KEY, "left_anti")
     checked = check_lines(fresh).checkpoint(eager=True)
-    _write_partition(quarantined_lines(checked), os.path.join(root, "quarantine"), batch)
+    _write_attempt(quarantined_lines(checked), os.path.join(root, "quarantine"), batch, attempt)
     accepted = accepted_lines(checked)
-    _write_partition(accepted.select(*PURCHASE_COLUMNS), os.path.join(root, "purchases"), batch)
-    _write_partition(accepted.select(*ACCEPTED_COLUMNS), os.path.join(root, "accepted"), batch)
+    _write_attempt(accepted.select(*PURCHASE_COLUMNS), os.path.join(root, "purchases"), batch, attempt)
+    _write_attempt(accepted.select(*ACCEPTED_COLUMNS), os.path.join(root, "accepted"), batch, attempt)
     commit = spark.createDataFrame([(checked.count(),)], "lines long")
-    _write_partition(commit, os.path.join(root, "commits"), batch)
+    _write_attempt(commit, os.path.join(root, "commits"), batch, attempt)
 
 
 def ingest_uploads(spark: SparkSession, uploads: DataFrame, root: str) -> int:

@@ -1,5 +1,9 @@
 """Running aggregates over a stream of purchases, kept in a batch-partitioned result table.
 
+The result table is a log of changed keys: every micro-batch appends the new
+totals of the keys it touched, and the current table is the latest row per
+key.
+
 No watermark is set: a purchase received months after its day still updates
 its key, and no key is ever closed.  State grows with the number of keys
 (customers, or days x products), not with the number of purchases; use the
@@ -9,6 +13,7 @@ RocksDB state store provider for large key counts.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,13 +49,16 @@ def start_running_table(
     """Start a streaming aggregate that writes the keys changed by each batch to ``result_path``.
 
     ``finish`` turns the changed rows into result rows (for example adding a
-    price looked up on a dimension).  Each batch replaces the partition
-    ``batch=<id>``, so a replayed batch rewrites what it wrote before.
+    price looked up on a dimension).  Each attempt at a batch writes a new
+    folder ``batch=<id>/attempt=<uuid>``; a replayed batch after a restart
+    writes the same rows again, so every attempt of a batch agrees and
+    nothing has to be replaced or removed.
     """
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         rows = finish(changed) if finish else changed
-        rows.write.mode("overwrite").parquet(os.path.join(result_path, f"{BATCH}={batch_id}"))
+        attempt = "a" + uuid.uuid4().hex
+        rows.write.parquet(os.path.join(result_path, f"{BATCH}={batch_id}", f"attempt={attempt}"))
 
     writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
     writer = writer.foreachBatch(write_batch)
@@ -62,7 +70,11 @@ def start_running_table(
 
 
 def current_table(spark: SparkSession, result_path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current value of every key: its row from the latest batch that changed it."""
+    """The current value of every key: its row from the latest batch that changed it.
+
+    Attempts of one batch hold the same values, so which of them is read
+    makes no difference.
+    """
     changes = spark.read.parquet(result_path)
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("latest"))
     return latest.select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values])
