@@ -8,6 +8,7 @@ import tempfile
 from decimal import Decimal
 
 from tillroll.plans import catalog
+from tillroll.sources.versioned import current_version, write_version
 from tillroll.sources.tables import ENROLMENTS_SCHEMA, MEMBERS_SCHEMA, MENU_SCHEMA, MENU_UPDATES_SCHEMA
 
 D = dt.date
@@ -47,11 +48,12 @@ def test_merge_members(spark):
 def test_upsert_members_in_place_is_idempotent(spark):
     members, events = members_and_events(spark)
     path = os.path.join(tempfile.mkdtemp(prefix="members-test-"), "members")
-    members.write.parquet(path)
+    write_version(spark, members, path)
     once = sorted(catalog.upsert_members(spark, path, events).collect())
     twice = sorted(catalog.upsert_members(spark, path, events).collect())
     assert once == twice
     assert len(once) == 5
+    assert current_version(spark, path) == 2
 
 
 def test_merge_menu(spark):
@@ -78,6 +80,6 @@ def test_merge_menu(spark):
         4: ("gyoza", Decimal("6.50")),
     }
     path = os.path.join(tempfile.mkdtemp(prefix="menu-test-"), "menu")
-    menu.write.parquet(path)
+    write_version(spark, menu, path)
     once = sorted(catalog.upsert_menu(spark, path, updates).collect())
     assert once == sorted(catalog.upsert_menu(spark, path, updates).collect())

@@ -15,8 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import shared_dir
-from tillroll.sources.tables import read_table
+from tillroll.sources.versioned import read_current, write_version
 
 
 def latest_enrolments(enrolments: DataFrame) -> DataFrame:
@@ -98,28 +97,25 @@ FROM menu m FULL OUTER JOIN latest l ON m.product_id = l.product_id
 """
 
 
-def replace_table(
+def upsert_table(
     spark: SparkSession, path: str, name: str, change: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Rewrite the table ``name`` stored at ``path`` as ``change(current)``.
+    """Update the versioned table ``name`` at ``path`` to ``change(current)``.
 
-    The new contents are checkpointed to the shared checkpoint folder before
-    the old files are replaced, so the write no longer reads the files it
-    overwrites and a lost executor cannot lose the merged rows.  Returns the
-    table as read back from ``path``.
+    The merged rows become the table's next committed version; the previous
+    version stays untouched, so the write never reads files it replaces and
+    a failed write leaves the table as it was.  Returns the new version.
     """
-    shared_dir(spark)
-    current = read_table(spark, path, name)
-    merged = change(current).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return read_table(spark, path, name)
+    current = read_current(spark, path, name)
+    write_version(spark, change(current), path)
+    return read_current(spark, path, name)
 
 
 def upsert_members(spark: SparkSession, members_path: str, enrolments: DataFrame) -> DataFrame:
-    """Merge enrolment events into the members table at ``members_path``, in place."""
-    return replace_table(spark, members_path, "members", lambda current: merge_members(current, enrolments))
+    """Merge enrolment events into the versioned members table at ``members_path``."""
+    return upsert_table(spark, members_path, "members", lambda current: merge_members(current, enrolments))
 
 
 def upsert_menu(spark: SparkSession, menu_path: str, menu_updates: DataFrame) -> DataFrame:
-    """Merge menu change rows into the menu table at ``menu_path``, in place."""
-    return replace_table(spark, menu_path, "menu", lambda current: merge_menu(current, menu_updates))
+    """Merge menu change rows into the versioned menu table at ``menu_path``."""
+    return upsert_table(spark, menu_path, "menu", lambda current: merge_menu(current, menu_updates))

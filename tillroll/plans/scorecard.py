@@ -60,8 +60,8 @@ def build_scorecard(purchases: DataFrame, menu: DataFrame, members: DataFrame) -
 
 
 def write_scorecard(scorecard: DataFrame, path: str) -> None:
-    """Write the scorecard table as Parquet at ``path`` (replacing an earlier one)."""
-    scorecard.write.mode("overwrite").parquet(path)
+    """Write the scorecard table as Parquet at ``path``, which must not exist yet."""
+    scorecard.write.parquet(path)
 
 
 CUSTOMER_SCORECARD_SQL = """
