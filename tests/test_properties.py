@@ -84,3 +84,23 @@ def test_points_without_bonus_are_ten_times_spend(spark, rows):
     pts = {r[0]: r[1] for r in points.loyalty_points(df, menu, bonus=F.lit(False)).collect()}
     assert set(spend) == set(pts)
     assert all(pts[c] == 10 * spend[c] for c in spend)
+
+
+# Made-up customer ids that share prefixes, differ in case and padding, and use non-ASCII letters.
+tricky_customer = st.sampled_from(["A", "AB", "AB1", "Ab", " A", "é", "고객", "", None])
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(tricky_customer, day, product), max_size=40))
+def test_number_rows_split_by_prefix_matches_sorting(spark, rows):
+    df = as_rows(spark, rows)
+    got = number_rows(df, "product_id", SortKey("order_date"), [SortKey("customer_id")], split_prefix=1)
+    expected = Counter()
+    for p in {r[2] for r in rows}:
+        mine = sorted(
+            (r for r in rows if r[2] == p),
+            key=lambda r: ((r[1] is not None, r[1]), (r[0] is not None, r[0] or "")),
+        )
+        for i, (c, d, _) in enumerate(mine, 1):
+            expected[(p, d, c, i)] += 1
+    assert Counter(tuple(r) for r in got.collect()) == expected

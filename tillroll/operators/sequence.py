@@ -14,6 +14,10 @@ third of the work.  Here the group is split into blocks by its first sort key
 4. the offsets are joined back and every collapsed row is expanded into its
    consecutive positions.
 
+A block can be split once more by a prefix of the next sort key (for
+example the first characters of a customer id within a product's day), with
+one more running sum over the sub-block totals.
+
 Nulls in the group or block columns are carried as an (is-null, value) pair,
 so they form their own group or block and sort where the key asks.
 """
@@ -54,6 +58,19 @@ def _filler(data_type: T.DataType) -> Column:
     return F.lit(0).cast(data_type)
 
 
+def _running_offset(total: str, partition: Sequence[str], order: Sequence[Column]) -> Column:
+    """Sum of ``total`` over the rows before this one in ``order`` within ``partition``."""
+    frame = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(total).over(frame) - F.col(total)
+
+
+def _pair_order(null_flag: str, value: str, key: SortKey) -> list[Column]:
+    """Sort order of an (is-null, value) pair that follows ``key``'s direction and null placement."""
+    nulls = F.col(null_flag).asc() if key.nulls_last else F.col(null_flag).desc()
+    values = F.col(value).desc() if key.descending else F.col(value).asc()
+    return [nulls, values]
+
+
 def number_rows(
     rows: DataFrame,
     group: str,
@@ -61,6 +78,7 @@ def number_rows(
     rest: Sequence[SortKey] = (),
     rank_col: str = "order_rank",
     ties_share_rank: bool = False,
+    split_prefix: int | None = None,
 ) -> DataFrame:
     """Number the rows of every ``group`` 1, 2, 3... by ``first`` then ``rest``.
 
@@ -70,6 +88,11 @@ def number_rows(
     ``ties_share_rank`` the position is ``1 + rows in earlier blocks``: rows
     with the same ``first`` value share it and a gap follows (``rank()`` by
     ``first`` alone); ``rest`` then does not affect the numbers.
+
+    ``split_prefix`` (for a string first ``rest`` key) splits every block
+    further by that many leading characters of the key.  A prefix sorts like
+    the strings it starts, so the sub-blocks are ordered pieces of the block
+    and even a block holding a large share of the rows is spread over tasks.
     """
     schema = {f.name: f.dataType for f in rows.schema.fields}
     cols = [group, first.name, *[k.name for k in rest]]
@@ -81,39 +104,51 @@ def number_rows(
         F.coalesce(F.col(first.name), _filler(schema[first.name])).alias(bv),
     ]
     block = [gn, gv, bn, bv]
+    part = list(block)
+    sub_order: list[Column] = []
+    if split_prefix and rest and not ties_share_rank:
+        lead = rest[0]
+        surrogates += [
+            F.isnull(lead.name).alias("_s_null"),
+            F.substring(F.coalesce(F.col(lead.name), F.lit("")), 1, split_prefix).alias("_s_value"),
+        ]
+        part += ["_s_null", "_s_value"]
+        sub_order = _pair_order("_s_null", "_s_value", lead)
     others = [k.name for k in rest]
     # The group and block columns travel only as their (is-null, value)
     # pairs and are rebuilt at the end, so no string is shuffled twice.
     collapsed = (
         rows.select(*surrogates, *others)
-        .repartition(*block)
-        .groupBy(*block, *others)
+        .repartition(*part)
+        .groupBy(*part, *others)
         .agg(F.count(F.lit(1)).alias("_units"))
     )
-    in_block = Window.partitionBy(*block)
     if ties_share_rank or not rest:
         # Every collapsed row of a block either shares the block's rank or is
         # the block's only row, so its offset inside the block is 0.
-        bag = collapsed.withColumn("_in_block", F.lit(0).cast("long"))
+        bag = collapsed.withColumn("_in_part", F.lit(0).cast("long"))
+    else:
+        bag = collapsed.withColumn("_in_part", _running_offset("_units", part, [k.column() for k in rest]))
+
+    parts = collapsed.groupBy(*part).agg(F.sum("_units").alias("_part_units"))
+    if sub_order:
+        part_start = parts.select(*part, _running_offset("_part_units", block, sub_order).alias("_part_start"))
+        blocks = parts.groupBy(*block).agg(F.sum("_part_units").alias("_block_units"))
     else:
-        running = in_block.orderBy(*[k.column() for k in rest]).rowsBetween(Window.unboundedPreceding, 0)
-        bag = collapsed.withColumn("_in_block", F.sum("_units").over(running) - F.col("_units"))
-    null_order = F.col(bn).asc() if first.nulls_last else F.col(bn).desc()
-    value_order = F.col(bv).desc() if first.descending else F.col(bv).asc()
-    blocks = collapsed.groupBy(*block).agg(F.sum("_units").alias("_block_units"))
+        part_start = parts.select(*part, F.lit(0).cast("long").alias("_part_start"))
+        blocks = parts.withColumnRenamed("_part_units", "_block_units")
     block_start = blocks.select(
-        *block,
-        (
-            F.sum("_block_units").over(
-                Window.partitionBy(gn, gv).orderBy(null_order, value_order).rowsBetween(Window.unboundedPreceding, 0)
-            )
-            - F.col("_block_units")
-        ).alias("_block_start"),
+        *block, _running_offset("_block_units", [gn, gv], _pair_order(bn, bv, first)).alias("_block_start")
+    )
+    # Offsets are joined on the small per-part table first, so the collapsed
+    # rows are joined once, on the keys they are already partitioned by.
+    starts = part_start.join(block_start, block).select(
+        *part, (F.col("_block_start") + F.col("_part_start")).alias("_start")
     )
-    placed = bag.join(block_start, block, "inner")
-    start = F.col("_block_start") + F.col("_in_block")
+    placed = bag.join(starts, part, "inner")
+    start = F.col("_start") + F.col("_in_part")
     if ties_share_rank:
-        position = F.explode(F.array_repeat((F.col("_block_start") + 1).cast("int"), F.col("_units").cast("int")))
+        position = F.explode(F.array_repeat((F.col("_start") + 1).cast("int"), F.col("_units").cast("int")))
     else:
         position = F.explode(F.sequence((start + 1).cast("int"), (start + F.col("_units")).cast("int")))
     original = {

@@ -2,7 +2,9 @@
 
 These return one row per purchase.  They use the skew-safe numbering of
 :mod:`tillroll.operators.sequence`, which splits each history into days, so a
-single account with a large share of the log is spread over many tasks.
+single account with a large share of the log is spread over many tasks; a
+product's days are split further by customer-id prefix, so even one
+best-selling product's busiest day is spread out.
 """
 
 from __future__ import annotations
@@ -11,6 +13,10 @@ from pyspark.sql import DataFrame
 
 from tillroll.operators.sequence import SortKey, number_rows
 
+# Leading characters of a customer id that split one product's day into
+# ordered pieces (the letter and first digits of the account number).
+CUSTOMER_PREFIX = 6
+
 
 def purchase_sequence(purchases: DataFrame) -> DataFrame:
     """Each purchase's position in its customer's history, oldest first.
@@ -50,7 +56,9 @@ def product_purchase_sequence(purchases: DataFrame) -> DataFrame:
     ``product_id, order_date, customer_id, order_rank``; nulls first, strings
     in code-point order.
     """
-    numbered = number_rows(purchases, "product_id", SortKey("order_date"), [SortKey("customer_id")])
+    numbered = number_rows(
+        purchases, "product_id", SortKey("order_date"), [SortKey("customer_id")], split_prefix=CUSTOMER_PREFIX
+    )
     return numbered.select("product_id", "order_date", "customer_id", "order_rank")
 
 
