@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.bag import PURCHASE_KEYS, UNITS, compact, unit_rows
+from tillroll.operators.bag import PURCHASE_KEYS, compact, unit_rows
 from tillroll.operators.ranking import top_n_per_group
 
 # Largest dimension (in rows) that is shipped whole to every task, unless the
