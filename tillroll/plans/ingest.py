@@ -111,7 +111,8 @@ WITH ranked AS (
 
 PURCHASE_INGEST_SQL = (
     _CLEAN_LINES_SQL
-    + """SELECT upload_id, line_no, received_at, c AS customer_id, CAST(d AS DATE) AS order_date,
+    + """SELECT upload_id, line_no, timezone('UTC', received_at) AS received_at, c AS customer_id,
+  CAST(d AS DATE) AS order_date,
   CAST(p AS BIGINT) AS product_id
 FROM checked WHERE reason IS NULL
 """
@@ -119,7 +120,8 @@ FROM checked WHERE reason IS NULL
 
 PURCHASE_QUARANTINE_SQL = (
     _CLEAN_LINES_SQL
-    + """SELECT upload_id, line_no, received_at, customer_id, order_date, product_id, reason
+    + """SELECT upload_id, line_no, timezone('UTC', received_at) AS received_at, customer_id, order_date,
+  product_id, reason
 FROM checked WHERE reason IS NOT NULL
 """
 )

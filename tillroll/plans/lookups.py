@@ -17,7 +17,7 @@ def priced_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 PRICED_PURCHASES_SQL = """
-SELECT p.customer_id, p.order_date, p.product_id, p.received_at, m.product_name, m.price
+SELECT p.customer_id, p.order_date, p.product_id, timezone('UTC', p.received_at) AS received_at, m.product_name, m.price
 FROM purchases p JOIN menu m ON p.product_id = m.product_id
 """
 
@@ -33,7 +33,7 @@ def purchases_in_period(
 
 
 PURCHASES_IN_PERIOD_SQL = """
-SELECT customer_id, order_date, product_id, received_at
+SELECT customer_id, order_date, product_id, timezone('UTC', received_at) AS received_at
 FROM purchases
 WHERE order_date BETWEEN DATE '2023-01-01' AND DATE '2023-01-31'
 """
