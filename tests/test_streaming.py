@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
-from tillroll.plans import customers, ingest, products
+from tillroll.plans import customers, ingest, points, products
 from tillroll.sources.tables import load_tables
 from tillroll.streaming import running
 from tillroll.streaming.ingest import start_ingest_stream
@@ -82,3 +82,23 @@ def test_ingest_stream_equals_one_shot_ingest(spark, small_dir):
     accepted, quarantine = ingest.ingest_result(spark, root["tables"])
     assert Counter(spark_rows(accepted)) == Counter(spark_rows(ingest.purchase_ingest(t.purchase_uploads)))
     assert Counter(spark_rows(quarantine)) == Counter(spark_rows(ingest.purchase_quarantine(t.purchase_uploads)))
+
+
+def test_compacted_result_table_reads_the_same(spark, small_dir):
+    t = load_tables(spark, small_dir)
+    folder = tempfile.mkdtemp(prefix="stream-test-")
+    inbox, result = os.path.join(folder, "inbox"), os.path.join(folder, "result")
+    keys, values = ["customer_id"], ["total_points"]
+    for i, _ in enumerate(deliver(t.purchases, inbox)):
+        stream = running.table_stream(spark, inbox, "purchases")
+        query = running.start_running_table(
+            running.loyalty_points_stream(stream, t.menu), result, os.path.join(folder, "ckpt")
+        )
+        query.awaitTermination()
+        query.stop()
+        before = Counter(spark_rows(running.current_table(spark, result, keys, values)))
+        if i < 2:
+            running.compact_running_table(spark, result, keys, values)
+            assert Counter(spark_rows(running.current_table(spark, result, keys, values))) == before
+    assert running.latest_snapshot(spark, result) is not None
+    assert before == Counter(spark_rows(points.loyalty_points(t.purchases, t.menu)))

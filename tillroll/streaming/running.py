@@ -16,6 +16,7 @@ import os
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,17 +70,60 @@ def start_running_table(
     return writer.start()
 
 
+SNAPSHOTS = "_snapshots"
+SNAPSHOT_COMMITS = "_snapshot_commits"
+
+
+def latest_snapshot(spark: SparkSession, result_path: str) -> tuple[int, str] | None:
+    """The newest committed snapshot of the result table: (last batch it covers, attempt)."""
+    try:
+        commits = spark.read.schema("rows long, upto long, attempt string").parquet(
+            os.path.join(result_path, SNAPSHOT_COMMITS)
+        )
+    except AnalysisException:
+        return None
+    newest = commits.agg(F.max_by(F.struct("upto", "attempt"), F.col("upto")).alias("s")).first()[0]
+    return None if newest is None else (int(newest["upto"]), newest["attempt"])
+
+
 def current_table(spark: SparkSession, result_path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The current value of every key: its row from the latest batch that changed it.
 
-    Attempts of one batch hold the same values, so which of them is read
-    makes no difference.
+    Reading starts from the newest committed snapshot, if any, and adds only
+    the batches after it (a filter on the batch partition column).  Attempts
+    of one batch hold the same values, so which of them is read makes no
+    difference.
     """
-    changes = spark.read.parquet(result_path)
+    changes = spark.read.parquet(result_path).select(*keys, *values, BATCH)
+    snapshot = latest_snapshot(spark, result_path)
+    if snapshot is not None:
+        upto, attempt = snapshot
+        base = spark.read.parquet(os.path.join(result_path, SNAPSHOTS, f"upto={upto}", f"attempt={attempt}"))
+        changes = base.select(*keys, *values, F.lit(upto).cast("long").alias(BATCH)).unionByName(
+            changes.where(F.col(BATCH) > upto).withColumn(BATCH, F.col(BATCH).cast("long"))
+        )
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("latest"))
     return latest.select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values])
 
 
+def compact_running_table(spark: SparkSession, result_path: str, keys: Sequence[str], values: Sequence[str]) -> int:
+    """Write the current table as a committed snapshot; later reads start from it.
+
+    Returns the last batch the snapshot covers.  Older batches and snapshots
+    stay where they are; readers simply skip them.
+    """
+    upto = spark.read.parquet(result_path).agg(F.max(BATCH)).first()[0]
+    attempt = "a" + uuid.uuid4().hex
+    folder = os.path.join(result_path, SNAPSHOTS, f"upto={upto}", f"attempt={attempt}")
+    current = current_table(spark, result_path, keys, values)
+    current.write.parquet(folder)
+    rows = spark.read.parquet(folder).count()
+    spark.createDataFrame([(rows,)], "rows long").write.parquet(
+        os.path.join(result_path, SNAPSHOT_COMMITS, f"upto={upto}", f"attempt={attempt}")
+    )
+    return int(upto)
+
+
 def customer_spend_stream(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Streaming ``customer_id, total_amount_spent`` over purchases of menu products."""
     priced = dimension_join(purchases.select("customer_id", "product_id"), menu.select("product_id", "price"), "product_id")
