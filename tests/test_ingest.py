@@ -94,5 +94,6 @@ def test_restart_and_late_copies_add_nothing(spark):
 
     assert keys(accepted) == keys(ingest.purchase_ingest(all_lines))
     assert keys(quarantine) == keys(ingest.purchase_quarantine(all_lines))
-    purchases = ingest.ingested_tables(spark, root)["purchases"]
+    purchases = ingest.ingested_purchases(spark, root)
+    assert purchases.columns == ["customer_id", "order_date", "product_id", "received_at"]
     assert purchases.count() == accepted.count()

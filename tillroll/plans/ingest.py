@@ -253,6 +253,11 @@ def ingest_uploads(spark: SparkSession, uploads: DataFrame, root: str) -> int:
     return batch
 
 
+def ingested_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """The committed purchases under ``root`` with the purchase-log columns, for the analyses."""
+    return ingested_tables(spark, root)["purchases"].select(*PURCHASE_COLUMNS)
+
+
 def ingest_result(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The accepted lines and the quarantine under ``root``, without batch numbers."""
     tables = ingested_tables(spark, root)
