@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from tillroll.operators.sequence import SortKey, number_rows
 
 # Leading characters of a customer id that split one product's day into
-# ordered pieces (the letter and first digits of the account number).
-CUSTOMER_PREFIX = 6
+# ordered pieces: account ids are "C" and ten zero-padded digits, so eight
+# characters leave pieces of at most 1,000 accounts.
+CUSTOMER_PREFIX = 8
 
 
 def purchase_sequence(purchases: DataFrame) -> DataFrame:
