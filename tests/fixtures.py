@@ -1,6 +1,6 @@
 """Small hand-built tables for golden and edge-case tests.
 
-``reference_*`` is the three-customer restaurant example (sushi, curry,
+``EXAMPLE_*`` is a three-customer restaurant example (sushi, curry,
 ramen; members A and B).  ``edge_*`` adds purchases on days -1, 0, 1, 6, 7
 and 8 around joining, a member who never buys (E) and a first purchase of a
 product missing from the menu (F).  All rows are made up for the tests.
@@ -15,9 +15,9 @@ from tillroll.sources.tables import MEMBERS_SCHEMA, MENU_SCHEMA, PURCHASES_SCHEM
 
 MENU_ROWS = [(1, "sushi", Decimal("10.00")), (2, "curry", Decimal("15.00")), (3, "ramen", Decimal("12.00"))]
 
-REFERENCE_MEMBERS = [("A", "2021-01-07"), ("B", "2021-01-09")]
+EXAMPLE_MEMBERS = [("A", "2021-01-07"), ("B", "2021-01-09")]
 
-REFERENCE_SALES = [
+EXAMPLE_SALES = [
     ("A", "2021-01-01", 1),
     ("A", "2021-01-01", 2),
     ("A", "2021-01-07", 2),

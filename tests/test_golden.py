@@ -1,4 +1,4 @@
-"""Golden results on the three-customer example and on the edge-case tables."""
+"""Known results on the three-customer example and on the edge-case tables."""
 
 from __future__ import annotations
 
@@ -25,8 +25,8 @@ def _plain(v):
 
 
 @pytest.fixture(scope="module")
-def ref(spark):
-    return fx.purchases_df(spark, fx.REFERENCE_SALES), fx.members_df(spark, fx.REFERENCE_MEMBERS), fx.menu_df(spark)
+def example(spark):
+    return fx.purchases_df(spark, fx.EXAMPLE_SALES), fx.members_df(spark, fx.EXAMPLE_MEMBERS), fx.menu_df(spark)
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +34,8 @@ def edge(spark):
     return fx.purchases_df(spark, fx.EDGE_SALES), fx.members_df(spark, fx.EDGE_MEMBERS), fx.menu_df(spark)
 
 
-def test_reference_answers(ref):
-    s, m, menu = ref
+def test_example_answers(example):
+    s, m, menu = example
     assert bag(customers.customer_spend(s, menu)) == Counter([("A", 76), ("B", 74), ("C", 36)])
     assert bag(customers.customer_visit_days(s)) == Counter([("A", 4), ("B", 6), ("C", 2)])
     assert bag(picks.first_purchase(s, menu)) == Counter([("A", "sushi"), ("B", "curry"), ("C", "ramen")])
@@ -48,8 +48,8 @@ def test_reference_answers(ref):
     assert bag(points.welcome_window_points(s, m, menu)) == Counter([("A", 1020), ("B", 440)])
 
 
-def test_reference_intermediate_results(ref):
-    s, m, menu = ref
+def test_example_intermediate_results(example):
+    s, m, menu = example
     assert bag(membership.purchases_before_joining(s, m)) == Counter(
         [("A", "2021-01-01", 1), ("A", "2021-01-01", 2), ("B", "2021-01-01", 2), ("B", "2021-01-02", 2), ("B", "2021-01-04", 1)]
     )
@@ -72,7 +72,7 @@ def test_reference_intermediate_results(ref):
     seq = bag(sequences.purchase_sequence(s))
     expected = Counter()
     for customer in "ABC":
-        mine = sorted((d, p) for c, d, p in fx.REFERENCE_SALES if c == customer)
+        mine = sorted((d, p) for c, d, p in fx.EXAMPLE_SALES if c == customer)
         for i, (d, p) in enumerate(mine, 1):
             expected[(customer, d, p, i)] += 1
     assert seq == expected
@@ -81,8 +81,8 @@ def test_reference_intermediate_results(ref):
     assert {(r[3], r[5]) for r in promo} == {("sushi", 200), ("curry", 300), ("ramen", 240)}
 
 
-def test_reference_variants(ref):
-    s, m, menu = ref
+def test_example_variants(example):
+    s, m, menu = example
     assert bag(picks.first_purchase(s, menu, keep_ties=True)) == Counter(
         [("A", "sushi"), ("A", "curry"), ("B", "curry"), ("C", "ramen"), ("C", "ramen")]
     )
@@ -118,12 +118,12 @@ def test_edge_cases(edge):
     assert bag(points.points_balance_as_of(s, m, menu, cutoff="2021-01-31")) == Counter([("D", 1850), ("F", 320)])
 
 
-def test_large_members_path_gives_the_same_answers(spark, ref, edge):
+def test_large_members_path_gives_the_same_answers(spark, example, edge):
     """With broadcasting disabled the members join goes through the collapsed bag and a shuffle."""
     spark.conf.set("tillroll.maxBroadcastRows", "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        s, m, menu = ref
+        s, m, menu = example
         assert bag(membership.spend_before_joining(s, m, menu)) == Counter([("A", 2, 25), ("B", 3, 40)])
         assert bag(points.welcome_window_points(s, m, menu)) == Counter([("A", 1020), ("B", 440)])
         assert bag(membership.purchases_before_joining(s, m)) == Counter(
