@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PURCHASE_KEYS = ("customer_id", "order_date", "product_id")
@@ -33,10 +33,26 @@ def unit_rows(rows: DataFrame, keys: Sequence[str] = PURCHASE_KEYS, units: str =
     return rows.select(*keys, F.lit(1).cast("long").alias(units))
 
 
+# Rows generated per array when a collapsed row is expanded; bounds the
+# memory a single heavily repeated row needs.
+EXPAND_CHUNK = 4096
+
+
+def chunks(count: Column, chunk: int = EXPAND_CHUNK) -> Column:
+    """Chunk numbers 0, 1, ... covering ``count`` rows in pieces of ``chunk`` (``count`` >= 1)."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.floor((count - 1) / F.lit(chunk)).cast("long")))
+
+
 def expand(bag: DataFrame, units: str = UNITS) -> DataFrame:
-    """Inverse of :func:`compact`: one row per unit, without the ``units`` column."""
+    """Inverse of :func:`compact`: one row per unit, without the ``units`` column.
+
+    Rows are generated in chunks of :data:`EXPAND_CHUNK`, so even a row
+    repeated billions of times never needs more than one chunk in memory.
+    """
+    n = F.col(units)
+    in_chunk = F.least(F.lit(EXPAND_CHUNK).cast("long"), n - F.col("_chunk") * EXPAND_CHUNK)
     return (
-        bag.withColumn("_unit", F.explode(F.array_repeat(F.lit(True), F.col(units).cast("int"))))
-        .drop("_unit")
-        .drop(units)
+        bag.withColumn("_chunk", chunks(n))
+        .withColumn("_unit", F.explode(F.array_repeat(F.lit(True), in_chunk.cast("int"))))
+        .drop("_unit", "_chunk", units)
     )

@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.operators.bag import EXPAND_CHUNK, chunks
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -145,12 +147,15 @@ def number_rows(
     starts = part_start.join(block_start, block).select(
         *part, (F.col("_block_start") + F.col("_part_start")).alias("_start")
     )
-    placed = bag.join(starts, part, "inner")
-    start = F.col("_start") + F.col("_in_part")
+    placed = bag.join(starts, part, "inner").withColumn("_chunk", chunks(F.col("_units")))
+    # Each chunk of a collapsed row covers at most EXPAND_CHUNK positions.
+    first_pos = F.col("_start") + F.col("_in_part") + F.col("_chunk") * EXPAND_CHUNK + 1
+    last_pos = F.least(first_pos + (EXPAND_CHUNK - 1), F.col("_start") + F.col("_in_part") + F.col("_units"))
     if ties_share_rank:
-        position = F.explode(F.array_repeat((F.col("_start") + 1).cast("int"), F.col("_units").cast("int")))
+        size = (last_pos - first_pos + 1).cast("int")
+        position = F.explode(F.array_repeat((F.col("_start") + 1).cast("int"), size))
     else:
-        position = F.explode(F.sequence((start + 1).cast("int"), (start + F.col("_units")).cast("int")))
+        position = F.explode(F.sequence(first_pos.cast("int"), last_pos.cast("int")))
     original = {
         group: F.when(F.col(gn), F.lit(None).cast(schema[group])).otherwise(F.col(gv)),
         first.name: F.when(F.col(bn), F.lit(None).cast(schema[first.name])).otherwise(F.col(bv)),
