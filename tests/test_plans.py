@@ -66,6 +66,7 @@ def test_sequences_shuffle_purchases_by_customer_and_day(spark, sf001_dir):
     text = plan_text(jobs.purchase_sequence(spark, sf001_dir))
     assert "hashpartitioning(_g_null" in text
     assert "_b_value" in text
+    assert "partial_count" in text
 
 
 def test_earliest_purchase_is_hash_aggregated_without_sorting(spark, sf001_dir):

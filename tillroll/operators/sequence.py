@@ -5,8 +5,9 @@ there, so one account holding a third of the log would make one task do a
 third of the work.  Here the group is split into blocks by its first sort key
 (for example a customer's days):
 
-1. rows are shuffled once by (group, block) and collapsed into a weighted bag
-   (identical rows are interchangeable, so they share one row and a count);
+1. rows are collapsed into a weighted bag (identical rows are
+   interchangeable, so they share one row and a count) by a two-phase
+   aggregate, so even a very hot (group, block) is merged map-side;
 2. inside each block a running sum of the counts gives each row's offset
    from the start of the block;
 3. per group, a running sum over the block totals gives each block's offset
@@ -119,12 +120,10 @@ def number_rows(
     others = [k.name for k in rest]
     # The group and block columns travel only as their (is-null, value)
     # pairs and are rebuilt at the end, so no string is shuffled twice.
-    collapsed = (
-        rows.select(*surrogates, *others)
-        .repartition(*part)
-        .groupBy(*part, *others)
-        .agg(F.count(F.lit(1)).alias("_units"))
-    )
+    # Collapsing is a two-phase aggregate on all columns: rows of a hot
+    # (group, day) are merged inside each map task and spread over tasks by
+    # the remaining columns, so no task receives a hot block's raw rows.
+    collapsed = rows.select(*surrogates, *others).groupBy(*part, *others).agg(F.count(F.lit(1)).alias("_units"))
     if ties_share_rank or not rest:
         # Every collapsed row of a block either shares the block's rank or is
         # the block's only row, so its offset inside the block is 0.
