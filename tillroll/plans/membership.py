@@ -1,8 +1,9 @@
 """Members' purchases around their enrolment date.
 
-All of these start from :func:`~tillroll.operators.joins.members_bag`: the
-members' purchases as a weighted bag with ``join_date`` attached, so a heavy
-member never lands whole in one task.  Date tests follow SQL: a null purchase
+All of these start from the members' purchases as a weighted bag with
+``join_date`` attached (:func:`~tillroll.operators.joins.members_bag`, or the
+interval and as-of joins built on the same anchor join), so a heavy member
+never lands whole in one task.  Date tests follow SQL: a null purchase
 day or join date passes none of them.  The join day is neither before nor
 after joining; the welcome window includes it.
 """
