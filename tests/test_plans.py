@@ -73,3 +73,17 @@ def test_earliest_purchase_is_hash_aggregated_without_sorting(spark, sf001_dir):
     text = plan_text(jobs.first_purchase(spark, sf001_dir))
     assert "HashAggregate" in text
     assert "Window" not in text and "SortAggregate" not in text
+
+
+def test_large_members_path_collapses_before_the_customer_shuffle(spark, sf001_dir):
+    spark.conf.set("tillroll.maxBroadcastRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(jobs.spend_before_joining(spark, sf001_dir))
+    finally:
+        spark.conf.unset("tillroll.maxBroadcastRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+    collapse = text.index("partial_count")
+    shuffle_by_customer = [i for i in range(len(text)) if text.startswith("hashpartitioning(customer_id", i)]
+    assert any(i > collapse for i in shuffle_by_customer)

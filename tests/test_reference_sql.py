@@ -104,13 +104,6 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
     check(spark, odd_dir, duck_odd, name)
 
 
-MEMBER_QUERIES = sorted(
-    name
-    for name in CASES
-    if any(word in name for word in ("joining", "member", "welcome", "points_balance", "cohort"))
-)
-
-
 @pytest.fixture()
 def without_broadcast(spark):
     spark.conf.set("tillroll.maxBroadcastRows", "0")
@@ -120,7 +113,7 @@ def without_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("name", MEMBER_QUERIES)
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_large_table_path_matches_reference_sql(spark, odd_dir, duck_odd, without_broadcast, name):
-    """Members' queries through the collapsed-bag shuffle join that large members tables take."""
+    """Every query with broadcasting off: shuffle joins, and the collapsed-bag join for members."""
     check(spark, odd_dir, duck_odd, name)
