@@ -24,7 +24,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app_name="tillroll-tests")
+    session = local_session(
+        cores=8, shuffle_partitions=8, app_name="tillroll-tests", warehouse_dir=tempfile.mkdtemp(prefix="warehouse-")
+    )
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-tests-"))
     yield session

@@ -102,3 +102,24 @@ def test_compacted_result_table_reads_the_same(spark, small_dir):
             assert Counter(spark_rows(running.current_table(spark, result, keys, values))) == before
     assert running.latest_snapshot(spark, result) is not None
     assert before == Counter(spark_rows(points.loyalty_points(t.purchases, t.menu)))
+
+
+def test_welcome_stream_with_a_large_members_table_equals_batch(spark, small_dir):
+    """Above the broadcast limit members are joined as a bucketed table, without a per-batch shuffle of it."""
+    t = load_tables(spark, small_dir)
+    spark.conf.set("tillroll.maxBroadcastRows", "0")
+    try:
+
+        def start(inbox, folder):
+            stream = running.table_stream(spark, inbox, "purchases")
+            return running.start_running_table(
+                running.welcome_window_points_stream(stream, t.members, t.menu),
+                os.path.join(folder, "result"),
+                os.path.join(folder, "ckpt"),
+            )
+
+        folder = run_restarting(spark, t.purchases, start)
+    finally:
+        spark.conf.unset("tillroll.maxBroadcastRows")
+    result = running.current_table(spark, os.path.join(folder, "result"), ["customer_id"], ["points"])
+    assert Counter(spark_rows(result)) == Counter(spark_rows(points.welcome_window_points(t.purchases, t.members, t.menu)))

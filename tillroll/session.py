@@ -24,6 +24,7 @@ def local_session(
     shuffle_partitions: int | None = None,
     app_name: str = "tillroll",
     checkpoint_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> SparkSession:
     """A local-mode session configured like a small cluster.
 
@@ -35,6 +36,8 @@ def local_session(
     builder = SparkSession.builder
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_DIR_KEY, checkpoint_dir)
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     spark = (
         builder.master(f"local[{cores}]")
         .appName(app_name)

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.points import points
-from tillroll.operators.joins import day_window, dimension_join
+from tillroll.operators.joins import day_window, dimension_join, fits
 from tillroll.plans.points import POINTS_TYPE, product_points
 from tillroll.plans.products import revenue_of_units
+from tillroll.session import run_dir
 from tillroll.sources.tables import SCHEMAS
 
 BATCH = "batch"
@@ -137,12 +138,30 @@ def loyalty_points_stream(purchases: DataFrame, menu: DataFrame, rate: int = 10,
     return joined.groupBy("customer_id").agg(F.sum("points").cast(POINTS_TYPE).alias("total_points"))
 
 
+def static_side(dim: DataFrame, key: str, max_broadcast_rows: int | None = None) -> DataFrame:
+    """A static table prepared for joining every micro-batch of a stream on ``key``.
+
+    A small table is broadcast.  A large one is written once, bucketed on
+    ``key`` into the session's shuffle partitions, as a table in a new folder
+    under the shared checkpoint folder; micro-batches then shuffle only their
+    own rows to meet it instead of shuffling the whole table every batch.
+    """
+    if fits(dim, max_broadcast_rows):
+        return F.broadcast(dim)
+    spark = dim.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"static_{uuid.uuid4().hex}"
+    folder = os.path.join(run_dir(spark, "static"), name)
+    dim.write.bucketBy(buckets, key).sortBy(key).option("path", folder).saveAsTable(name)
+    return spark.table(name)
+
+
 def welcome_window_points_stream(
     purchases: DataFrame, members: DataFrame, menu: DataFrame, last_day: int = 7, rate: int = 10, multiplier: int = 2
 ) -> DataFrame:
     """Streaming ``customer_id, points``: doubled points inside each member's welcome window."""
     rows = purchases.select("customer_id", "order_date", "product_id")
-    joined = dimension_join(rows, members.select("customer_id", "join_date"), "customer_id")
+    joined = rows.join(static_side(members.select("customer_id", "join_date"), "customer_id"), "customer_id")
     window = joined.where(day_window("order_date", "join_date", 0, last_day))
     priced = dimension_join(window, menu.select("product_id", "price"), "product_id")
     earned = points("price", F.lit(True), rate, multiplier)
