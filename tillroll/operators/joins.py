@@ -36,12 +36,24 @@ def broadcast_limit(df: DataFrame, max_rows: int | None = None) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_ROWS_KEY, str(DEFAULT_BROADCAST_ROWS)))
 
 
+# Size checks already made, by (session, plan, input files, limit).  New or
+# rewritten input files change the key, so a changed table is counted again.
+# A check only chooses the join strategy, never the rows a join returns.
+_CHECKED: dict[tuple, bool] = {}
+_CHECKED_MAX = 512
+
+
 def fits(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
     limit = broadcast_limit(df, max_rows)
     if limit <= 0:
         return False
-    return df.limit(limit + 1).count() <= limit
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+    if key not in _CHECKED:
+        if len(_CHECKED) >= _CHECKED_MAX:
+            _CHECKED.clear()
+        _CHECKED[key] = df.limit(limit + 1).count() <= limit
+    return _CHECKED[key]
 
 
 def dimension_join(
