@@ -87,3 +87,14 @@ def test_large_members_path_collapses_before_the_customer_shuffle(spark, sf001_d
     collapse = text.index("partial_count")
     shuffle_by_customer = [i for i in range(len(text)) if text.startswith("hashpartitioning(customer_id", i)]
     assert any(i > collapse for i in shuffle_by_customer)
+
+
+NEEDS_RECEIVED_AT = {"priced_purchases", "purchases_in_period"}
+
+
+@pytest.mark.parametrize("name", [n for n in BATCH_JOBS if n not in NEEDS_RECEIVED_AT])
+def test_scans_read_only_needed_columns(spark, sf001_dir, name):
+    text = plan_text(getattr(jobs, name)(spark, sf001_dir))
+    scans = [line for line in text.splitlines() if line.startswith("ReadSchema:")]
+    assert scans
+    assert not any("received_at" in line for line in scans), f"{name} reads received_at"
