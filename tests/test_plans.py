@@ -98,3 +98,12 @@ def test_scans_read_only_needed_columns(spark, sf001_dir, name):
     scans = [line for line in text.splitlines() if line.startswith("ReadSchema:")]
     assert scans
     assert not any("received_at" in line for line in scans), f"{name} reads received_at"
+
+
+@pytest.mark.parametrize("name", ["customer_spend", "loyalty_points", "daily_product_sales", "spend_before_joining"])
+def test_hot_path_is_whole_stage_generated(spark, sf001_dir, name):
+    df = getattr(jobs, name)(spark, sf001_dir)
+    df.collect()
+    text = plan_text(df)
+    assert "isFinalPlan=true" in text
+    assert "[codegen id" in text
