@@ -123,3 +123,25 @@ def test_welcome_stream_with_a_large_members_table_equals_batch(spark, small_dir
         spark.conf.unset("tillroll.maxBroadcastRows")
     result = running.current_table(spark, os.path.join(folder, "result"), ["customer_id"], ["points"])
     assert Counter(spark_rows(result)) == Counter(spark_rows(points.welcome_window_points(t.purchases, t.members, t.menu)))
+
+
+def test_stream_compacts_itself_every_few_batches(spark, small_dir):
+    t = load_tables(spark, small_dir)
+    keys, values = ["customer_id"], ["total_amount_spent"]
+
+    def start(inbox, folder):
+        stream = running.table_stream(spark, inbox, "purchases")
+        return running.start_running_table(
+            running.customer_spend_stream(stream, t.menu),
+            os.path.join(folder, "result"),
+            os.path.join(folder, "ckpt"),
+            compact_every=2,
+            keys=keys,
+            values=values,
+        )
+
+    folder = run_restarting(spark, t.purchases, start)
+    result = os.path.join(folder, "result")
+    assert running.latest_snapshot(spark, result) is not None
+    got = Counter(spark_rows(running.current_table(spark, result, keys, values)))
+    assert got == Counter(spark_rows(customers.customer_spend(t.purchases, t.menu)))

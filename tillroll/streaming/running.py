@@ -47,6 +47,9 @@ def start_running_table(
     finish: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int | None = None,
+    keys: Sequence[str] = (),
+    values: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start a streaming aggregate that writes the keys changed by each batch to ``result_path``.
 
@@ -54,13 +57,19 @@ def start_running_table(
     price looked up on a dimension).  Each attempt at a batch writes a new
     folder ``batch=<id>/attempt=<uuid>``; a replayed batch after a restart
     writes the same rows again, so every attempt of a batch agrees and
-    nothing has to be replaced or removed.
+    nothing has to be replaced or removed.  With ``compact_every`` (and the
+    result's ``keys`` and ``values``) a snapshot is written after every that
+    many batches, so reading the current table stays bounded.
     """
+    if compact_every and not (keys and values):
+        raise ValueError("compact_every needs the result's keys and values")
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         rows = finish(changed) if finish else changed
         attempt = "a" + uuid.uuid4().hex
         rows.write.parquet(os.path.join(result_path, f"{BATCH}={batch_id}", f"attempt={attempt}"))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_running_table(changed.sparkSession, result_path, keys, values)
 
     writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
     writer = writer.foreachBatch(write_batch)
