@@ -104,3 +104,57 @@ def test_number_rows_split_by_prefix_matches_sorting(spark, rows):
         for i, (c, d, _) in enumerate(mine, 1):
             expected[(p, d, c, i)] += 1
     assert Counter(tuple(r) for r in got.collect()) == expected
+
+
+@SETTINGS
+@given(rows=sales)
+def test_earliest_per_group_matches_sorting(spark, rows):
+    from tillroll.operators.ranking import earliest_per_group
+
+    got = {r[0]: (r[1], r[2]) for r in earliest_per_group(as_rows(spark, rows), "customer_id", "order_date", "product_id").collect()}
+    expected = {}
+    for c in {r[0] for r in rows}:
+        first = min((r for r in rows if r[0] == c), key=lambda r: ((r[1] is not None, r[1]), (r[2] is not None, r[2])))
+        expected[c] = (first[1], first[2])
+    assert got == expected
+
+
+@SETTINGS
+@given(rows=sales, first_day=st.sampled_from([None, 0, 1]), last_day=st.sampled_from([None, -1, 0, 6]))
+def test_interval_and_asof_joins_match_brute_force(spark, rows, first_day, last_day):
+    from pyspark.sql import functions as F
+
+    from tillroll.operators.bag import expand
+    from tillroll.operators.joins import asof_join, interval_join
+
+    joins = {"A": dt.date(2021, 1, 5), "B": dt.date(2021, 1, 8)}
+    anchors = fx.members_df(spark, [(c, d.isoformat()) for c, d in joins.items()])
+    df = as_rows(spark, rows).select("customer_id", "order_date", "product_id")
+
+    def inside(c, d):
+        if c not in joins or d is None:
+            return False
+        offset = (d - joins[c]).days
+        return (first_day is None or offset >= first_day) and (last_day is None or offset <= last_day)
+
+    got = expand(interval_join(df, anchors, "customer_id", "order_date", "join_date", first_day, last_day))
+    want = Counter((c, d, p) for c, d, p in rows if inside(c, d))
+    assert Counter(tuple(r)[:3] for r in got.select("customer_id", "order_date", "product_id").collect()) == want
+
+    nearest = expand(
+        asof_join(df, anchors, "customer_id", "order_date", "join_date", "forward", keep_ties=True)
+    ).select("customer_id", "order_date", "product_id")
+    later = [(c, d, p) for c, d, p in rows if c in joins and d is not None and d > joins[c]]
+    best = {c: min(d for cc, d, _ in later if cc == c) for c in {r[0] for r in later}}
+    assert Counter(tuple(r) for r in nearest.collect()) == Counter(r for r in later if r[1] == best[r[0]])
+
+    one = asof_join(
+        df, anchors, "customer_id", "order_date", "join_date", "backward", tie_break=[F.col("product_id").asc_nulls_first()]
+    ).collect()
+    earlier = [(c, d, p) for c, d, p in rows if c in joins and d is not None and d < joins[c]]
+    picks = {}
+    for c in {r[0] for r in earlier}:
+        mine = [r for r in earlier if r[0] == c]
+        latest = max(d for _, d, _ in mine)
+        picks[c] = min((r for r in mine if r[1] == latest), key=lambda r: (r[2] is not None, r[2]))
+    assert {r["customer_id"]: (r["customer_id"], r["order_date"], r["product_id"]) for r in one} == picks
