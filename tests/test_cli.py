@@ -10,7 +10,7 @@ from tillroll.__main__ import job_names, main
 
 def test_lists_every_job(capsys):
     main(["--list"])
-    listed = capsys.readouterr().out.split()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == job_names()
     assert "customer_spend" in listed and "customer_scorecard" in listed
 

@@ -35,7 +35,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--cores", type=int, default=8, help="local cores when no cluster session exists")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(job_names()))
+        for name in job_names():
+            summary = (inspect.getdoc(getattr(jobs, name)) or "").split("\n")[0]
+            print(f"{name:40s} {summary}")
         return
     if args.job not in job_names() or not args.table_dir:
         parser.error("give a job from --list and a table folder")

@@ -15,221 +15,268 @@ from tillroll.sources.tables import load_tables
 
 
 def customer_spend(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Total each customer spent on menu products: ``customer_id, total_amount_spent``."""
     t = load_tables(spark, table_dir)
     return customers.customer_spend(t.purchases, t.menu)
 
 
 def customer_visit_days(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct purchase days per customer, unknown products included: ``customer_id, total_visit``."""
     return customers.customer_visit_days(load_tables(spark, table_dir).purchases)
 
 
 def customer_items_and_spend(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Items bought and amount spent on menu products: ``customer_id, item_count, amount``."""
     t = load_tables(spark, table_dir)
     return customers.customer_items_and_spend(t.purchases, t.menu)
 
 
 def customer_double_points(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Points at ``rate * multiplier`` per unit of price on every purchase: ``customer_id, points``."""
     t = load_tables(spark, table_dir)
     return customers.customer_double_points(t.purchases, t.menu)
 
 
 def customer_visits(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per customer and purchase day: ``customer_id, order_date, items, spend``."""
     t = load_tables(spark, table_dir)
     return customers.customer_visits(t.purchases, t.menu)
 
 
 def customer_product_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Purchases per customer and product id: ``customer_id, product_id, sales_count``."""
     return customers.customer_product_counts(load_tables(spark, table_dir).purchases)
 
 
 def customer_product_rank(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each customer's products numbered by purchase count: adds ``first_date, sales_rank``."""
     return customers.customer_product_rank(load_tables(spark, table_dir).purchases)
 
 
 def first_purchase(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Name of each customer's earliest product: ``customer_id, product_name``."""
     t = load_tables(spark, table_dir)
     return picks.first_purchase(t.purchases, t.menu)
 
 
 def first_purchase_all_ties(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Name of each customer's earliest product: ``customer_id, product_name``. All ties kept."""
     t = load_tables(spark, table_dir)
     return picks.first_purchase(t.purchases, t.menu, keep_ties=True)
 
 
 def favorite_product(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Name of the product each customer bought most: ``customer_id, product_name``."""
     t = load_tables(spark, table_dir)
     return picks.favorite_product(t.purchases, t.menu)
 
 
 def favorite_product_all_ties(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Name of the product each customer bought most: ``customer_id, product_name``. All ties kept."""
     t = load_tables(spark, table_dir)
     return picks.favorite_product(t.purchases, t.menu, keep_ties=True)
 
 
 def first_three_purchases(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each customer's first three purchases: ``customer_id, order_date, product_id, order_rank``."""
     return picks.first_purchases(load_tables(spark, table_dir).purchases, 3)
 
 
 def product_purchase_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Purchases per product id, on the menu or not: ``product_id, purchase_count`` (null id: 0)."""
     return products.product_purchase_counts(load_tables(spark, table_dir).purchases)
 
 
 def product_days_sold(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Exact number of distinct purchase days per product id: ``product_id, days_sold``."""
     return products.product_days_sold(load_tables(spark, table_dir).purchases)
 
 
 def approx_product_days_sold(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Estimated distinct purchase days per product id (HyperLogLog++): ``product_id, approx_days_sold``."""
     return products.approx_product_days_sold(load_tables(spark, table_dir).purchases)
 
 
 def product_revenue(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Revenue of each menu product over all its purchases: ``product_id, revenue``."""
     t = load_tables(spark, table_dir)
     return products.product_revenue(t.purchases, t.menu)
 
 
 def daily_product_sales(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Units and revenue per day and product id: ``order_date, product_id, units, revenue``."""
     t = load_tables(spark, table_dir)
     return products.daily_product_sales(t.purchases, t.menu)
 
 
 def unknown_product_purchases(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Product ids bought but missing from the menu: ``product_id, purchase_count, first_date, last_date``."""
     t = load_tables(spark, table_dir)
     return products.unknown_product_purchases(t.purchases, t.menu)
 
 
 def top_products(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten most purchased product ids, ties to the lowest id: ``product_id, purchase_count``."""
     return products.top_products(load_tables(spark, table_dir).purchases, 10)
 
 
 def approx_top_products(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten most purchased product ids with their counts: ``product_id, est_count``."""
     return products.approx_top_products(load_tables(spark, table_dir).purchases, 10)
 
 
 def best_seller_total(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The best seller's ``product_id, product_name, purchase_count``; empty if it is not on the menu."""
     t = load_tables(spark, table_dir)
     return products.best_seller_total(t.purchases, t.menu)
 
 
 def best_seller_by_customer(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How often each customer bought the overall best seller: ``customer_id, product_id, purchase_count``."""
     return products.best_seller_by_customer(load_tables(spark, table_dir).purchases)
 
 
 def purchase_sequence(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each purchase's position in its customer's history, oldest first."""
     return sequences.purchase_sequence(load_tables(spark, table_dir).purchases)
 
 
 def purchase_sequence_newest_first(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each purchase's position in its customer's history, newest first (null days last)."""
     return sequences.purchase_sequence_newest_first(load_tables(spark, table_dir).purchases)
 
 
 def product_purchase_sequence(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each purchase's position among its product's purchases, by day then customer id."""
     return sequences.product_purchase_sequence(load_tables(spark, table_dir).purchases)
 
 
 def purchase_day_rank(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rank of each purchase's day in its customer's history; same-day purchases share it."""
     return sequences.purchase_day_rank(load_tables(spark, table_dir).purchases)
 
 
 def purchases_before_joining(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Members' purchases strictly before their join date: ``customer_id, order_date, product_id``."""
     t = load_tables(spark, table_dir)
     return membership.purchases_before_joining(t.purchases, t.members)
 
 
 def purchases_after_joining(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Members' purchases strictly after their join date, with it: adds ``join_date``."""
     t = load_tables(spark, table_dir)
     return membership.purchases_after_joining(t.purchases, t.members)
 
 
 def welcome_window_purchases(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Members' purchases from the join day through seven days later, sorted by customer and day."""
     t = load_tables(spark, table_dir)
     return membership.welcome_window_purchases(t.purchases, t.members, 7)
 
 
 def nearest_purchases_after_joining(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each member's purchases on the earliest day strictly after joining, ties and repeats kept."""
     t = load_tables(spark, table_dir)
     return membership.nearest_purchases_after_joining(t.purchases, t.members)
 
 
 def nearest_purchase_before_joining(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Exactly one purchase per member, the nearest strictly before joining: adds ``join_date``."""
     t = load_tables(spark, table_dir)
     return membership.nearest_purchase_before_joining(t.purchases, t.members)
 
 
 def first_purchase_after_joining(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Names of everything bought on a member's first purchase day after joining."""
     t = load_tables(spark, table_dir)
     return membership.first_purchase_after_joining(t.purchases, t.members, t.menu)
 
 
 def first_purchase_from_joining(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Names of everything bought on a member's first purchase day after joining. The join day counts."""
     t = load_tables(spark, table_dir)
     return membership.first_purchase_after_joining(t.purchases, t.members, t.menu, inclusive=True)
 
 
 def last_purchase_before_joining(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Name of one product of a member's last purchase day before joining (lowest id)."""
     t = load_tables(spark, table_dir)
     return membership.last_purchase_before_joining(t.purchases, t.members, t.menu)
 
 
 def last_purchase_before_joining_all_ties(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Names of every product of a member's last purchase day before joining."""
     t = load_tables(spark, table_dir)
     return membership.last_purchase_before_joining(t.purchases, t.members, t.menu, keep_ties=True)
 
 
 def spend_before_joining(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Items and spend per member before joining: ``customer_id, item_count, total_sale_before_membership``."""
     t = load_tables(spark, table_dir)
     return membership.spend_before_joining(t.purchases, t.members, t.menu)
 
 
 def member_priced_purchases(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Members' purchases with join date, product name and price; no date test, so null days stay."""
     t = load_tables(spark, table_dir)
     return membership.member_priced_purchases(t.purchases, t.members, t.menu)
 
 
 def member_before_after_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per member, items and spend before joining, on the join day and after it."""
     t = load_tables(spark, table_dir)
     return membership.member_before_after_summary(t.purchases, t.members, t.menu)
 
 
 def product_points(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Points per unit of each menu product: ``product_id, product_name, price, points``."""
     return points.product_points(load_tables(spark, table_dir).menu)
 
 
 def loyalty_points(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Points of every customer (member or not) on all purchases: ``customer_id, total_points``."""
     t = load_tables(spark, table_dir)
     return points.loyalty_points(t.purchases, t.menu)
 
 
 def purchase_promo_points(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every purchase on the menu valued at the doubled rate, whoever bought it and whenever."""
     t = load_tables(spark, table_dir)
     return points.purchase_promo_points(t.purchases, t.menu)
 
 
 def welcome_window_points(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Doubled points per member on purchases from the join day through seven days later."""
     t = load_tables(spark, table_dir)
     return points.welcome_window_points(t.purchases, t.members, t.menu, last_day=7)
 
 
 def welcome_window_points_seven_days(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Doubled points per member on purchases from the join day through six days later."""
     t = load_tables(spark, table_dir)
     return points.welcome_window_points(t.purchases, t.members, t.menu, last_day=6)
 
 
 def member_points_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Points each dated member purchase earns under the welcome-week and product bonuses."""
     t = load_tables(spark, table_dir)
     return points.member_points_ledger(t.purchases, t.members, t.menu)
 
 
 def points_balance_as_of(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each member's points on purchases through 2023-01-31: ``customer_id, points``."""
     t = load_tables(spark, table_dir)
     return points.points_balance_as_of(t.purchases, t.members, t.menu, cutoff="2023-01-31")
 
 
 def priced_purchases(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each purchase of a menu product with its name and price."""
     t = load_tables(spark, table_dir)
     return lookups.priced_purchases(t.purchases, t.menu)
 
 
 def purchases_in_period(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Purchases dated in January 2023, both ends inclusive; the range reaches the Parquet scan."""
     return lookups.purchases_in_period(load_tables(spark, table_dir).purchases, "2023-01-01", "2023-01-31")
 
 
@@ -266,10 +313,12 @@ def purchase_quarantine(spark: SparkSession, table_dir: str, root: str | None =
 
 
 def customer_recency(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Recency, frequency and spend per customer as of 2023-12-31 (trailing 90 days)."""
     t = load_tables(spark, table_dir)
     return engagement.customer_recency(t.purchases, t.menu, as_of="2023-12-31", trailing_days=90)
 
 
 def member_cohort_retention(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Share of each enrolment month's members who bought in each later month."""
     t = load_tables(spark, table_dir)
     return engagement.member_cohort_retention(t.purchases, t.members)
