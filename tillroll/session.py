@@ -30,7 +30,9 @@ def local_session(
 
     Adaptive execution is on so shuffle partitions are coalesced and skewed
     join partitions are split at run time; the UI server is off; timestamps
-    are interpreted in UTC.
+    are interpreted in UTC.  Streaming state stays in Spark's default
+    in-memory store, which is faster for single-machine key counts; clusters
+    with large state should set the RocksDB provider (see the README).
     """
     parts = shuffle_partitions or cores
     builder = SparkSession.builder
@@ -49,10 +51,6 @@ def local_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

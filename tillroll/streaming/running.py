@@ -6,8 +6,8 @@ key.
 
 No watermark is set: a purchase received months after its day still updates
 its key, and no key is ever closed.  State grows with the number of keys
-(customers, or days x products), not with the number of purchases; use the
-RocksDB state store provider for large key counts.
+(customers, or days x products), not with the number of purchases; set the
+RocksDB state store provider on clusters with large key counts.
 """
 
 from __future__ import annotations
