@@ -1,4 +1,4 @@
-"""Schemas and readers for the purchase log and its dimension tables."""
+"""Schemas and readers for the purchase log and its dimensions, and versioned tables."""
 
 from tillroll.sources.tables import (
     ENROLMENTS_SCHEMA,
@@ -11,6 +11,7 @@ from tillroll.sources.tables import (
     load_tables,
     read_table,
 )
+from tillroll.sources.versioned import current_version, read_current, write_version
 
 __all__ = [
     "ENROLMENTS_SCHEMA",
@@ -20,6 +21,9 @@ __all__ = [
     "PURCHASE_UPLOADS_SCHEMA",
     "PURCHASES_SCHEMA",
     "Tables",
+    "current_version",
     "load_tables",
+    "read_current",
     "read_table",
+    "write_version",
 ]
