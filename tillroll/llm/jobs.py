@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, line_dedup, packing, personal_data, sharding, simhash, url_filter
+from tillroll.llm import decontamination, line_dedup, neighbours, packing, page_text, personal_data, quality, sharding, simhash, url_filter
 from tillroll.sources.tables import table_path
 
 URL_RULES = (
@@ -92,3 +92,26 @@ def documents_without_repeated_lines(spark: SparkSession, table_dir: str) -> Dat
     """All ``documents`` with lines cut that repeat earlier ones: ``doc_id, text, removed_lines``."""
     cut = line_dedup.without_repeated_lines(_table(spark, table_dir, "documents"))
     return cut.select("doc_id", "text", "removed_lines")
+
+
+def ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Grades from ``labels``: 0 for toxic documents, 1 for other poor ones, 2 for good ones."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    return _table(spark, table_dir, "labels").select("doc_id", grade.alias("grade"))
+
+
+def selected_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ``documents`` worth training on: ``doc_id, expected_grade, top_chance``."""
+    docs = _table(spark, table_dir, "documents").select("doc_id", "text")
+    return quality.selected(docs, ratings(spark, table_dir), top=2).select("doc_id", "expected_grade", "top_chance")
+
+
+def main_texts_of_pages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The main text of all ``pages``: ``page_id, url, text, n_chars``."""
+    texts = page_text.page_texts(_table(spark, table_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 20 nearest ``embeddings`` by inner product for every twentieth: ``query_id, rank, vec_id, score``."""
+    return neighbours.nearest_vectors(_table(spark, table_dir, "embeddings"), query_every=20, count=20)

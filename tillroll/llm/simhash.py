@@ -163,3 +163,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int) ->
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(lowest, "root").select("fingerprint", "component_id")
     return hashed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that have the lowest id of their group of near copies.
+
+    Rows with equal ids are one document.  Rows without an id stay.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_bits)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
+    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
