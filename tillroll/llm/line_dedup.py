@@ -10,11 +10,18 @@ then compared by their edit distance, within a band of ``max_edits``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import saved
 
+#: Letters whose counts are compared before whole lines are.
+LETTERS = "etaoin"
+#: Up to this many ids of lines to compare, of 8 bytes each, are sent to every task; more are joined by a shuffle.
+SENT_LINES = 1_000_000
+
 
 def _segment(length: Column, segments: int, number: int) -> tuple[Column, Column]:
     """Start (from 0) and size of a segment of a line of ``length``; the last ones take what is left over."""
@@ -46,18 +53,37 @@ def segment_keys(line: Column, max_edits: int) -> tuple[Column, Column]:
     return F.array(*own), F.array(*probes)
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of ``LETTERS`` occurs, modulo 256, in one byte of a long each."""
+    counts = [F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]
+    bytes_ = [F.shiftleft((count % 256).cast("bigint"), 8 * place) for place, count in enumerate(counts)]
+    return reduce(Column.bitwiseOR, bytes_)
+
+
+def may_be_close(a: Column, b: Column, max_edits: int) -> Column:
+    """False only where letter counts differ more than ``max_edits`` edits can explain: an edit changes two at most."""
+    apart = []
+    for place in range(len(LETTERS)):
+        one, other = (F.shiftrightunsigned(x, 8 * place).bitwiseAND(F.lit(255)) for x in (a, b))
+        apart.append(F.least(F.abs(one - other), 256 - F.abs(one - other)))
+    return reduce(Column.__add__, apart) <= 2 * max_edits
+
+
 def _lines(docs: DataFrame, least: int) -> DataFrame:
-    """``doc_id, text_hash, line`` for each different line of at least ``least`` characters in a document."""
-    long_lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) >= least)
-    return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-        F.explode(F.array_distinct(long_lines)).alias("line"),
+    """``doc_id, text_hash, place, line, line_id`` for each line of at least ``least`` characters."""
+    return (
+        docs.select(
+            F.col("doc_id").cast("long").alias("doc_id"),
+            F.xxhash64("text").alias("text_hash"),
+            F.posexplode(F.split("text", "\n")).alias("place", "line"),
+        )
+        .where(F.length("line") >= least)
+        .withColumn("line_id", F.xxhash64("line"))
     )
 
 
 def repeated_lines(docs: DataFrame, max_edits: int, least: int) -> DataFrame:
-    """``line_id, first_id, near``: lines found in several documents or close to an earlier line.
+    """``line_id, first_id, near``: lines that occur several times or are close to an earlier line.
 
     ``line_id`` is the line's hash, ``first_id`` the lowest document that
     holds it, ``near`` whether an earlier line is within ``max_edits`` edits;
@@ -67,27 +93,24 @@ def repeated_lines(docs: DataFrame, max_edits: int, least: int) -> DataFrame:
     lines = _lines(docs, least)
     own, probes = segment_keys(F.col("line"), max_edits)
     different = saved(
-        lines.select(F.xxhash64("line").alias("line_id"), "doc_id", own.alias("own"), probes.alias("probes"))
+        lines.select("line_id", "doc_id", F.struct(letter_counts(F.col("line")).alias("letters"), own.alias("own"), probes.alias("probes")).alias("keys"))
         .groupBy("line_id")
-        .agg(
-            F.min("doc_id").alias("first_id"),
-            F.count("*").alias("documents"),
-            F.any_value("own").alias("own"),
-            F.any_value("probes").alias("probes"),
-        )
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("times"), F.any_value("keys").alias("keys"))
     )
-    index = different.select(F.explode("own").alias("key"), F.col("line_id").alias("a"))
-    probed = different.select(F.explode("probes").alias("key"), F.col("line_id").alias("b"))
-    pairs = saved(index.join(probed, "key").where("a != b").select("a", "b").distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = (
-        lines.select(F.xxhash64("line").alias("line_id"), "line")
+    index = different.select(F.explode("keys.own").alias("key"), F.col("line_id").alias("a"), F.col("keys.letters").alias("letters_a"))
+    probed = different.select(F.explode("keys.probes").alias("key"), F.col("line_id").alias("b"), F.col("keys.letters").alias("letters_b"))
+    plausible = (F.col("a") != F.col("b")) & may_be_close(F.col("letters_a"), F.col("letters_b"), max_edits)
+    pairs = saved(index.join(probed, "key").where(plausible).select("a", "b").distinct())
+    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
+    if wanted.count() <= SENT_LINES:
+        wanted = F.broadcast(wanted)
+    texts = saved(
+        lines.select("line_id", "line")
         .join(wanted, "line_id", "left_semi")
         .groupBy("line_id")
         .agg(F.any_value("line").alias("line"))
         .join(different.select("line_id", "first_id"), "line_id")
     )
-    texts = saved(texts)
     sides = [texts.select(*[F.col(c).alias(f"{c}_{side}") for c in texts.columns]) for side in "ab"]
     close = (
         pairs.join(sides[0], F.col("a") == F.col("line_id_a"))
@@ -97,9 +120,9 @@ def repeated_lines(docs: DataFrame, max_edits: int, least: int) -> DataFrame:
     order = [F.struct(F.col(f"first_id_{side}").isNull(), f"first_id_{side}", f"line_id_{side}") for side in "ab"]
     later = close.select(F.when(order[0] > order[1], F.col("a")).otherwise(F.col("b")).alias("line_id")).distinct()
     return (
-        different.select("line_id", "first_id", "documents")
+        different.select("line_id", "first_id", "times")
         .join(later.withColumn("near", F.lit(True)), "line_id", "left")
-        .where("documents > 1 or near")
+        .where("times > 1 or near")
         .select("line_id", "first_id", F.coalesce("near", F.lit(False)).alias("near"))
     )
 
@@ -116,29 +139,24 @@ def without_repeated_lines(docs: DataFrame, max_edits: int = 1, least: int = 40)
     is replaced.
     """
     repeated = saved(repeated_lines(docs, max_edits, least))
-    cut = (
+    elsewhere = F.col("near") | ~F.col("doc_id").eqNullSafe(F.col("first_id"))
+    places = (
         _lines(docs, least)
-        .select("doc_id", "text_hash", F.xxhash64("line").alias("line_id"))
+        .select("doc_id", "text_hash", "place", "line_id")
         .join(repeated, "line_id")
-        .where(F.col("near") | ~F.col("doc_id").eqNullSafe(F.col("first_id")))
-        .groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"))
-        .agg(F.collect_set("line_id").alias("cut_lines"))
+        .groupBy("doc_id", "text_hash", "line_id", elsewhere.alias("elsewhere"))
+        .agg(F.array_sort(F.collect_set("place")).alias("places"))
+        .select("doc_id", "text_hash", F.when(F.col("elsewhere"), F.col("places")).otherwise(F.slice("places", 2, F.size("places"))).alias("places"))
+        .where(F.size("places") > 0)
     )
-    kept = [c for c in docs.columns if c != "removed_lines"]
-    same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_hash"))
-    lines = F.split("text", "\n")
-    ids = F.transform(lines, lambda line: F.when(F.length(line) >= least, F.xxhash64(line)))
-    stays = F.transform(
-        ids,
-        lambda id, place: F.coalesce(
-            ~F.array_contains(F.coalesce("cut_lines", F.array().cast("array<bigint>")), id)
-            & (F.array_position(ids, id) == place + 1),
-            F.lit(True),
-        ),
+    cut = places.groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash")).agg(
+        F.flatten(F.collect_list("places")).alias("cut_places")
     )
-    left = F.filter(F.arrays_zip(lines.alias("line"), stays.alias("stays")), lambda x: x["stays"])
-    text = F.array_join(F.transform(left, lambda x: x["line"]), "\n")
+    same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_hash"))
+    left = F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains("cut_places", place))
+    text = F.when(F.col("cut_places").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    kept = [c for c in docs.columns if c != "removed_lines"]
     return docs.join(cut, same, "left").select(
         *[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in kept],
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines) - F.size(left)).alias("removed_lines"),
+        F.coalesce(F.array_size("cut_places"), F.lit(0)).alias("removed_lines"),
     )
