@@ -3,7 +3,8 @@
 ``EXAMPLE_*`` is a three-customer restaurant example (sushi, curry,
 ramen; members A and B).  ``edge_*`` adds purchases on days -1, 0, 1, 6, 7
 and 8 around joining, a member who never buys (E) and a first purchase of a
-product missing from the menu (F).  All rows are made up for the tests.
+product missing from the menu (F).  The example's rows are a widely published exercise; the edge rows are made up
+for the tests.
 """
 
 from __future__ import annotations

@@ -7,6 +7,8 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
 from tillroll.plans import catalog
 from tillroll.sources.versioned import current_version, write_version
 from tillroll.sources.tables import ENROLMENTS_SCHEMA, MEMBERS_SCHEMA, MENU_SCHEMA, MENU_UPDATES_SCHEMA
@@ -83,3 +85,14 @@ def test_merge_menu(spark):
     write_version(spark, menu, path)
     once = sorted(catalog.upsert_menu(spark, path, updates).collect())
     assert once == sorted(catalog.upsert_menu(spark, path, updates).collect())
+
+
+def test_a_failed_write_does_not_block_the_next(spark):
+    members, events = members_and_events(spark)
+    path = os.path.join(tempfile.mkdtemp(prefix="members-test-"), "members")
+    write_version(spark, members, path)
+    broken = members.withColumn("join_date", F.raise_error(F.lit("lost on the way")).cast("date"))
+    with pytest.raises(Exception, match="lost on the way"):
+        write_version(spark, broken, path)
+    assert catalog.upsert_members(spark, path, events).count() == 5
+    assert current_version(spark, path) == 1

@@ -11,6 +11,8 @@ import pytest
 
 from tillroll.plans import ingest
 from tillroll.sources.tables import PURCHASE_UPLOADS_SCHEMA
+from tillroll.streaming.ingest import start_ingest_stream
+from tillroll.streaming.running import table_stream
 
 T0 = dt.datetime(2022, 3, 1, 9, 0, 0)
 LATER = dt.datetime(2022, 3, 1, 15, 0, 0)
@@ -78,14 +80,13 @@ def test_restart_and_late_copies_add_nothing(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="ingest-test-"), "tables")
     first = spark.createDataFrame(upload_rows(LINES[:10]), PURCHASE_UPLOADS_SCHEMA)
     second = spark.createDataFrame(upload_rows(LINES[5:]) + upload_rows(LINES[:3], LATER), PURCHASE_UPLOADS_SCHEMA)
-    ingest.ingest_batch(spark, first, root, 0)
-    ingest.ingest_batch(spark, first, root, 0)
+    ingest.ingest_batch(spark, first, root, "till", 0)
+    ingest.ingest_batch(spark, first, root, "till", 0)
     # A failed attempt of batch 1 leaves files without a commit row.
     spark.createDataFrame(upload_rows(LINES[:1]), PURCHASE_UPLOADS_SCHEMA).select(
         "upload_id", "line_no", "received_at", "customer_id"
-    ).write.parquet(os.path.join(root, "accepted", "batch=1", "attempt=afailed"))
-    assert ingest.next_batch(spark, root) == 1
-    ingest.ingest_batch(spark, second, root, 1)
+    ).write.parquet(os.path.join(root, "accepted", "source=till", "batch=1", "attempt=afailed"))
+    ingest.ingest_batch(spark, second, root, "till", 1)
     accepted, quarantine = ingest.ingest_result(spark, root)
     all_lines = spark.createDataFrame(upload_rows(LINES), PURCHASE_UPLOADS_SCHEMA)
 
@@ -97,3 +98,26 @@ def test_restart_and_late_copies_add_nothing(spark):
     purchases = ingest.ingested_purchases(spark, root)
     assert purchases.columns == ["customer_id", "order_date", "product_id", "received_at"]
     assert purchases.count() == accepted.count()
+
+
+def test_calls_and_streams_on_one_root_keep_every_line_once(spark):
+    folder = tempfile.mkdtemp(prefix="ingest-test-")
+    root, inbox = os.path.join(folder, "tables"), os.path.join(folder, "inbox")
+    ingest.ingest_uploads(spark, spark.createDataFrame(upload_rows(LINES[:5]), PURCHASE_UPLOADS_SCHEMA), root)
+    rest = spark.createDataFrame(upload_rows(LINES[3:]), PURCHASE_UPLOADS_SCHEMA)
+    rest.repartition(4).write.parquet(inbox)
+    for checkpoint in ("first", "second"):
+        query = start_ingest_stream(table_stream(spark, inbox, "purchase_uploads"), root, os.path.join(folder, checkpoint))
+        query.awaitTermination()
+    got = [(r.upload_id, r.line_no) for table in ingest.ingest_result(spark, root) for r in table.collect()]
+    assert Counter(got) == Counter((u, n) for u, n, *_ in LINES)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\u0085", "\u2028"])
+def test_line_breaks_after_a_value_are_rejected(spark, ending):
+    """The uploads are made up for the test."""
+    rows = [(1, 1, T0, "C1", "2022-01-01", "12" + ending), (1, 2, T0, "C1", "2022-01-01" + ending, "12")]
+    uploads = spark.createDataFrame(rows, PURCHASE_UPLOADS_SCHEMA)
+    assert ingest.purchase_ingest(uploads).count() == 0
+    reasons = {r.line_no: r.reason for r in ingest.purchase_quarantine(uploads).collect()}
+    assert reasons == {1: "product_id", 2: "order_date"}

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import Counter
+from decimal import Decimal
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from tillroll.plans import customers, ingest, points, products
-from tillroll.sources.tables import load_tables
+from tillroll.sources.tables import SCHEMAS, load_tables
 from tillroll.streaming import running
 from tillroll.streaming.ingest import start_ingest_stream
 
@@ -145,3 +147,21 @@ def test_stream_compacts_itself_every_few_batches(spark, small_dir):
     assert running.latest_snapshot(spark, result) is not None
     got = Counter(spark_rows(running.current_table(spark, result, keys, values)))
     assert got == Counter(spark_rows(customers.customer_spend(t.purchases, t.menu)))
+
+
+def test_a_new_checkpoint_starts_the_totals_anew(spark):
+    """One customer buys for 4 and for 3; the second stream reads both purchases in one batch."""
+    folder = tempfile.mkdtemp(prefix="stream-test-")
+    inbox, result = os.path.join(folder, "inbox"), os.path.join(folder, "result")
+    menu = spark.createDataFrame([(1, "tea", Decimal("4.00")), (2, "bun", Decimal("3.00"))], SCHEMAS["menu"])
+
+    def run(checkpoint):
+        spend = running.customer_spend_stream(running.table_stream(spark, inbox, "purchases"), menu)
+        running.start_running_table(spend, result, os.path.join(folder, checkpoint)).awaitTermination()
+        return running.current_table(spark, result, ["customer_id"], ["total_amount_spent"]).collect()
+
+    for product, total in ((1, 4), (2, 7)):
+        row = [("C1", date(2022, 1, product), product, datetime(2022, 1, product))]
+        spark.createDataFrame(row, SCHEMAS["purchases"]).write.mode("append").parquet(inbox)
+        assert run("first") == [("C1", total)]
+    assert run("second") == [("C1", 7)]

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 BLANKS = " \t"
 
 # Accepted spelling of a purchase day: four-digit year, two-digit month and day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Accepted product code: 1 to 18 ASCII digits (always fits a BIGINT).
-PRODUCT_CODE_PATTERN = r"^[0-9]{1,18}$"
+PRODUCT_CODE_PATTERN = r"^[0-9]{1,18}\z"
 
 
 def strip_blanks(col: Column | str) -> Column:

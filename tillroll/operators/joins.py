@@ -36,24 +36,19 @@ def broadcast_limit(df: DataFrame, max_rows: int | None = None) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_ROWS_KEY, str(DEFAULT_BROADCAST_ROWS)))
 
 
-# Size checks already made, by (session, plan, input files, limit).  New or
-# rewritten input files change the key, so a changed table is counted again.
-# A check only chooses the join strategy, never the rows a join returns.
-_CHECKED: dict[tuple, bool] = {}
-_CHECKED_MAX = 512
+# Largest total size of its values, whatever the number of rows.
+MAX_BROADCAST_BYTES = 256 << 20
 
 
 def fits(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    """True when ``df`` has at most ``max_rows`` rows and 256 MB of values; reads at most ``max_rows + 1`` rows."""
     limit = broadcast_limit(df, max_rows)
     if limit <= 0:
         return False
-    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
-    if key not in _CHECKED:
-        if len(_CHECKED) >= _CHECKED_MAX:
-            _CHECKED.clear()
-        _CHECKED[key] = df.limit(limit + 1).count() <= limit
-    return _CHECKED[key]
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    size = sum(texts, F.lit(8 * len(df.columns)))
+    rows, held = df.limit(limit + 1).agg(F.count("*"), F.sum(size)).first()
+    return rows <= limit and (held or 0) <= MAX_BROADCAST_BYTES
 
 
 def dimension_join(

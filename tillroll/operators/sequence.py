@@ -131,21 +131,14 @@ def number_rows(
     else:
         bag = collapsed.withColumn("_in_part", _running_offset("_units", part, [k.column() for k in rest]))
 
-    parts = collapsed.groupBy(*part).agg(F.sum("_units").alias("_part_units"))
+    parts = collapsed.groupBy(*part).agg(F.sum("_units").alias("_units"))
+    blocks = parts.groupBy(*block).agg(F.sum("_units").alias("_units")) if sub_order else parts
+    starts = blocks.select(*block, _running_offset("_units", [gn, gv], _pair_order(bn, bv, first)).alias("_start"))
     if sub_order:
-        part_start = parts.select(*part, _running_offset("_part_units", block, sub_order).alias("_part_start"))
-        blocks = parts.groupBy(*block).agg(F.sum("_part_units").alias("_block_units"))
-    else:
-        part_start = parts.select(*part, F.lit(0).cast("long").alias("_part_start"))
-        blocks = parts.withColumnRenamed("_part_units", "_block_units")
-    block_start = blocks.select(
-        *block, _running_offset("_block_units", [gn, gv], _pair_order(bn, bv, first)).alias("_block_start")
-    )
-    # Offsets are joined on the small per-part table first, so the collapsed
-    # rows are joined once, on the keys they are already partitioned by.
-    starts = part_start.join(block_start, block).select(
-        *part, (F.col("_block_start") + F.col("_part_start")).alias("_start")
-    )
+        # Offsets are joined on the small per-part table first, so the
+        # collapsed rows are joined once, on the keys they are partitioned by.
+        within = parts.select(*part, _running_offset("_units", block, sub_order).alias("_part_start"))
+        starts = within.join(starts, block).select(*part, (F.col("_start") + F.col("_part_start")).alias("_start"))
     placed = bag.join(starts, part, "inner").withColumn("_chunk", chunks(F.col("_units")))
     # Each chunk of a collapsed row covers at most EXPAND_CHUNK positions.
     first_pos = F.col("_start") + F.col("_in_part") + F.col("_chunk") * EXPAND_CHUNK + 1

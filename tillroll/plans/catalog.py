@@ -3,9 +3,8 @@
 A merge is a full outer join of the current table with the latest change per
 key, so every key of either side appears once.  Both merges are idempotent:
 applying the same feed again picks the same latest change and leaves the
-table as it is.  :func:`replace_table` writes a merged table back to the
-path it was read from, cutting the lineage to the old files with a reliable
-checkpoint first.
+table as it is.  The upserts store a merged table as its next committed
+version.
 """
 
 from __future__ import annotations

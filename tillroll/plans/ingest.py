@@ -10,9 +10,11 @@ they failed.
 
 :func:`ingest_batch` appends one batch of raw lines to three tables under a
 root folder (``purchases``, ``accepted`` and ``quarantine``), each
-partitioned by batch number and attempt, plus a commit row per attempt.
-Readers see one committed attempt per batch, and lines already recorded by
-an earlier batch are skipped, so a restart neither loses nor repeats a line
+partitioned by source, batch number and attempt, plus a commit row per
+attempt.  A source is one stream (known by its checkpoint) or one call, so
+equal batch numbers of different sources never meet.  Readers see one
+committed attempt per batch, and lines already recorded by another batch are
+skipped, so a restart neither loses nor repeats a line
 and a late copy of an ingested line adds nothing.  Nothing is overwritten
 or removed.
 """
@@ -32,6 +34,7 @@ from tillroll.session import shared_dir
 
 LINE_KEY = ["upload_id", "line_no"]
 RAW_FIELDS = ["customer_id", "order_date", "product_id"]
+SOURCE = "source"
 BATCH = "batch"
 
 ACCEPTED_COLUMNS = ["upload_id", "line_no", "received_at", "customer_id", "order_date", "product_id"]
@@ -59,7 +62,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         "*",
         customer.alias("clean_customer_id"),
         parse_iso_date(day).alias("clean_order_date"),
-        F.when(is_product_code(product), product.cast("bigint")).alias("clean_product_id"),
+        F.when(is_product_code(product), product.try_cast("bigint")).alias("clean_product_id"),
         reason.alias("reason"),
     )
 
@@ -128,7 +131,7 @@ FROM checked WHERE reason IS NOT NULL
 
 
 ATTEMPT = "attempt"
-_PARTITION_FIELDS = [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
+_PARTITION_FIELDS = [T.StructField(SOURCE, T.StringType()), T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
 
 ACCEPTED_SCHEMA = T.StructType(
     [
@@ -176,14 +179,14 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def committed_batches(spark: SparkSession, root: str) -> DataFrame:
-    """One committed attempt per batch: ``batch, attempt, lines``.
+    """One committed attempt per batch of a source: ``source, batch, attempt, lines``.
 
     Every attempt of a batch writes the same rows, so any committed attempt
     stands for the batch; the smallest attempt id is taken.
     """
     commits = _read_or_empty(spark, os.path.join(root, "commits"), COMMITS_SCHEMA)
-    return commits.groupBy(BATCH).agg(F.min_by(F.struct(ATTEMPT, "lines"), F.col(ATTEMPT)).alias("c")).select(
-        BATCH, "c.*"
+    return commits.groupBy(SOURCE, BATCH).agg(F.min_by(F.struct(ATTEMPT, "lines"), F.col(ATTEMPT)).alias("c")).select(
+        SOURCE, BATCH, "c.*"
     )
 
 
@@ -193,30 +196,24 @@ def ingested_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     Only committed attempts are visible: files left by an attempt that
     failed part-way are never read, and never need to be removed.
     """
-    done = committed_batches(spark, root).select(BATCH, ATTEMPT)
+    done = committed_batches(spark, root).select(SOURCE, BATCH, ATTEMPT)
     schemas = {"accepted": ACCEPTED_SCHEMA, "quarantine": QUARANTINE_SCHEMA, "purchases": PURCHASES_OUT_SCHEMA}
     return {
-        name: _read_or_empty(spark, os.path.join(root, name), schema).join(done, [BATCH, ATTEMPT], "left_semi")
+        name: _read_or_empty(spark, os.path.join(root, name), schema).join(done, [SOURCE, BATCH, ATTEMPT], "left_semi")
         for name, schema in schemas.items()
     }
 
 
-def next_batch(spark: SparkSession, root: str) -> int:
-    """The number the next batch written under ``root`` gets: one more than the last committed."""
-    last = committed_batches(spark, root).agg(F.max(BATCH)).first()[0]
-    return 0 if last is None else int(last) + 1
+def _write_attempt(df: DataFrame, path: str, source: str, batch: int, attempt: str) -> None:
+    """Write ``df`` as a new attempt folder of ``source``'s ``batch`` (nothing is replaced)."""
+    df.write.parquet(os.path.join(path, f"{SOURCE}={source}", f"{BATCH}={batch}", f"{ATTEMPT}={attempt}"))
 
 
-def _write_attempt(df: DataFrame, path: str, batch: int, attempt: str) -> None:
-    """Write ``df`` as a new attempt folder of partition ``batch`` (nothing is replaced)."""
-    df.write.parquet(os.path.join(path, f"{BATCH}={batch}", f"{ATTEMPT}={attempt}"))
-
-
-def ingest_batch(spark: SparkSession, uploads: DataFrame, root: str, batch: int) -> None:
+def ingest_batch(spark: SparkSession, uploads: DataFrame, root: str, source: str, batch: int) -> None:
     """Append one batch of raw upload lines to the tables under ``root``.
 
-    Lines already recorded (accepted or quarantined) by a committed batch
-    numbered below ``batch`` are skipped; only keys in the batch's
+    A batch that its source has committed before is done and adds nothing.
+    Lines already recorded (accepted or quarantined) are skipped; only keys in the batch's
     ``upload_id`` range are read from history, which Parquet statistics turn
     into skipped files.  The checked lines are checkpointed once (to the
     shared folder) and written from there.  Every attempt writes new folders
@@ -224,6 +221,9 @@ def ingest_batch(spark: SparkSession, uploads: DataFrame, root: str, batch: int)
     running a batch again after a failure neither loses nor repeats a line.
     """
     shared_dir(spark)
+    own = (F.col(SOURCE) == source) & (F.col(BATCH) == batch)
+    if not committed_batches(spark, root).where(own).isEmpty():
+        return
     attempt = "a" + uuid.uuid4().hex
     low, high = uploads.agg(F.min("upload_id"), F.max("upload_id")).first()
     lines = distinct_lines(uploads)
@@ -231,26 +231,26 @@ def ingest_batch(spark: SparkSession, uploads: DataFrame, root: str, batch: int)
     if low is None:
         fresh = lines
     else:
-        in_range = (F.col("upload_id") >= low) & (F.col("upload_id") <= high) & (F.col(BATCH) < batch)
+        in_range = (F.col("upload_id") >= low) & (F.col("upload_id") <= high)
         seen = (
             tables["accepted"].where(in_range).select(*LINE_KEY)
             .union(tables["quarantine"].where(in_range).select(*LINE_KEY))
         )
         fresh = lines.join(seen, LINE_KEY, "left_anti")
     checked = check_lines(fresh).checkpoint(eager=True)
-    _write_attempt(quarantined_lines(checked), os.path.join(root, "quarantine"), batch, attempt)
+    _write_attempt(quarantined_lines(checked), os.path.join(root, "quarantine"), source, batch, attempt)
     accepted = accepted_lines(checked)
-    _write_attempt(accepted.select(*PURCHASE_COLUMNS), os.path.join(root, "purchases"), batch, attempt)
-    _write_attempt(accepted.select(*ACCEPTED_COLUMNS), os.path.join(root, "accepted"), batch, attempt)
+    _write_attempt(accepted.select(*PURCHASE_COLUMNS), os.path.join(root, "purchases"), source, batch, attempt)
+    _write_attempt(accepted.select(*ACCEPTED_COLUMNS), os.path.join(root, "accepted"), source, batch, attempt)
     commit = spark.createDataFrame([(checked.count(),)], "lines long")
-    _write_attempt(commit, os.path.join(root, "commits"), batch, attempt)
+    _write_attempt(commit, os.path.join(root, "commits"), source, batch, attempt)
 
 
-def ingest_uploads(spark: SparkSession, uploads: DataFrame, root: str) -> int:
-    """Ingest ``uploads`` as the next batch under ``root``; returns the batch number used."""
-    batch = next_batch(spark, root)
-    ingest_batch(spark, uploads, root, batch)
-    return batch
+def ingest_uploads(spark: SparkSession, uploads: DataFrame, root: str) -> str:
+    """Ingest ``uploads`` as one batch of a source of its own under ``root``; returns the source's id."""
+    source = uuid.uuid4().hex
+    ingest_batch(spark, uploads, root, source, 0)
+    return source
 
 
 def ingested_purchases(spark: SparkSession, root: str) -> DataFrame:

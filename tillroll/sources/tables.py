@@ -1,8 +1,7 @@
 """Input tables: declared schemas and Parquet readers.
 
-Every table is read with a declared schema, so a file whose columns drift is
-rejected at read time instead of silently changing query results, and the
-reader never has to sample files to infer types.
+Every table is read with a declared schema, so types never depend on the
+files at hand.  A column that a file lacks reads as null.
 
 ``purchases`` is the fact table: one row is one unit of one product bought.
 It is a bag: identical rows are separate purchases and must never be

@@ -1,9 +1,9 @@
 """Continuous ingest of till upload lines.
 
 Every micro-batch goes through :func:`tillroll.plans.ingest.ingest_batch`
-under its Structured Streaming batch id: copies of lines already ingested by
-an earlier batch are skipped, and a replayed batch replaces its own
-partitions, so the tables end up exactly as a one-shot ingest of all lines.
+under the id of its stream, which restarts from one checkpoint share, and its
+batch number: lines already ingested are skipped, and a batch replayed after
+its commit adds nothing, so the tables end up exactly as a one-shot ingest of all lines.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.ingest import ingest_batch
+from tillroll.streaming.running import stream_id
 
 
 def start_ingest_stream(
@@ -20,7 +21,7 @@ def start_ingest_stream(
     """Start ingesting a stream of raw upload lines into the tables under ``root``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch.sparkSession, batch, root, batch_id)
+        ingest_batch(batch.sparkSession, batch, root, stream_id(batch), batch_id)
 
     writer = uploads.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
     if processing_time:

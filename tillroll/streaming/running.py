@@ -29,15 +29,36 @@ from tillroll.session import run_dir
 from tillroll.sources.tables import SCHEMAS
 
 BATCH = "batch"
+STREAMS = "_streams"
 
+# A batch is stored under its stream's number times this, plus its own number,
+# so a later stream's batches always count as newer.
+BATCHES_PER_STREAM = 1 << 40
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` arriving in ``folder``, oldest files first."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream the Parquet files of table ``name`` arriving in ``folder``; all files waiting make one batch."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
+
+
+def stream_id(batch: DataFrame) -> str:
+    """The id of the stream whose micro-batch is being written: one for each checkpoint, kept over restarts."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _stream_number(spark: SparkSession, result_path: str, stream: str) -> int:
+    """The place of ``stream`` among those that have written to the result table, from 0; a new one is recorded."""
+    path = os.path.join(result_path, STREAMS)
+    try:
+        known = {row.stream: row.number for row in spark.read.schema("number long, stream string").parquet(path).collect()}
+    except AnalysisException:
+        known = {}
+    if stream not in known:
+        known[stream] = 1 + max(known.values(), default=-1)
+        spark.createDataFrame([(known[stream], stream)], "number long, stream string").write.parquet(
+            os.path.join(path, f"added={uuid.uuid4().hex}")
+        )
+    return known[stream]
 
 
 def start_running_table(
@@ -66,8 +87,10 @@ def start_running_table(
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         rows = finish(changed) if finish else changed
+        number = _stream_number(changed.sparkSession, result_path, stream_id(changed))
+        stored = number * BATCHES_PER_STREAM + batch_id
         attempt = "a" + uuid.uuid4().hex
-        rows.write.parquet(os.path.join(result_path, f"{BATCH}={batch_id}", f"attempt={attempt}"))
+        rows.write.parquet(os.path.join(result_path, f"{BATCH}={stored}", f"attempt={attempt}"))
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_running_table(changed.sparkSession, result_path, keys, values)
 
@@ -100,13 +123,17 @@ def current_table(spark: SparkSession, result_path: str, keys: Sequence[str], va
     """The current value of every key: its row from the latest batch that changed it.
 
     Reading starts from the newest committed snapshot, if any, and adds only
-    the batches after it (a filter on the batch partition column).  Attempts
-    of one batch hold the same values, so which of them is read makes no
+    the batches after it (a filter on the batch partition column).  Only the
+    newest stream counts: one with a new checkpoint starts its totals anew.
+    Attempts of one batch hold the same values, so which of them is read makes no
     difference.
     """
     changes = spark.read.parquet(result_path).select(*keys, *values, BATCH)
+    newest = changes.agg(F.max(BATCH)).first()[0] or 0
+    since = int(newest) // BATCHES_PER_STREAM * BATCHES_PER_STREAM
+    changes = changes.where(F.col(BATCH) >= since)
     snapshot = latest_snapshot(spark, result_path)
-    if snapshot is not None:
+    if snapshot is not None and snapshot[0] >= since:
         upto, attempt = snapshot
         base = spark.read.parquet(os.path.join(result_path, SNAPSHOTS, f"upto={upto}", f"attempt={attempt}"))
         changes = base.select(*keys, *values, F.lit(upto).cast("long").alias(BATCH)).unionByName(
