@@ -22,6 +22,7 @@ SAMPLE = 8000
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 FEATURES = 7
+TEXTS_AT_ONCE = 512
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Counts are divided by this power of the text's length in words.
 LENGTH_POWER = 0.75
@@ -94,10 +95,13 @@ class GradeModel:
 
 def train(texts: pa.Array, grades: np.ndarray, top: int) -> GradeModel:
     """The model of highest likelihood for ``texts`` with ``grades`` from 0 to ``top``, by adaptive gradient steps."""
-    buckets, text_of, sizes = word_features(texts)
-    places, counts = np.unique((text_of[:, None] * BUCKETS + buckets).ravel(), return_counts=True)
-    row, bucket = np.divmod(places, BUCKETS)
-    value = counts / np.maximum(sizes, 1)[row] ** LENGTH_POWER
+    found = []
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        buckets, text_of, sizes = word_features(texts.slice(first, TEXTS_AT_ONCE))
+        places, counts = np.unique((text_of[:, None] * BUCKETS + buckets).ravel(), return_counts=True)
+        row, bucket = np.divmod(places, BUCKETS)
+        found.append((row + first, bucket, counts / np.maximum(sizes, 1)[row] ** LENGTH_POWER))
+    row, bucket, value = (np.concatenate(x) for x in zip(*found, strict=True))
     good = grades == top
     of_good, of_rest = (np.bincount(bucket, good[row] == side, BUCKETS) for side in (True, False))
     ratio = np.log((of_good + 1) / (good.sum() + 2)) - np.log((of_rest + 1) / ((~good).sum() + 2))
@@ -154,8 +158,13 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, top: int, sample: int = SAMP
 
 def scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     """Each text's summed word weights over a power of its length; 0 without words."""
-    buckets, text_of, sizes = word_features(texts)
-    return np.bincount(text_of, weights[buckets].sum(axis=1), len(texts)) / np.maximum(sizes, 1) ** LENGTH_POWER
+    found = [np.zeros(0)]
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        part = texts.slice(first, TEXTS_AT_ONCE)
+        buckets, text_of, sizes = word_features(part)
+        total = np.bincount(text_of, weights[buckets].sum(axis=1), len(part))
+        found.append(total / np.maximum(sizes, 1) ** LENGTH_POWER)
+    return np.concatenate(found)
 
 
 def graded(docs: DataFrame, model: GradeModel) -> DataFrame:
