@@ -15,7 +15,7 @@ BATCH_JOBS = [
     if not name.startswith("_")
     and callable(getattr(jobs, name))
     and getattr(jobs, name).__module__ == jobs.__name__
-    and name not in {"customer_scorecard", "purchase_ingest", "purchase_quarantine"}
+    and name not in {"customer_scorecard", "purchase_ingest", "purchase_quarantine", "nightly_refresh"}
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
@@ -89,7 +89,7 @@ def test_large_members_path_collapses_before_the_customer_shuffle(spark, sf001_d
     assert any(i > collapse for i in shuffle_by_customer)
 
 
-NEEDS_RECEIVED_AT = {"priced_purchases", "purchases_in_period"}
+NEEDS_RECEIVED_AT = {"priced_purchases", "purchases_in_period", "bought_together"}
 
 
 @pytest.mark.parametrize("name", [n for n in BATCH_JOBS if n not in NEEDS_RECEIVED_AT])

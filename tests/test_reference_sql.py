@@ -10,7 +10,19 @@ import pytest
 
 from tests.compare import assert_same_multiset, duck_columns, duck_rows, spark_rows
 from tillroll import jobs
-from tillroll.plans import customers, engagement, lookups, membership, picks, points, products, sequences
+from tillroll.plans import (
+    baskets,
+    customers,
+    engagement,
+    lookups,
+    membership,
+    picks,
+    points,
+    prices,
+    products,
+    refresh,
+    sequences,
+)
 
 CASES = {
     "customer_spend": (jobs.customer_spend, customers.CUSTOMER_SPEND_SQL),
@@ -81,6 +93,11 @@ CASES = {
     "purchases_in_period": (jobs.purchases_in_period, lookups.PURCHASES_IN_PERIOD_SQL),
     "customer_recency": (jobs.customer_recency, engagement.CUSTOMER_RECENCY_SQL),
     "member_cohort_retention": (jobs.member_cohort_retention, engagement.MEMBER_COHORT_RETENTION_SQL),
+    "menu_price_history": (jobs.menu_price_history, prices.MENU_PRICE_HISTORY_SQL),
+    "monthly_sales_report": (jobs.monthly_sales_report, prices.MONTHLY_SALES_REPORT_SQL),
+    "bought_together": (jobs.bought_together, baskets.BOUGHT_TOGETHER_SQL),
+    "product_recommendations": (jobs.product_recommendations, baskets.PRODUCT_RECOMMENDATIONS_SQL),
+    "nightly_refresh": (jobs.nightly_refresh, refresh.NIGHTLY_REFRESH_SQL),
 }
 
 

@@ -9,7 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import customers, engagement, ingest, lookups, membership, picks, points, products, scorecard, sequences
+from tillroll.plans import (
+    baskets,
+    customers,
+    engagement,
+    forecast,
+    ingest,
+    lookups,
+    membership,
+    picks,
+    points,
+    prices,
+    products,
+    refresh,
+    scorecard,
+    sequences,
+)
 from tillroll.session import run_dir
 from tillroll.sources.tables import load_tables
 
@@ -322,3 +337,40 @@ def member_cohort_retention(spark: SparkSession, table_dir: str) -> DataFrame:
     """Share of each enrolment month's members who bought in each later month."""
     t = load_tables(spark, table_dir)
     return engagement.member_cohort_retention(t.purchases, t.members)
+
+
+def menu_price_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every price each product has had and when it was valid."""
+    t = load_tables(spark, table_dir)
+    return prices.price_history(t.menu, t.menu_updates)
+
+
+def monthly_sales_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Units, customers and revenue per month at the prices of the day, with the members' part."""
+    t = load_tables(spark, table_dir)
+    return prices.monthly_sales(t.purchases, t.menu, t.menu_updates, t.members)
+
+
+def bought_together(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Pairs of products bought in the same visit, how often, and how much more often than by chance."""
+    return baskets.bought_together(load_tables(spark, table_dir).purchases)
+
+
+def product_recommendations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Five menu products for each customer that they had not bought by 2023-09-30."""
+    t = load_tables(spark, table_dir)
+    return baskets.recommendations(t.purchases, t.menu, cutoff="2023-09-30", length=5)
+
+
+def customer_return_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How likely each customer is to buy again within 92 days of 2023-09-30, and whether they did."""
+    return forecast.return_forecast(load_tables(spark, table_dir).purchases, cutoff="2023-09-30", horizon=92)
+
+
+def nightly_refresh(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
+    """Apply all waiting uploads, menu changes and enrolments, then renew and return the scorecard.
+
+    The kept tables are under ``root``, by default a new folder under the
+    shared checkpoint folder.
+    """
+    return refresh.refresh(spark, load_tables(spark, table_dir), root or run_dir(spark, "refresh"))

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.bag import PURCHASE_KEYS, compact, unit_rows
+from tillroll.operators.bag import PURCHASE_KEYS, UNITS, compact, unit_rows
 from tillroll.operators.ranking import top_n_per_group
 
 # Largest dimension (in rows) that is shipped whole to every task, unless the
@@ -69,10 +69,11 @@ def anchor_join(
     on: str,
     keys: Sequence[str],
     max_broadcast_rows: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Events joined to their key's anchor row, as a weighted bag: ``keys``, ``units`` and the anchor columns.
 
-    Events without an anchor drop out (inner join on ``on``).  With a small
+    Events without an anchor drop out, unless ``how`` is ``"left"``.  With a small
     anchor table the join is a broadcast hash join and the events never
     move; with a large one the events are first collapsed on ``keys``, which
     bounds the rows of any one key by the distinct values of the other keys
@@ -80,8 +81,8 @@ def anchor_join(
     carried in ``units``.
     """
     if fits(anchors, max_broadcast_rows):
-        return unit_rows(events, keys).join(F.broadcast(anchors), on)
-    return compact(events, keys).join(anchors, on)
+        return unit_rows(events, keys).join(F.broadcast(anchors), on, how)
+    return compact(events, keys).join(anchors, on, how)
 
 
 def members_bag(
@@ -148,8 +149,10 @@ def asof_join(
     ``direction="forward"`` looks after the anchor (the earliest later date),
     ``"backward"`` before it (the latest earlier date).  ``inclusive`` admits
     the anchor day itself.  With ``keep_ties`` every event on the nearest date
-    is kept; otherwise exactly one row, ordered by ``tie_break``.  The rank
-    filter lets Spark limit each group before its shuffle.
+    is kept, equal ones as one row with their ``units``, so that a key's
+    nearest day costs a row per item and not per event; otherwise exactly one
+    row, ordered by ``tie_break``.  The rank filter lets Spark limit each
+    group before its shuffle.
     """
     edge = 0 if inclusive else 1
     if direction == "forward":
@@ -160,6 +163,8 @@ def asof_join(
         order = [F.col(date_col).desc()]
     else:
         raise ValueError("direction must be 'forward' or 'backward'")
-    if not keep_ties:
+    if keep_ties:
+        near = near.groupBy(*[c for c in near.columns if c != UNITS]).agg(F.sum(UNITS).alias(UNITS))
+    else:
         order = order + list(tie_break)
     return top_n_per_group(near, [on], order, n=1, keep_ties=keep_ties)

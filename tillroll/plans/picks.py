@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.bag import compact, expand
 from tillroll.operators.joins import dimension_join
 from tillroll.operators.ranking import earliest_per_group, top_n_per_group
 from tillroll.plans.customers import favourite_order, product_counts_with_first_date
@@ -30,14 +31,15 @@ def first_purchase(purchases: DataFrame, menu: DataFrame, keep_ties: bool = Fals
     """Name of each customer's earliest product: ``customer_id, product_name``.
 
     Purchases are ordered by day then product id, nulls first; with
-    ``keep_ties`` every purchase on the earliest day is returned (a multiset).
+    ``keep_ties`` every purchase on the earliest day is returned (a multiset);
+    equal purchases are counted before the ranking and repeated after it.
     """
     rows = purchases.select("customer_id", "order_date", "product_id")
     if keep_ties:
-        picked = top_n_per_group(rows, ["customer_id"], oldest_first()[:1], n=1, keep_ties=True)
-    else:
-        picked = earliest_per_group(rows, "customer_id", "order_date", "product_id")
-    return _names(picked, menu)
+        picked = top_n_per_group(compact(rows), ["customer_id"], oldest_first()[:1], n=1, keep_ties=True)
+        named = dimension_join(picked, menu.select("product_id", "product_name"), "product_id")
+        return expand(named.select("customer_id", "product_name", "units"))
+    return _names(earliest_per_group(rows, "customer_id", "order_date", "product_id"), menu)
 
 
 FIRST_PURCHASE_SQL = """
