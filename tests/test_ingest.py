@@ -9,8 +9,10 @@ from collections import Counter
 
 import pytest
 
+from tests.compare import spark_rows
+from tillroll import jobs
 from tillroll.plans import ingest
-from tillroll.sources.tables import PURCHASE_UPLOADS_SCHEMA
+from tillroll.sources.tables import PURCHASE_UPLOADS_SCHEMA, load_tables
 from tillroll.streaming.ingest import start_ingest_stream
 from tillroll.streaming.running import table_stream
 
@@ -85,7 +87,7 @@ def test_restart_and_late_copies_add_nothing(spark):
     # A failed attempt of batch 1 leaves files without a commit row.
     spark.createDataFrame(upload_rows(LINES[:1]), PURCHASE_UPLOADS_SCHEMA).select(
         "upload_id", "line_no", "received_at", "customer_id"
-    ).write.parquet(os.path.join(root, "accepted", "source=till", "batch=1", "attempt=afailed"))
+    ).write.parquet(os.path.join(root, "lines", "source=till", "batch=1", "attempt=afailed"))
     ingest.ingest_batch(spark, second, root, "till", 1)
     accepted, quarantine = ingest.ingest_result(spark, root)
     all_lines = spark.createDataFrame(upload_rows(LINES), PURCHASE_UPLOADS_SCHEMA)
@@ -121,3 +123,11 @@ def test_line_breaks_after_a_value_are_rejected(spark, ending):
     assert ingest.purchase_ingest(uploads).count() == 0
     reasons = {r.line_no: r.reason for r in ingest.purchase_quarantine(uploads).collect()}
     assert reasons == {1: "product_id", 2: "order_date"}
+
+
+def test_jobs_equal_the_plain_functions(spark, small_dir):
+    uploads = load_tables(spark, small_dir).purchase_uploads
+    for job, plain in ((jobs.purchase_ingest, ingest.purchase_ingest), (jobs.purchase_quarantine, ingest.purchase_quarantine)):
+        got, want = job(spark, small_dir), plain(uploads)
+        assert got.columns == want.columns
+        assert Counter(spark_rows(got)) == Counter(spark_rows(want))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import spark_rows
 from tillroll.plans import customers, ingest, points, products
 from tillroll.sources.tables import SCHEMAS, load_tables
-from tillroll.streaming import running
+from tillroll.streaming import ledger, running
 from tillroll.streaming.ingest import start_ingest_stream
 
 
@@ -165,3 +165,23 @@ def test_a_new_checkpoint_starts_the_totals_anew(spark):
         spark.createDataFrame(row, SCHEMAS["purchases"]).write.mode("append").parquet(inbox)
         assert run("first") == [("C1", total)]
     assert run("second") == [("C1", 7)]
+
+
+def test_points_ledger_stream_equals_batch_also_after_new_checkpoints_and_failures(spark, small_dir):
+    t = load_tables(spark, small_dir)
+
+    def start(inbox, folder, checkpoint="ckpt"):
+        stream = running.table_stream(spark, inbox, "purchases")
+        paths = os.path.join(folder, "ledger"), os.path.join(folder, checkpoint)
+        return ledger.start_points_ledger(stream, t.members, t.menu, *paths)
+
+    folder = run_restarting(spark, t.purchases, start)
+    path = os.path.join(folder, "ledger")
+    want = Counter(spark_rows(points.member_points_ledger(t.purchases, t.members, t.menu)))
+    assert want == Counter(spark_rows(ledger.current_ledger(spark, path)))
+    # An attempt that failed before its commit row.
+    first = ledger.current_ledger(spark, path).limit(5)
+    first.write.parquet(os.path.join(path, "batch=0", "attempt=a0failed"))
+    assert want == Counter(spark_rows(ledger.current_ledger(spark, path)))
+    start(os.path.join(folder, "inbox"), folder, "another").awaitTermination()
+    assert want == Counter(spark_rows(ledger.current_ledger(spark, path)))

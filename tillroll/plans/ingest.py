@@ -8,9 +8,10 @@ tabs, then checked in order: customer id present, purchase day exactly
 pass become purchases; the others go to the quarantine with the first check
 they failed.
 
-:func:`ingest_batch` appends one batch of raw lines to three tables under a
-root folder (``purchases``, ``accepted`` and ``quarantine``), each
-partitioned by source, batch number and attempt, plus a commit row per
+:func:`ingest_batch` appends one batch to two tables under a root folder:
+``lines``, every line with its typed fields or the reason it is quarantined,
+and ``purchases``, the accepted ones as the purchase log has them.  Both are
+partitioned by source, batch number and attempt, with a commit row per
 attempt.  A source is one stream (known by its checkpoint) or one call, so
 equal batch numbers of different sources never meet.  Readers see one
 committed attempt per batch, and lines already recorded by another batch are
@@ -30,14 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.cleaning import is_iso_date, is_product_code, parse_iso_date, strip_blanks
-from tillroll.session import shared_dir
+from tillroll.operators.joins import dimension_join
+from tillroll.sources.tables import PURCHASE_UPLOADS_SCHEMA, PURCHASES_SCHEMA
 
 LINE_KEY = ["upload_id", "line_no"]
 RAW_FIELDS = ["customer_id", "order_date", "product_id"]
 SOURCE = "source"
 BATCH = "batch"
 
-ACCEPTED_COLUMNS = ["upload_id", "line_no", "received_at", "customer_id", "order_date", "product_id"]
 QUARANTINE_COLUMNS = ["upload_id", "line_no", "received_at", "customer_id", "order_date", "product_id", "reason"]
 PURCHASE_COLUMNS = ["customer_id", "order_date", "product_id", "received_at"]
 
@@ -133,40 +134,18 @@ FROM checked WHERE reason IS NOT NULL
 ATTEMPT = "attempt"
 _PARTITION_FIELDS = [T.StructField(SOURCE, T.StringType()), T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
 
-ACCEPTED_SCHEMA = T.StructType(
+LINES_SCHEMA = T.StructType(
     [
-        T.StructField("upload_id", T.LongType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("order_date", T.DateType()),
-        T.StructField("product_id", T.LongType()),
-        *_PARTITION_FIELDS,
-    ]
-)
-
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("upload_id", T.LongType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("order_date", T.StringType()),
-        T.StructField("product_id", T.StringType()),
+        *PURCHASE_UPLOADS_SCHEMA.fields,
+        T.StructField("clean_customer_id", T.StringType()),
+        T.StructField("clean_order_date", T.DateType()),
+        T.StructField("clean_product_id", T.LongType()),
         T.StructField("reason", T.StringType()),
         *_PARTITION_FIELDS,
     ]
 )
 
-PURCHASES_OUT_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("order_date", T.DateType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-        *_PARTITION_FIELDS,
-    ]
-)
+PURCHASES_OUT_SCHEMA = T.StructType([*PURCHASES_SCHEMA.fields, *_PARTITION_FIELDS])
 
 COMMITS_SCHEMA = T.StructType([T.StructField("lines", T.LongType()), *_PARTITION_FIELDS])
 
@@ -190,60 +169,46 @@ def committed_batches(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ingested_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The ``accepted``, ``quarantine`` and ``purchases`` tables under ``root``.
-
-    Only committed attempts are visible: files left by an attempt that
-    failed part-way are never read, and never need to be removed.
-    """
+def _committed(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Table ``name`` under ``root`` without the files of attempts that failed part-way."""
     done = committed_batches(spark, root).select(SOURCE, BATCH, ATTEMPT)
-    schemas = {"accepted": ACCEPTED_SCHEMA, "quarantine": QUARANTINE_SCHEMA, "purchases": PURCHASES_OUT_SCHEMA}
-    return {
-        name: _read_or_empty(spark, os.path.join(root, name), schema).join(done, [SOURCE, BATCH, ATTEMPT], "left_semi")
-        for name, schema in schemas.items()
-    }
+    return _read_or_empty(spark, os.path.join(root, name), schema).join(done, [SOURCE, BATCH, ATTEMPT], "left_semi")
 
 
-def _write_attempt(df: DataFrame, path: str, source: str, batch: int, attempt: str) -> None:
-    """Write ``df`` as a new attempt folder of ``source``'s ``batch`` (nothing is replaced)."""
-    df.write.parquet(os.path.join(path, f"{SOURCE}={source}", f"{BATCH}={batch}", f"{ATTEMPT}={attempt}"))
+def _attempt_path(root: str, name: str, source: str, batch: int, attempt: str) -> str:
+    return os.path.join(root, name, f"{SOURCE}={source}", f"{BATCH}={batch}", f"{ATTEMPT}={attempt}")
 
 
 def ingest_batch(spark: SparkSession, uploads: DataFrame, root: str, source: str, batch: int) -> None:
     """Append one batch of raw upload lines to the tables under ``root``.
 
     A batch that its source has committed before is done and adds nothing.
-    Lines already recorded (accepted or quarantined) are skipped; only keys in the batch's
-    ``upload_id`` range are read from history, which Parquet statistics turn
-    into skipped files.  The checked lines are checkpointed once (to the
-    shared folder) and written from there.  Every attempt writes new folders
-    and its commit row last; readers see one committed attempt per batch, so
-    running a batch again after a failure neither loses nor repeats a line.
+    Lines already recorded (accepted or quarantined) are skipped; of the
+    recorded lines only those of the batch's own uploads are compared, and
+    Parquet statistics skip files outside their range of ids.  The checked
+    lines are written once, and the purchases are taken from there.  Every
+    attempt writes new folders and its commit row last; readers see one
+    committed attempt per batch, so running a batch again after a failure
+    neither loses nor repeats a line.
     """
-    shared_dir(spark)
     own = (F.col(SOURCE) == source) & (F.col(BATCH) == batch)
     if not committed_batches(spark, root).where(own).isEmpty():
         return
     attempt = "a" + uuid.uuid4().hex
+    fresh = distinct_lines(uploads)
     low, high = uploads.agg(F.min("upload_id"), F.max("upload_id")).first()
-    lines = distinct_lines(uploads)
-    tables = ingested_tables(spark, root)
-    if low is None:
-        fresh = lines
-    else:
-        in_range = (F.col("upload_id") >= low) & (F.col("upload_id") <= high)
-        seen = (
-            tables["accepted"].where(in_range).select(*LINE_KEY)
-            .union(tables["quarantine"].where(in_range).select(*LINE_KEY))
-        )
-        fresh = lines.join(seen, LINE_KEY, "left_anti")
-    checked = check_lines(fresh).checkpoint(eager=True)
-    _write_attempt(quarantined_lines(checked), os.path.join(root, "quarantine"), source, batch, attempt)
-    accepted = accepted_lines(checked)
-    _write_attempt(accepted.select(*PURCHASE_COLUMNS), os.path.join(root, "purchases"), source, batch, attempt)
-    _write_attempt(accepted.select(*ACCEPTED_COLUMNS), os.path.join(root, "accepted"), source, batch, attempt)
-    commit = spark.createDataFrame([(checked.count(),)], "lines long")
-    _write_attempt(commit, os.path.join(root, "commits"), source, batch, attempt)
+    if low is not None:
+        recorded = _committed(spark, root, "lines", LINES_SCHEMA).where(F.col("upload_id").between(low, high))
+        ids = uploads.select("upload_id").distinct()
+        seen = dimension_join(recorded.select(*LINE_KEY), ids, "upload_id", "left_semi")
+        fresh = fresh.join(seen, LINE_KEY, "left_anti")
+    lines_path = _attempt_path(root, "lines", source, batch, attempt)
+    check_lines(fresh).write.parquet(lines_path)
+    lines = spark.read.schema(LINES_SCHEMA).parquet(lines_path)
+    purchases = accepted_lines(lines).select(*PURCHASE_COLUMNS)
+    purchases.write.parquet(_attempt_path(root, "purchases", source, batch, attempt))
+    commit = spark.createDataFrame([(lines.count(),)], "lines long")
+    commit.write.parquet(_attempt_path(root, "commits", source, batch, attempt))
 
 
 def ingest_uploads(spark: SparkSession, uploads: DataFrame, root: str) -> str:
@@ -255,10 +220,10 @@ def ingest_uploads(spark: SparkSession, uploads: DataFrame, root: str) -> str:
 
 def ingested_purchases(spark: SparkSession, root: str) -> DataFrame:
     """The committed purchases under ``root`` with the purchase-log columns, for the analyses."""
-    return ingested_tables(spark, root)["purchases"].select(*PURCHASE_COLUMNS)
+    return _committed(spark, root, "purchases", PURCHASES_OUT_SCHEMA).select(*PURCHASE_COLUMNS)
 
 
 def ingest_result(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The accepted lines and the quarantine under ``root``, without batch numbers."""
-    tables = ingested_tables(spark, root)
-    return tables["accepted"].select(*ACCEPTED_COLUMNS), tables["quarantine"].select(*QUARANTINE_COLUMNS)
+    lines = _committed(spark, root, "lines", LINES_SCHEMA)
+    return accepted_lines(lines), quarantined_lines(lines)

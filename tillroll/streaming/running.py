@@ -61,6 +61,12 @@ def _stream_number(spark: SparkSession, result_path: str, stream: str) -> int:
     return known[stream]
 
 
+def stored_batch(result_path: str, changed: DataFrame, batch_id: int) -> int:
+    """The number under which the result table keeps a stream's batch: those of later streams are higher."""
+    number = _stream_number(changed.sparkSession, result_path, stream_id(changed))
+    return number * BATCHES_PER_STREAM + batch_id
+
+
 def start_running_table(
     aggregated: DataFrame,
     result_path: str,
@@ -87,8 +93,7 @@ def start_running_table(
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         rows = finish(changed) if finish else changed
-        number = _stream_number(changed.sparkSession, result_path, stream_id(changed))
-        stored = number * BATCHES_PER_STREAM + batch_id
+        stored = stored_batch(result_path, changed, batch_id)
         attempt = "a" + uuid.uuid4().hex
         rows.write.parquet(os.path.join(result_path, f"{BATCH}={stored}", f"attempt={attempt}"))
         if compact_every and (batch_id + 1) % compact_every == 0:
