@@ -17,7 +17,7 @@ import pytest
 
 from tests.compare import assert_same_multiset, duck_rows, spark_rows
 from tillroll import jobs
-from tillroll.plans import membership, points, sequences
+from tillroll.plans import membership, picks, points, sequences
 from tillroll.sources.tables import MEMBERS_SCHEMA, MENU_SCHEMA, PURCHASES_SCHEMA
 
 CHECKS = {
@@ -26,6 +26,9 @@ CHECKS = {
     "purchase_day_rank": sequences.PURCHASE_DAY_RANK_SQL,
     "spend_before_joining": membership.SPEND_BEFORE_JOINING_SQL,
     "nearest_purchases_after_joining": membership.NEAREST_PURCHASES_AFTER_JOINING_SQL,
+    "first_purchase_after_joining": membership.FIRST_PURCHASE_AFTER_JOINING_SQL,
+    "last_purchase_before_joining_all_ties": membership.LAST_PURCHASE_BEFORE_JOINING_ALL_TIES_SQL,
+    "first_purchase_all_ties": picks.FIRST_PURCHASE_ALL_TIES_SQL,
     "member_priced_purchases": membership.MEMBER_PRICED_PURCHASES_SQL,
     "welcome_window_points": points.WELCOME_WINDOW_POINTS_SQL,
 }
@@ -37,6 +40,7 @@ def skewed_dir(spark):
     start = dt.date(2022, 1, 1)
     stamp = dt.datetime(2022, 6, 1)
     rows = [("C0000000001", start + dt.timedelta(days=rng.randrange(5)), rng.randrange(1, 4), stamp) for _ in range(10_000)]
+    rows += [("C0000000001", None, rng.randrange(1, 4), stamp) for _ in range(3_000)]
     for _ in range(20_000):
         customer = f"C{rng.randrange(2, 3000):010d}"
         rows.append((customer, start + dt.timedelta(days=rng.randrange(60)), rng.randrange(1, 13), stamp))
@@ -67,6 +71,12 @@ def test_hot_account_results_match_reference_sql(spark, skewed_dir, no_broadcast
     assert_same_multiset(got, duck_rows(con, CHECKS[name]))
 
 
+@pytest.mark.parametrize("name", ["first_purchase_all_ties", "nearest_purchases_after_joining"])
+def test_equal_purchases_are_counted_before_the_ranking_shuffle(spark, skewed_dir, name):
+    plan = getattr(jobs, name)(spark, skewed_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert 0 < plan.index("WindowGroupLimit") < plan.index("HashAggregate")
+
+
 def duckdb_views(folder):
     """DuckDB views over the three tables written by Spark as Parquet folders."""
     con = duckdb.connect()
