@@ -188,6 +188,38 @@ def test_repeated_and_nearly_repeated_lines_are_cut(spark, docs, no_docs):
     assert line_dedup.without_repeated_lines(no_docs).count() == 0
 
 
+def test_long_lines_with_a_word_replaced_or_letters_changed_are_cut(spark):
+    line, brief = text(62, 20), text(63, 8)[:45]
+    words = line.split()
+    near = [" ".join([*words[:i], "other", *words[i + 1 :]]) for i in (0, 9, 19)]
+    near += [line[:20] + "#" + line[21:60] + "#" + line[61:], " ".join(words[:5] + words[6:]), line[5:]]
+    near = [x for x in near if spark.range(1).select(F.levenshtein(F.lit(line), F.lit(x))).first()[0] <= 5]
+    far = "#".join(line[i : i + 12] for i in range(0, len(line), 12))
+    rows = [(i, x, "", 0, "") for i, x in enumerate([line, *near, far, brief, "###" + brief[3:]])]
+    cut = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert len(near) >= 5
+    assert cut == {i: "" if 1 <= i <= len(near) else x for i, x, *_ in rows}
+
+
+def test_lines_five_edits_apart_share_a_segment(spark):
+    rng = random.Random(5)
+    base = "".join(rng.choice("abcd") for _ in range(66))
+    lines = {base}
+    for _ in range(150):
+        line = [*base[: rng.randint(62, 66)]]
+        for at in rng.sample(range(60), rng.randint(1, 3)):
+            line[at] = rng.choice(["", "a", "bc"])
+        lines.add("".join(line))
+    table = spark.createDataFrame([(x,) for x in sorted(lines)], "line string")
+    own, probes = line_dedup.segment_keys(F.col("line"), 5)
+    keys = [(r.line, set(r.own), set(r.probes)) for r in table.select("line", own.alias("own"), probes.alias("probes")).collect()]
+    pairs = table.crossJoin(table.withColumnRenamed("line", "other")).where("length(line) <= length(other) and line != other")
+    close = {(r.line, r.other) for r in pairs.where(F.levenshtein("line", "other") <= 5).collect()}
+    found = {(a, b) for a, own_a, _ in keys for b, _, probes_b in keys if own_a & probes_b}
+    assert len(close) > 500
+    assert close <= found
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_close_lines_share_a_segment(spark, edits):
     rng = random.Random(edits)

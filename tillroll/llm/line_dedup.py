@@ -1,72 +1,72 @@
 """Removing lines that repeat, exactly or nearly, across documents.
 
-Two lines at most ``max_edits`` edits apart are found by cutting one of them
-into ``max_edits + 1`` segments: an edit touches one segment at most, so some
-segment appears whole in the other line, close to its own place.  Segments are
-indexed together with their line's length, and the other line is probed only
-at the places where such a segment can lie.  Lines that share a segment are
-then compared by their edit distance, within a band of ``max_edits``.
+How many edits still make two lines nearly the same grows with their length,
+up to ``max_edits``.  Lines ``edits`` edits apart are found by cutting
+``edits + 1`` segments out of the shorter one, by turns from its beginning and
+from its end.  Counted from its end of the line, some segment appears whole in
+the other line with no more edits before it than segments, and so is shifted
+by no more letters than that.  The other line is probed at these places only.
+Lines that share a segment are then compared by their edit distance, within a
+band of ``max_edits``.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import saved
 
-#: Letters whose counts are compared before whole lines are.
-LETTERS = "etaoin"
 #: Up to this many ids of lines to compare, of 8 bytes each, are sent to every task; more are joined by a shuffle.
 SENT_LINES = 1_000_000
+#: Lines are cut alike in steps of at least this many letters; more edits than that are not supported.
+STEP = 8
+
+
+def _about(length: Column) -> Column:
+    """``length`` rounded down, in steps of a quarter of it at most."""
+    step = F.greatest(F.lit(STEP), F.pow(F.lit(2), F.floor(F.log2(length)) - 2).cast("int"))
+    return length - length % step
 
 
-def _segment(length: Column, segments: int, number: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of a segment of a line of ``length``; the last ones take what is left over."""
-    size, longer = F.floor(length / segments), length % segments
-    shifted = F.greatest(longer - (segments - number), F.lit(0))
-    return size * number + shifted, size + F.when(longer >= segments - number, 1).otherwise(0)
+def allowed_edits(length: Column, max_edits: int, letters_an_edit: int) -> Column:
+    """How many edits make two lines nearly the same if the longer has ``length`` letters."""
+    return F.least(F.lit(max_edits), F.floor(_about(length) / letters_an_edit).cast("int"))
 
 
-def segment_keys(line: Column, max_edits: int) -> tuple[Column, Column]:
+def segment_keys(line: Column, max_edits: int, letters_an_edit: int = 1) -> tuple[Column, Column]:
     """The line's own segments as hashes, and those of its substrings that can be a segment of a line no longer.
 
-    A segment that lies whole in both lines, with ``i`` segments before it and
-    the rest after, is shifted by at most the edits that fit before it, and
-    back to the difference in length by those that fit after it.
+    The longer line decides on edits and segment size; a line that may meet
+    one of the next step has its own segments in both sizes.
     """
-    segments, length = max_edits + 1, F.length(line)
+    assert max_edits < STEP
+    length = F.length(line)
 
-    def key(number: int, of_length: Column, start: Column, size: Column) -> Column:
-        return F.xxhash64(F.lit(number), of_length, F.substring(line, start.cast("int") + 1, size.cast("int")))
+    def keys(longer: list[Column], shifted: bool) -> Column:
+        places, ends = [], []
+        for segment in range(max_edits + 1):
+            number, from_end = divmod(segment, 2)
+            for shift in range(-number, number + 1) if shifted else [0]:
+                place = {"segment": segment, "lengths": from_end, "sizes": -number - 1 if from_end else number, "shift": shift}
+                places.append(F.struct(*[F.lit(value).alias(name) for name, value in place.items()]))
+            ends.append(F.lit(len(places)))
 
-    own, probes = [], []
-    for number in range(segments):
-        own.append(key(number, length, *_segment(length, segments, number)))
-        for shorter in range(max_edits + 1):
-            start, size = _segment(length - shorter, segments, number)
-            after = max_edits - number
-            for shift in range(max(-number, shorter - after), min(number, shorter + after) + 1):
-                probes.append(key(number, length - shorter, start + shift, size))
-    return F.array(*own), F.array(*probes)
+        def cut(edits: Column, size: Column) -> Column:
+            def key(place: Column) -> Column:
+                start = place["lengths"] * length + place["sizes"] * size + place["shift"]
+                return F.xxhash64(place["segment"], edits, size, F.substring(line, start + 1, size))
 
+            return F.transform(F.slice(F.array(*places), 1, F.get(F.array(*ends), edits)), key)
 
-def letter_counts(line: Column) -> Column:
-    """How often each of ``LETTERS`` occurs, modulo 256, in one byte of a long each."""
-    counts = [F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]
-    bytes_ = [F.shiftleft((count % 256).cast("bigint"), 8 * place) for place, count in enumerate(counts)]
-    return reduce(Column.bitwiseOR, bytes_)
+        cuts = []
+        for of_length in longer:
+            edits = allowed_edits(of_length, max_edits, letters_an_edit)
+            size = F.floor((_about(of_length) - edits) / (edits + 1)).cast("int")
+            cuts.append(F.struct(edits.alias("edits"), size.alias("size")))
+        return F.flatten(F.transform(F.array_distinct(F.array(*cuts)), lambda c: cut(c["edits"], c["size"])))
 
-
-def may_be_close(a: Column, b: Column, max_edits: int) -> Column:
-    """False only where letter counts differ more than ``max_edits`` edits can explain: an edit changes two at most."""
-    apart = []
-    for place in range(len(LETTERS)):
-        one, other = (F.shiftrightunsigned(x, 8 * place).bitwiseAND(F.lit(255)) for x in (a, b))
-        apart.append(F.least(F.abs(one - other), 256 - F.abs(one - other)))
-    return reduce(Column.__add__, apart) <= 2 * max_edits
+    return keys([length, length + max_edits], False), keys([length], True)
 
 
 def _lines(docs: DataFrame, least: int) -> DataFrame:
@@ -82,25 +82,15 @@ def _lines(docs: DataFrame, least: int) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame, max_edits: int, least: int) -> DataFrame:
-    """``line_id, first_id, near``: lines that occur several times or are close to an earlier line.
-
-    ``line_id`` is the line's hash, ``first_id`` the lowest document that
-    holds it, ``near`` whether an earlier line is within ``max_edits`` edits;
-    a line is earlier when its ``first_id`` is lower, or equal with a lower
-    hash.
-    """
-    lines = _lines(docs, least)
-    own, probes = segment_keys(F.col("line"), max_edits)
-    different = saved(
-        lines.select("line_id", "doc_id", F.struct(letter_counts(F.col("line")).alias("letters"), own.alias("own"), probes.alias("probes")).alias("keys"))
-        .groupBy("line_id")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("times"), F.any_value("keys").alias("keys"))
+def near_lines(lines: DataFrame, max_edits: int, letters_an_edit: int) -> DataFrame:
+    """``a, line_a, b, line_b``: the pairs of different ``lines`` that are nearly the same, by their ``line_id``."""
+    own, probes = segment_keys(F.col("line"), max_edits, letters_an_edit)
+    different = lines.groupBy("line_id").agg(F.any_value("line").alias("line"))
+    index = different.select(F.explode(own).alias("key"), F.col("line_id").alias("a"))
+    probed = different.select(F.explode(probes).alias("key"), F.col("line_id").alias("b"))
+    pairs = saved(
+        index.join(probed, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
-    index = different.select(F.explode("keys.own").alias("key"), F.col("line_id").alias("a"), F.col("keys.letters").alias("letters_a"))
-    probed = different.select(F.explode("keys.probes").alias("key"), F.col("line_id").alias("b"), F.col("keys.letters").alias("letters_b"))
-    plausible = (F.col("a") != F.col("b")) & may_be_close(F.col("letters_a"), F.col("letters_b"), max_edits)
-    pairs = saved(index.join(probed, "key").where(plausible).select("a", "b").distinct())
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
     if wanted.count() <= SENT_LINES:
         wanted = F.broadcast(wanted)
@@ -109,36 +99,50 @@ def repeated_lines(docs: DataFrame, max_edits: int, least: int) -> DataFrame:
         .join(wanted, "line_id", "left_semi")
         .groupBy("line_id")
         .agg(F.any_value("line").alias("line"))
-        .join(different.select("line_id", "first_id"), "line_id")
     )
-    sides = [texts.select(*[F.col(c).alias(f"{c}_{side}") for c in texts.columns]) for side in "ab"]
-    close = (
-        pairs.join(sides[0], F.col("a") == F.col("line_id_a"))
-        .join(sides[1], F.col("b") == F.col("line_id_b"))
-        .where(F.levenshtein("line_a", "line_b", max_edits) >= 0)
+    sides = [texts.select(F.col("line_id").alias(side), F.col("line").alias(f"line_{side}")) for side in "ab"]
+    longer = F.greatest(F.length("line_a"), F.length("line_b"))
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(
+        F.levenshtein("line_a", "line_b", max_edits).between(0, allowed_edits(longer, max_edits, letters_an_edit))
     )
-    order = [F.struct(F.col(f"first_id_{side}").isNull(), f"first_id_{side}", f"line_id_{side}") for side in "ab"]
+
+
+def repeated_lines(docs: DataFrame, max_edits: int, letters_an_edit: int, least: int) -> DataFrame:
+    """``line_id, first_id, near``: lines that occur several times or are close to an earlier line.
+
+    ``line_id`` is the line's hash, ``first_id`` the lowest document that
+    holds it, ``near`` whether an earlier line is nearly the same; a line is
+    earlier when its ``first_id`` is lower, or equal with a lower hash.
+    """
+    lines = _lines(docs, least)
+    different = saved(lines.groupBy("line_id").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("times")))
+    close = near_lines(lines, max_edits, letters_an_edit).select("a", "b")
+    for side in "ab":
+        close = close.join(different.select(F.col("line_id").alias(side), F.col("first_id").alias(f"first_id_{side}")), side)
+    order = [F.struct(F.col(f"first_id_{side}").isNull(), f"first_id_{side}", side) for side in "ab"]
     later = close.select(F.when(order[0] > order[1], F.col("a")).otherwise(F.col("b")).alias("line_id")).distinct()
     return (
-        different.select("line_id", "first_id", "times")
-        .join(later.withColumn("near", F.lit(True)), "line_id", "left")
+        different.join(later.withColumn("near", F.lit(True)), "line_id", "left")
         .where("times > 1 or near")
         .select("line_id", "first_id", F.coalesce("near", F.lit(False)).alias("near"))
     )
 
 
-def without_repeated_lines(docs: DataFrame, max_edits: int = 1, least: int = 40) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, max_edits: int = 5, letters_an_edit: int = 16, least: int = 40
+) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, and their number in ``removed_lines``.
 
     Lines of at least ``least`` characters stay only where they come first: in
     the lowest document that holds them, at their first place there, and not
-    if an earlier line is nearly the same.  Shorter lines and line breaks
+    if an earlier line is nearly the same: one edit for every
+    ``letters_an_edit`` letters apart, ``max_edits`` at most.  Shorter lines and line breaks
     between kept lines stay as they are.  Null and empty texts are unchanged;
     rows with equal ids and texts count as one document and change alike; rows
     without an id come last.  All columns are kept, a former ``removed_lines``
     is replaced.
     """
-    repeated = saved(repeated_lines(docs, max_edits, least))
+    repeated = saved(repeated_lines(docs, max_edits, letters_an_edit, least))
     elsewhere = F.col("near") | ~F.col("doc_id").eqNullSafe(F.col("first_id"))
     places = (
         _lines(docs, least)
