@@ -201,6 +201,13 @@ def test_long_lines_with_a_word_replaced_or_letters_changed_are_cut(spark):
     assert cut == {i: "" if 1 <= i <= len(near) else x for i, x, *_ in rows}
 
 
+def test_short_lines_are_cut_if_many_documents_hold_them(spark):
+    rows = [(i, f"All rights reserved.\n\n---\n{'seldom' if i < 2 else i}\nAll rights reserved.", "", 0, "") for i in range(6)]
+    rows.append((9, "\n".join(["again"] * 9), "", 0, ""))
+    cut = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert cut == {0: "All rights reserved.\n\n---\nseldom", 1: "\n---\nseldom"} | {i: f"\n---\n{i}" for i in range(2, 6)} | {9: rows[-1][1]}
+
+
 def test_lines_five_edits_apart_share_a_segment(spark):
     rng = random.Random(5)
     base = "".join(rng.choice("abcd") for _ in range(66))

@@ -12,11 +12,15 @@ band of ``max_edits``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import saved
 
+#: Letters whose counts are compared before whole lines are.
+LETTERS = "etaoin"
 #: Up to this many ids of lines to compare, of 8 bytes each, are sent to every task; more are joined by a shuffle.
 SENT_LINES = 1_000_000
 #: Lines are cut alike in steps of at least this many letters; more edits than that are not supported.
@@ -69,6 +73,22 @@ def segment_keys(line: Column, max_edits: int, letters_an_edit: int = 1) -> tupl
     return keys([length, length + max_edits], False), keys([length], True)
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of ``LETTERS`` occurs, modulo 256, in one byte of a long each."""
+    counts = [F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]
+    bytes_ = [F.shiftleft((count % 256).cast("bigint"), 8 * place) for place, count in enumerate(counts)]
+    return reduce(Column.bitwiseOR, bytes_)
+
+
+def may_be_close(a: Column, b: Column, max_edits: int) -> Column:
+    """False only where letter counts differ more than ``max_edits`` edits can explain: an edit changes two at most."""
+    apart = []
+    for place in range(len(LETTERS)):
+        one, other = (F.shiftrightunsigned(x, 8 * place).bitwiseAND(F.lit(255)) for x in (a, b))
+        apart.append(F.least(F.abs(one - other), 256 - F.abs(one - other)))
+    return reduce(Column.__add__, apart) <= 2 * max_edits
+
+
 def _lines(docs: DataFrame, least: int) -> DataFrame:
     """``doc_id, text_hash, place, line, line_id`` for each line of at least ``least`` characters."""
     return (
@@ -99,11 +119,32 @@ def near_lines(lines: DataFrame, max_edits: int, letters_an_edit: int) -> DataFr
         .join(wanted, "line_id", "left_semi")
         .groupBy("line_id")
         .agg(F.any_value("line").alias("line"))
+        .withColumn("letters", letter_counts(F.col("line")))
     )
-    sides = [texts.select(F.col("line_id").alias(side), F.col("line").alias(f"line_{side}")) for side in "ab"]
+    sides = [texts.toDF(side, f"line_{side}", f"letters_{side}") for side in "ab"]
     longer = F.greatest(F.length("line_a"), F.length("line_b"))
+    edits = allowed_edits(longer, max_edits, letters_an_edit)
     return pairs.join(sides[0], "a").join(sides[1], "b").where(
-        F.levenshtein("line_a", "line_b", max_edits).between(0, allowed_edits(longer, max_edits, letters_an_edit))
+        may_be_close(F.col("letters_a"), F.col("letters_b"), max_edits)
+        & (F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), edits) >= 0)
+    )
+
+
+def common_short_lines(docs: DataFrame, least: int, common: int) -> DataFrame:
+    """``line_id, first_id``: lines of fewer than ``least`` characters that at least ``common`` documents hold.
+
+    Lines without a letter or digit, such as blank ones, rules and brackets,
+    are layout and don't count.
+    """
+    return (
+        _lines(docs, 1)
+        .where((F.length("line") < least) & F.col("line").rlike(r"[\p{L}\p{N}]"))
+        .select("line_id", "doc_id", "text_hash")
+        .distinct()
+        .groupBy("line_id")
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("documents"))
+        .where(F.col("documents") >= common)
+        .select("line_id", "first_id")
     )
 
 
@@ -129,23 +170,26 @@ def repeated_lines(docs: DataFrame, max_edits: int, letters_an_edit: int, least:
 
 
 def without_repeated_lines(
-    docs: DataFrame, max_edits: int = 5, letters_an_edit: int = 16, least: int = 40
+    docs: DataFrame, max_edits: int = 5, letters_an_edit: int = 16, least: int = 40, common: int = 5
 ) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, and their number in ``removed_lines``.
 
     Lines of at least ``least`` characters stay only where they come first: in
     the lowest document that holds them, at their first place there, and not
     if an earlier line is nearly the same: one edit for every
-    ``letters_an_edit`` letters apart, ``max_edits`` at most.  Shorter lines and line breaks
-    between kept lines stay as they are.  Null and empty texts are unchanged;
+    ``letters_an_edit`` letters apart, ``max_edits`` at most.  Shorter lines
+    are cut in the same way if at least ``common`` documents hold exactly the
+    same; rare ones and line breaks between kept lines stay as they are.  Null
+    and empty texts are unchanged;
     rows with equal ids and texts count as one document and change alike; rows
     without an id come last.  All columns are kept, a former ``removed_lines``
     is replaced.
     """
-    repeated = saved(repeated_lines(docs, max_edits, letters_an_edit, least))
+    short = common_short_lines(docs, least, common).withColumn("near", F.lit(False))
+    repeated = saved(repeated_lines(docs, max_edits, letters_an_edit, least).unionByName(short))
     elsewhere = F.col("near") | ~F.col("doc_id").eqNullSafe(F.col("first_id"))
     places = (
-        _lines(docs, least)
+        _lines(docs, 1)
         .select("doc_id", "text_hash", "place", "line_id")
         .join(repeated, "line_id")
         .groupBy("doc_id", "text_hash", "line_id", elsewhere.alias("elsewhere"))
