@@ -172,6 +172,15 @@ def test_leaks_are_found_with_two_words_replaced(spark, docs, no_docs):
     assert decontamination.benchmark_overlaps(no_docs, benchmark).count() == 0
 
 
+def test_parts_of_long_items_are_found_amid_other_text(spark):
+    item = text(51, 45).split()
+    parts = {1: item[:13], 2: item[16:29], 3: item[12:32], 4: item[32:], 5: item[10:19]}
+    rows = [(i, f"{text(70 + i, 40)} {' '.join(part)} {text(80 + i, 40)}", "", 0, "") for i, part in parts.items()]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(rows, DOCS), benchmark).collect()
+    assert {(r.doc_id, r.same_words, r.words) for r in found} == {(i, 13, 13) for i in (1, 2, 3, 4)}
+
+
 def test_repeated_and_nearly_repeated_lines_are_cut(spark, docs, no_docs):
     line, other = text(60, 8), text(61, 8)
     rows = [(30, f"{line}\nshort\n{line}", "", 0, ""), (31, f"x\n{line[:9]}{line[10:]}\n{other}\nshort", "", 0, ""), (32, other, "", 0, "")]

@@ -48,9 +48,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     """``doc_id, text_hash, item_id, same_words, words``: documents that hold a passage of a benchmark item.
 
     Around every hit, the words up to ``window`` before and after it that both
-    texts have are compared in place.  They are an overlap when at least the
-    share ``same`` of them is equal and they number ``window`` or the whole
-    item.  ``text_hash`` tells apart rows with the same id or none.  Items
+    texts have are compared in place.  Any ``window`` of them in a row, or the
+    whole item if it is shorter, are an overlap when at least the share
+    ``same`` is equal; ``same_words`` of ``words`` are so in the best such
+    stretch.  ``text_hash`` tells apart rows with the same id or none.  Items
     with fewer than ``SPAN`` words are too short to be evidence and match
     nothing, like null and empty texts.  Repeated rows give one result;
     further columns are not read.
@@ -79,13 +80,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         F.slice("item.near", F.col("item.before") - lead + 1, length),
         lambda a, b: a == b,
     )
-    equal = F.size(F.filter(pairs, lambda equal: equal))
-    holds = (equal >= same * length) & (length >= F.least("item.size", F.lit(window)))
+    words = F.least("item.size", F.lit(window))
+    starts = F.when(length >= words, F.sequence(F.lit(1), length - words + 1)).otherwise(F.array().cast("array<int>"))
+
+    def most_equal(pairs: Column) -> Column:
+        return F.array_max(F.transform(starts, lambda at: F.size(F.filter(F.slice(pairs, at, words), lambda equal: equal))))
+
+    # As a list of one, so that the words are compared once and not again for every stretch.
+    equal = F.get(F.transform(F.array(pairs), most_equal), F.lit(0))
     # Judged after the grouping: a condition in the join would be checked for every window of every document.
     return (
         hits.groupBy("doc_id", "text_hash", "item_id")
-        .agg(F.max(F.struct(holds.alias("holds"), equal.alias("same_words"), length.alias("words"))).alias("best"))
-        .where("best.holds")
+        .agg(F.max(F.struct(equal.alias("same_words"), words.alias("words"))).alias("best"))
+        .where(F.col("best.same_words") >= same * F.col("best.words"))
         .select("doc_id", "text_hash", "item_id", "best.same_words", "best.words")
     )
 
