@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, line_dedup, neighbours, packing, page_text, personal_data, quality, sharding, simhash, url_filter
+from tillroll.llm import (
+    decontamination,
+    line_dedup,
+    neighbours,
+    packing,
+    page_text,
+    personal_data,
+    quality,
+    resampling,
+    sentencepieces,
+    sharding,
+    simhash,
+    url_filter,
+    whitening,
+)
 from tillroll.sources.tables import table_path
 
 URL_RULES = (
@@ -115,3 +129,44 @@ def main_texts_of_pages(spark: SparkSession, table_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
     """The 20 nearest ``embeddings`` by inner product for every twentieth: ``query_id, rank, vec_id, score``."""
     return neighbours.nearest_vectors(_table(spark, table_dir, "embeddings"), query_every=20, count=20)
+
+
+def resampled_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """A tenth of the ``documents`` drawn to resemble ``benchmark``: ``doc_id, n_features, weight, score, rank``."""
+    docs, target = (_table(spark, table_dir, name) for name in ("documents", "benchmark"))
+    return resampling.importance_ranks(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The first eight whitened components of all ``embeddings``, a row each, with the quality of the whole fit.
+
+    Vectors are brought to whole numbers, in steps of 1/1024, so that sums are
+    exact.  Those with an entry of 2^40 or more take no part either.
+    """
+    # NaN is above all numbers; an entry without steps takes its vector out.
+    steps = F.transform("embedding", lambda c: F.when(F.abs(c) < 2.0**40, F.floor(c.cast("double") * 1024) + 100000))
+    vectors = _table(spark, table_dir, "embeddings").select("vec_id", steps.alias("vector"))
+    rows, fit = whitening.whitened(vectors, most=8)
+    count, explained, error = (fit.rows, fit.explained.tolist(), fit.identity_error) if fit else (0, [], 0.0)
+    shares = F.array(*[F.lit(share) for share in explained]).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def token_ids_of_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """SentencePiece ids of all ``documents`` and their decoded texts, as counts and digests."""
+    model = sentencepieces.read_model()
+    found = sentencepieces.with_decoded(sentencepieces.with_ids(_table(spark, table_dir, "documents"), model), model)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
