@@ -32,6 +32,8 @@ def norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
+    if isinstance(value, list):
+        return tuple(value)
     if isinstance(value, bool):
         return value
     if isinstance(value, int):

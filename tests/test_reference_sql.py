@@ -11,6 +11,7 @@ import pytest
 from tests.compare import assert_same_multiset, duck_columns, duck_rows, spark_rows
 from tillroll import jobs
 from tillroll.plans import (
+    accounts,
     baskets,
     customers,
     engagement,
@@ -97,6 +98,12 @@ CASES = {
     "monthly_sales_report": (jobs.monthly_sales_report, prices.MONTHLY_SALES_REPORT_SQL),
     "bought_together": (jobs.bought_together, baskets.BOUGHT_TOGETHER_SQL),
     "product_recommendations": (jobs.product_recommendations, baskets.PRODUCT_RECOMMENDATIONS_SQL),
+    "monthly_sales_as_known": (jobs.monthly_sales_as_known, prices.MONTHLY_SALES_AS_KNOWN_SQL),
+    "price_change_effect": (jobs.price_change_effect, prices.PRICE_CHANGE_EFFECT_SQL),
+    "menu_sets": (jobs.menu_sets, baskets.MENU_SETS_SQL),
+    "visit_streaks": (jobs.visit_streaks, engagement.VISIT_STREAKS_SQL),
+    "loyalty_program_effect": (jobs.loyalty_program_effect, engagement.LOYALTY_PROGRAM_EFFECT_SQL),
+    "probable_duplicate_accounts": (jobs.probable_duplicate_accounts, accounts.PROBABLE_DUPLICATES_SQL),
     "nightly_refresh": (jobs.nightly_refresh, refresh.NIGHTLY_REFRESH_SQL),
 }
 

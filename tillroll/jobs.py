@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import (
+    accounts,
     baskets,
     customers,
+    demand,
     engagement,
     forecast,
     ingest,
@@ -24,6 +26,7 @@ from tillroll.plans import (
     refresh,
     scorecard,
     sequences,
+    visitors,
 )
 from tillroll.session import run_dir
 from tillroll.sources.tables import load_tables
@@ -374,3 +377,60 @@ def nightly_refresh(spark: SparkSession, table_dir: str, root: str | None = None
     shared checkpoint folder.
     """
     return refresh.refresh(spark, load_tables(spark, table_dir), root or run_dir(spark, "refresh"))
+
+
+def monthly_sales_as_known(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each month's units and revenue as they stood at the end of that and every later month."""
+    t = load_tables(spark, table_dir)
+    return prices.monthly_sales_as_known(t.purchases, t.menu, t.menu_updates)
+
+
+def price_change_effect(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Units sold in the four weeks before and after each price change, against unchanged products."""
+    t = load_tables(spark, table_dir)
+    return prices.price_change_effect(t.purchases, t.menu, t.menu_updates, days=28)
+
+
+def menu_sets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Sets of three or more products often bought in one visit, and how much more often than by chance."""
+    return baskets.menu_sets(load_tables(spark, table_dir).purchases)
+
+
+def visit_streaks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each customer's longest run of weeks with a visit in every week."""
+    return engagement.visit_streaks(load_tables(spark, table_dir).purchases)
+
+
+def loyalty_program_effect(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What each month's new members spent in the quarters before and after, against other customers."""
+    t = load_tables(spark, table_dir)
+    return engagement.loyalty_program_effect(t.purchases, t.members, t.menu, months=3)
+
+
+def probable_duplicate_accounts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Customer ids that look like another account typed differently, with that account."""
+    t = load_tables(spark, table_dir)
+    return accounts.probable_duplicates(t.purchases, t.members)
+
+
+def customer_segments(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All customers in five groups of similar recency, frequency and spend on 2023-12-31."""
+    t = load_tables(spark, table_dir)
+    return accounts.customer_segments(t.purchases, t.menu, as_of="2023-12-31", segments=5)
+
+
+def product_demand_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Units of each menu product expected on the 14 days after 2023-12-17, and those sold."""
+    t = load_tables(spark, table_dir)
+    return demand.demand_forecast(t.purchases, t.menu, cutoff="2023-12-17", horizon=14)
+
+
+def unique_customers_any_period(spark: SparkSession, table_dir: str, path: str | None = None) -> DataFrame:
+    """About how many different customers came between any two months, from stored summaries of each day.
+
+    The summaries go to ``path``, by default a new folder under the shared
+    checkpoint folder; ``visitors.visitors_between`` answers other periods from them.
+    """
+    folder = path or run_dir(spark, "visitors")
+    visitors.write_daily_visitors(load_tables(spark, table_dir).purchases, folder)
+    return visitors.visitors_by_period(spark, folder)

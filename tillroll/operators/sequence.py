@@ -82,11 +82,12 @@ def number_rows(
     rank_col: str = "order_rank",
     ties_share_rank: bool = False,
     split_prefix: int | None = None,
+    rank_type: str = "int",
 ) -> DataFrame:
     """Number the rows of every ``group`` 1, 2, 3... by ``first`` then ``rest``.
 
     Returns one row per input row with the columns ``group``, ``first``,
-    ``rest`` and ``rank_col`` (INT).  Rows equal in all of these columns are
+    ``rest`` and ``rank_col`` (of ``rank_type``).  Rows equal in all of these columns are
     interchangeable, so the result is exact as a multiset.  With
     ``ties_share_rank`` the position is ``1 + rows in earlier blocks``: rows
     with the same ``first`` value share it and a gap follows (``rank()`` by
@@ -145,9 +146,9 @@ def number_rows(
     last_pos = F.least(first_pos + (EXPAND_CHUNK - 1), F.col("_start") + F.col("_in_part") + F.col("_units"))
     if ties_share_rank:
         size = (last_pos - first_pos + 1).cast("int")
-        position = F.explode(F.array_repeat((F.col("_start") + 1).cast("int"), size))
+        position = F.explode(F.array_repeat((F.col("_start") + 1).cast(rank_type), size))
     else:
-        position = F.explode(F.sequence(first_pos.cast("int"), last_pos.cast("int")))
+        position = F.explode(F.sequence(first_pos.cast(rank_type), last_pos.cast(rank_type)))
     original = {
         group: F.when(F.col(gn), F.lit(None).cast(schema[group])).otherwise(F.col(gv)),
         first.name: F.when(F.col(bn), F.lit(None).cast(schema[first.name])).otherwise(F.col(bv)),

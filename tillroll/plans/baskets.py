@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import dimension_join
+from tillroll.session import stored
 
 
 def _baskets(purchases: DataFrame) -> DataFrame:
@@ -72,6 +74,75 @@ FROM pairs p JOIN singles a ON p.product_id = a.product_id JOIN singles b ON oth
 """
 
 
+def menu_sets(purchases: DataFrame, least_visits: int = 10, least_share: float = 1 / 50_000) -> DataFrame:
+    """``products, visits_together, lift``: sets of three or more products that share many visits.
+
+    A set counts in every visit that has all its products, whatever else was
+    bought; it is listed if those are at least ``least_visits`` and the share
+    ``least_share`` of all visits.  Visits and ``lift`` are as in
+    :func:`bought_together`.
+
+    Sets grow by one product at a time.  A set can only be frequent if all
+    smaller ones in it are, so each basket only tries to join two frequent
+    sets of its own that differ in their last product.  Every level is written
+    before the next begins, and the baskets without a frequent set drop out.
+    """
+    baskets = stored(_baskets(purchases).withColumn("basket", F.monotonically_increasing_id()), "baskets")
+    every = baskets.agg(F.sum("visits")).first()[0] or 0
+    least = max(least_visits, math.ceil(every * least_share))
+    singles = baskets.select(F.explode("products").alias("last"), "visits").groupBy("last").agg(F.sum("visits").alias("visits_with"))
+
+    # A basket's frequent sets: those with equal beginnings (all but the last product) in one row.
+    kept = dimension_join(
+        baskets.select("basket", "visits", F.explode("products").alias("last")), singles.where(F.col("visits_with") >= least).select("last"), "last"
+    )
+    start = F.array().cast("array<bigint>")
+    rows = kept.groupBy("basket", "visits").agg(F.array_sort(F.collect_list("last")).alias("lasts")).withColumn("start", start)
+    found = None
+    while True:
+        longer = (
+            rows.where(F.size("lasts") > 1)
+            .select("basket", "visits", "start", "lasts", F.posexplode("lasts").alias("place", "next"))
+            .select("basket", "visits", F.concat("start", F.array("next")).alias("start"), F.explode(F.slice("lasts", F.col("place") + 2, F.size("lasts"))).alias("last"))
+        )
+        frequent = stored(longer.groupBy("start", "last").agg(F.sum("visits").alias("visits_together")).where(F.col("visits_together") >= least), "sets")
+        sets = frequent.select(F.concat("start", F.array("last")).alias("products"), "visits_together")
+        larger = sets.where(F.size("products") > 2)
+        found = larger if found is None else found.unionByName(larger)
+        if frequent.isEmpty():
+            break
+        rows = stored(
+            dimension_join(longer, frequent.select("start", "last"), ["start", "last"]).groupBy("basket", "visits", "start").agg(F.array_sort(F.collect_list("last")).alias("lasts")),
+            "grown",
+        )
+    share = F.col("visits_with").cast("double") / every
+    chance = found.select("products", F.explode("products").alias("last")).join(singles, "last").groupBy("products").agg(F.product(share).alias("chance"))
+    return found.join(chance, "products").select("products", "visits_together", (F.col("visits_together") / every / F.col("chance")).alias("lift"))
+
+
+#: Sets of three and four products; larger ones follow in the same way.
+MENU_SETS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT customer_id, order_date, received_at, product_id AS p FROM purchases
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND product_id IS NOT NULL
+), visits AS (
+  SELECT COUNT(*) AS n, GREATEST(10, CEIL(COUNT(*) / 50000)) AS least FROM (SELECT DISTINCT customer_id, order_date, received_at FROM lines)
+), singles AS (SELECT p, COUNT(*) AS a FROM lines GROUP BY p),
+threes AS (
+  SELECT x.customer_id, x.order_date, x.received_at, x.p AS a, y.p AS b, z.p AS c
+  FROM lines x JOIN lines y USING (customer_id, order_date, received_at) JOIN lines z USING (customer_id, order_date, received_at)
+  WHERE x.p < y.p AND y.p < z.p
+), sets AS (
+  SELECT [a, b, c] AS products, COUNT(*) AS visits_together FROM threes GROUP BY ALL
+  UNION ALL
+  SELECT [a, b, c, d.p], COUNT(*) FROM threes JOIN lines d USING (customer_id, order_date, received_at) WHERE d.p > c GROUP BY ALL
+)
+SELECT products, visits_together,
+  visits_together / n / (SELECT PRODUCT(a / n) FROM singles WHERE list_contains(products, p)) AS lift
+FROM sets, visits WHERE visits_together >= least
+"""
+
+
 def recommendations(
     purchases: DataFrame, menu: DataFrame, cutoff: dt.date | str = "2023-09-30", length: int = 5
 ) -> DataFrame:

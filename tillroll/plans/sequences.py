@@ -25,13 +25,13 @@ def purchase_sequence(purchases: DataFrame) -> DataFrame:
     Ordered by day then product id, nulls first:
     ``customer_id, order_date, product_id, order_rank``.
     """
-    return number_rows(purchases, "customer_id", SortKey("order_date"), [SortKey("product_id")])
+    return number_rows(purchases, "customer_id", SortKey("order_date"), [SortKey("product_id")], rank_type="bigint")
 
 
 PURCHASE_SEQUENCE_SQL = """
 SELECT customer_id, order_date, product_id,
-  CAST(ROW_NUMBER() OVER (PARTITION BY customer_id
-    ORDER BY order_date ASC NULLS FIRST, product_id ASC NULLS FIRST) AS INTEGER) AS order_rank
+  ROW_NUMBER() OVER (PARTITION BY customer_id
+    ORDER BY order_date ASC NULLS FIRST, product_id ASC NULLS FIRST) AS order_rank
 FROM purchases
 """
 
