@@ -217,6 +217,51 @@ def test_short_lines_are_cut_if_many_documents_hold_them(spark):
     assert cut == {0: "All rights reserved.\n\n---\nseldom", 1: "\n---\nseldom"} | {i: f"\n---\n{i}" for i in range(2, 6)} | {9: rows[-1][1]}
 
 
+def segments(table, edits):
+    """Every line with its own segments and with its substrings that can be another's."""
+    found = {r.line: (r.line, set(), set()) for r in table.collect()}
+    for r in line_dedup.with_segments(table, edits).collect():
+        found[r.line][1 if r.own else 2].add(r.key)
+    return list(found.values())
+
+
+@pytest.mark.parametrize("most", [1, 5])
+def test_edit_distance_equals_a_plain_one(spark, most):
+    rng = random.Random(most)
+    pairs = [("", ""), ("", "a"), ("ab", ""), ("é𝄞中", "é𝄞"), ("a" * 300, "a" * 299 + "b")]
+    for _ in range(1500):
+        a = [rng.choice("abc𝄞") for _ in range(rng.randint(0, 20))]
+        b = [*a]
+        for _ in range(rng.randint(0, 7)):
+            at = rng.randint(0, len(b))
+            b[at : at + rng.randint(0, 1)] = rng.choice(["", "a", "b"])
+        pairs.append(("".join(a), "".join(b)))
+    table = spark.createDataFrame(pairs, "a string, b string")
+    found = table.select(F.levenshtein("a", "b").alias("plain"), line_dedup.edit_distance(F.col("a"), F.col("b"), most).alias("banded")).collect()
+    assert all(r.banded == r.plain if r.plain <= most else r.banded > most for r in found)
+
+
+def test_only_lines_with_an_earlier_near_line_are_cut(spark):
+    """A chain of drifting lines and many lines with a common beginning, against all pairs."""
+    rng = random.Random(9)
+    lines = [text(90, 12)]
+    for _ in range(60):
+        line = [*rng.choice(lines)]
+        for _ in range(rng.randint(1, 4)):
+            line[rng.randrange(len(line))] = rng.choice("abcdef")
+        lines.append("".join(line))
+    lines += [text(91, 6) + text(100 + i, 6) for i in range(30)]
+    rows = [(len(lines) - i if i % 3 else i, line, "", 0, "") for i, line in enumerate(lines)]
+    cut = line_dedup.without_repeated_lines(spark.createDataFrame([(i, r[1], *r[2:]) for i, r in enumerate(sorted(rows))], DOCS))
+    found = {r.doc_id: r.text for r in cut.collect()}
+    table = spark.createDataFrame([(i, r[1]) for i, r in enumerate(sorted(rows))], "i long, line string")
+    pairs = table.join(table.toDF("j", "other"), F.col("j") < F.col("i")).select("i", F.levenshtein("line", "other").alias("d"), F.greatest(F.length("line"), F.length("other")).alias("n"))
+    allowed = line_dedup.allowed_edits(F.col("n"), 5, 16)
+    near = {r.i for r in pairs.where(F.col("d") <= allowed).collect()}
+    assert 20 < len(near) < len(lines) - 20
+    assert {i for i, x in found.items() if not x} == near
+
+
 def test_lines_five_edits_apart_share_a_segment(spark):
     rng = random.Random(5)
     base = "".join(rng.choice("abcd") for _ in range(66))
@@ -227,8 +272,7 @@ def test_lines_five_edits_apart_share_a_segment(spark):
             line[at] = rng.choice(["", "a", "bc"])
         lines.add("".join(line))
     table = spark.createDataFrame([(x,) for x in sorted(lines)], "line string")
-    own, probes = line_dedup.segment_keys(F.col("line"), 5)
-    keys = [(r.line, set(r.own), set(r.probes)) for r in table.select("line", own.alias("own"), probes.alias("probes")).collect()]
+    keys = segments(table, 5)
     pairs = table.crossJoin(table.withColumnRenamed("line", "other")).where("length(line) <= length(other) and line != other")
     close = {(r.line, r.other) for r in pairs.where(F.levenshtein("line", "other") <= 5).collect()}
     found = {(a, b) for a, own_a, _ in keys for b, _, probes_b in keys if own_a & probes_b}
@@ -240,9 +284,8 @@ def test_lines_five_edits_apart_share_a_segment(spark):
 def test_close_lines_share_a_segment(spark, edits):
     rng = random.Random(edits)
     lines = sorted({"".join(rng.choice("ab") for _ in range(rng.randint(8, 12))) for _ in range(150)})
-    own, probes = line_dedup.segment_keys(F.col("line"), edits)
     table = spark.createDataFrame([(x,) for x in lines], "line string")
-    keys = [(r.line, set(r.own), set(r.probes)) for r in table.select("line", own.alias("own"), probes.alias("probes")).collect()]
+    keys = segments(table, edits)
     pairs = table.crossJoin(table.withColumnRenamed("line", "other")).where("length(line) <= length(other) and line != other")
     close = {(r.line, r.other) for r in pairs.where(F.levenshtein("line", "other") <= edits).collect()}
     assert close <= {(a, b) for a, own_a, _ in keys for b, _, probes_b in keys if own_a & probes_b}

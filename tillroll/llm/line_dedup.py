@@ -6,15 +6,16 @@ up to ``max_edits``.  Lines ``edits`` edits apart are found by cutting
 from its end.  Counted from its end of the line, some segment appears whole in
 the other line with no more edits before it than segments, and so is shifted
 by no more letters than that.  The other line is probed at these places only.
-Lines that share a segment are then compared by their edit distance, within a
-band of ``max_edits``.
+Lines that share a segment are then compared by their edit distance, computed
+on the bits of whole numbers within a band of ``max_edits``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import saved
@@ -38,39 +39,35 @@ def allowed_edits(length: Column, max_edits: int, letters_an_edit: int) -> Colum
     return F.least(F.lit(max_edits), F.floor(_about(length) / letters_an_edit).cast("int"))
 
 
-def segment_keys(line: Column, max_edits: int, letters_an_edit: int = 1) -> tuple[Column, Column]:
-    """The line's own segments as hashes, and those of its substrings that can be a segment of a line no longer.
+def with_segments(lines: DataFrame, max_edits: int, letters_an_edit: int = 1) -> DataFrame:
+    """``lines`` once for each ``key``: its own segments (``own``), and its substrings that can be one of a shorter line.
 
-    The longer line decides on edits and segment size; a line that may meet
-    one of the next step has its own segments in both sizes.
+    Keys are hashes.  The longer line decides on edits and segment size; a
+    line that may meet one of the next step has its own segments in both
+    sizes.
     """
     assert max_edits < STEP
-    length = F.length(line)
-
-    def keys(longer: list[Column], shifted: bool) -> Column:
-        places, ends = [], []
-        for segment in range(max_edits + 1):
-            number, from_end = divmod(segment, 2)
-            for shift in range(-number, number + 1) if shifted else [0]:
-                place = {"segment": segment, "lengths": from_end, "sizes": -number - 1 if from_end else number, "shift": shift}
-                places.append(F.struct(*[F.lit(value).alias(name) for name, value in place.items()]))
-            ends.append(F.lit(len(places)))
-
-        def cut(edits: Column, size: Column) -> Column:
-            def key(place: Column) -> Column:
-                start = place["lengths"] * length + place["sizes"] * size + place["shift"]
-                return F.xxhash64(place["segment"], edits, size, F.substring(line, start + 1, size))
-
-            return F.transform(F.slice(F.array(*places), 1, F.get(F.array(*ends), edits)), key)
-
-        cuts = []
-        for of_length in longer:
-            edits = allowed_edits(of_length, max_edits, letters_an_edit)
-            size = F.floor((_about(of_length) - edits) / (edits + 1)).cast("int")
-            cuts.append(F.struct(edits.alias("edits"), size.alias("size")))
-        return F.flatten(F.transform(F.array_distinct(F.array(*cuts)), lambda c: cut(c["edits"], c["size"])))
-
-    return keys([length, length + max_edits], False), keys([length], True)
+    length = F.length("line")
+    sized = lines
+    for name, longer in (("here", length), ("next", length + max_edits)):
+        edits = allowed_edits(longer, max_edits, letters_an_edit)
+        size = F.floor((_about(longer) - edits) / (edits + 1)).cast("int")
+        sized = sized.withColumn(name, F.struct(edits.alias("edits"), size.alias("size"), length.alias("length")))
+
+    def key(cut: str, segment: int, shift: int, own: bool, when: Column) -> Column:
+        number, from_end = divmod(segment, 2)
+        size, edits = F.col(f"{cut}.size"), F.col(f"{cut}.edits")
+        start = F.col(f"{cut}.length") - (number + 1) * size if from_end else number * size
+        value = F.xxhash64(F.lit(segment), edits, size, F.substring("line", start + shift + 1, size))
+        return F.when(when & (edits >= segment), F.struct(value.alias("key"), F.lit(own).alias("own")))
+
+    always, differs = F.lit(True), (F.col("here.size") != F.col("next.size")) | (F.col("here.edits") != F.col("next.edits"))
+    keys = []
+    for segment in range(max_edits + 1):
+        keys += [key("here", segment, 0, True, always), key("next", segment, 0, True, differs)]
+        keys += [key("here", segment, shift, False, always) for shift in range(-(segment // 2), segment // 2 + 1)]
+    cut = sized.select(*lines.columns, F.explode(F.array(*keys)).alias("cut")).where(F.col("cut").isNotNull())
+    return cut.select(*lines.columns, "cut.key", "cut.own")
 
 
 def letter_counts(line: Column) -> Column:
@@ -89,6 +86,59 @@ def may_be_close(a: Column, b: Column, max_edits: int) -> Column:
     return reduce(Column.__add__, apart) <= 2 * max_edits
 
 
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def edit_distance(a: Column, b: Column, most: int) -> Column:
+    """The edit distance of two texts if it is at most ``most``, else some number above it.
+
+    One column of the distance table is two numbers, whose bits say where a
+    cell is one more or one less than the cell above it.  A column follows from
+    the one before by a few operations on whole numbers.  Only the band of
+    ``most`` cells on either side of the diagonal is kept, and the distance is
+    followed along the diagonal that ends in the table's last cell.
+    """
+    full = (1 << (2 * most + 1)) - 1
+
+    def negated(bits: Column) -> Column:
+        return bits.bitwiseXOR(F.lit(full))
+
+    def compared(texts: Column) -> Column:
+        longer, shorter = texts["longer"], texts["shorter"]
+        apart = F.size(longer) - F.size(shorter)
+
+        def column(at: Column, state: Column) -> Column:
+            letter = F.get(shorter, at)
+            same = [F.when(F.get(longer, at + i) == letter, 1 << (i + most)).otherwise(0) for i in range(-most, most + 1)]
+            up, down = state["up"], state["down"]
+
+            def moved(unchanged: Column) -> Column:
+                """``unchanged``: where a cell equals the one before it on its diagonal."""
+                rise, fall = down.bitwiseOR(negated(unchanged.bitwiseOR(up))), unchanged.bitwiseAND(up)
+                below = F.shiftright(unchanged, 1)
+                return F.struct(
+                    fall.bitwiseOR(negated(below.bitwiseOR(rise))).alias("up"),
+                    below.bitwiseAND(rise).alias("down"),
+                    (state["distance"] + 1 - F.call_function("shiftright", unchanged, apart + most).bitwiseAND(F.lit(1))).alias("distance"),
+                )
+
+            def equal(match: Column) -> Column:
+                carried = (match.bitwiseAND(up) + up).bitwiseXOR(up)
+                return _with(carried.bitwiseOR(match).bitwiseOR(down).bitwiseAND(F.lit(full)), moved)
+
+            return _with(reduce(Column.__add__, same), equal)
+
+        first = F.struct(F.lit(full ^ ((1 << most) - 1)).alias("up"), F.lit(0).alias("down"), apart.alias("distance"))
+        places = F.when(F.size(shorter) > 0, F.sequence(F.lit(0), F.size(shorter) - 1)).otherwise(F.array().cast("array<int>"))
+        return F.when(apart > most, apart).otherwise(F.aggregate(places, first, lambda state, at: column(at, state), lambda state: state["distance"]))
+
+    swap = F.length(a) < F.length(b)
+    longer, shorter = F.when(swap, b).otherwise(a), F.when(swap, a).otherwise(b)
+    return _with(F.struct(F.split(longer, "").alias("longer"), F.split(shorter, "").alias("shorter")), compared)
+
+
 def _lines(docs: DataFrame, least: int) -> DataFrame:
     """``doc_id, text_hash, place, line, line_id`` for each line of at least ``least`` characters."""
     return (
@@ -102,32 +152,53 @@ def _lines(docs: DataFrame, least: int) -> DataFrame:
     )
 
 
-def near_lines(lines: DataFrame, max_edits: int, letters_an_edit: int) -> DataFrame:
-    """``a, line_a, b, line_b``: the pairs of different ``lines`` that are nearly the same, by their ``line_id``."""
-    own, probes = segment_keys(F.col("line"), max_edits, letters_an_edit)
-    different = lines.groupBy("line_id").agg(F.any_value("line").alias("line"))
-    index = different.select(F.explode(own).alias("key"), F.col("line_id").alias("a"))
-    probed = different.select(F.explode(probes).alias("key"), F.col("line_id").alias("b"))
-    pairs = saved(
-        index.join(probed, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
-    if wanted.count() <= SENT_LINES:
-        wanted = F.broadcast(wanted)
+def _sent(ids: DataFrame) -> DataFrame:
+    """``ids`` (a saved table), marked for sending to every task if they are few enough."""
+    return F.broadcast(ids) if ids.count() <= SENT_LINES else ids
+
+
+def near_lines(lines: DataFrame, first_ids: DataFrame, max_edits: int, letters_an_edit: int) -> DataFrame:
+    """The ``line_id`` of the ``lines`` that have an earlier line nearly the same.
+
+    ``first_ids`` holds ``line_id, first_id``.  A line is earlier when its
+    ``first_id`` is lower, or equal with a lower hash.
+
+    A line is first compared with the earliest line of each segment it shares.
+    In a large group of lines that are nearly the same, this settles almost
+    all of them at a cost that grows with their number, not its square.  Only
+    those still unsettled are then compared with every earlier line that
+    shares a segment.
+    """
+    group = Window.partitionBy("key")
+    met = (F.min("own").over(group) != F.max("own").over(group)) & (F.min("line_id").over(group) != F.max("line_id").over(group))
+    different = lines.groupBy("line").agg(F.min("line_id").alias("line_id"))
+    keyed = with_segments(different, max_edits, letters_an_edit).select("key", "line_id", "own")
+    shared = saved(keyed.withColumn("met", met).where("met").select("key", "line_id", "own").distinct())
     texts = saved(
-        lines.select("line_id", "line")
-        .join(wanted, "line_id", "left_semi")
-        .groupBy("line_id")
-        .agg(F.any_value("line").alias("line"))
-        .withColumn("letters", letter_counts(F.col("line")))
-    )
-    sides = [texts.toDF(side, f"line_{side}", f"letters_{side}") for side in "ab"]
-    longer = F.greatest(F.length("line_a"), F.length("line_b"))
-    edits = allowed_edits(longer, max_edits, letters_an_edit)
-    return pairs.join(sides[0], "a").join(sides[1], "b").where(
-        may_be_close(F.col("letters_a"), F.col("letters_b"), max_edits)
-        & (F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), edits) >= 0)
+        lines.select("line", "line_id")
+        .join(_sent(saved(shared.select("line_id").distinct())), "line_id", "left_semi")
+        .distinct()
+        .join(first_ids, "line_id")
+        .select("line_id", F.struct(F.col("first_id").isNull().alias("none"), "first_id", "line_id").alias("order"), "line", letter_counts(F.col("line")).alias("letters"))
     )
+    placed = saved(shared.join(texts.select("line_id", "order"), "line_id"))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        """The lines of ``pairs`` (``line_id, earlier``) that are nearly the same as the earlier one."""
+        sides = [texts.select(F.col("line_id").alias(side), F.col("line").alias(f"{side}_line"), F.col("letters").alias(f"{side}_letters")) for side in ("line_id", "earlier")]
+        edits = allowed_edits(F.greatest(F.length("line_id_line"), F.length("earlier_line")), max_edits, letters_an_edit)
+        close = may_be_close(F.col("line_id_letters"), F.col("earlier_letters"), max_edits)
+        compared = pairs.distinct().join(sides[0], "line_id").join(sides[1], "earlier").where(close)
+        distance = edit_distance(F.col("line_id_line"), F.col("earlier_line"), max_edits)
+        return compared.where(distance <= edits).select("line_id").distinct()
+
+    firsts = placed.groupBy("key", (~F.col("own")).alias("own")).agg(F.min("order").alias("first"), F.count("*").alias("others"))
+    opposite = placed.join(firsts, ["key", "own"])
+    settled = saved(near(opposite.where(F.col("first") < F.col("order")).select("line_id", F.col("first.line_id").alias("earlier"))))
+    unsettled = opposite.where((F.col("others") > 1) & (F.col("first") < F.col("order"))).join(settled, "line_id", "left_anti")
+    earlier = placed.select("key", (~F.col("own")).alias("own"), F.col("order").alias("before"))
+    rest = unsettled.join(earlier, ["key", "own"]).where((F.col("first") < F.col("before")) & (F.col("before") < F.col("order")))
+    return settled.unionByName(near(rest.select("line_id", F.col("before.line_id").alias("earlier"))))
 
 
 def common_short_lines(docs: DataFrame, least: int, common: int) -> DataFrame:
@@ -157,11 +228,7 @@ def repeated_lines(docs: DataFrame, max_edits: int, letters_an_edit: int, least:
     """
     lines = _lines(docs, least)
     different = saved(lines.groupBy("line_id").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("times")))
-    close = near_lines(lines, max_edits, letters_an_edit).select("a", "b")
-    for side in "ab":
-        close = close.join(different.select(F.col("line_id").alias(side), F.col("first_id").alias(f"first_id_{side}")), side)
-    order = [F.struct(F.col(f"first_id_{side}").isNull(), f"first_id_{side}", side) for side in "ab"]
-    later = close.select(F.when(order[0] > order[1], F.col("a")).otherwise(F.col("b")).alias("line_id")).distinct()
+    later = near_lines(lines, different.select("line_id", "first_id"), max_edits, letters_an_edit)
     return (
         different.join(later.withColumn("near", F.lit(True)), "line_id", "left")
         .where("times > 1 or near")
@@ -187,19 +254,17 @@ def without_repeated_lines(
     """
     short = common_short_lines(docs, least, common).withColumn("near", F.lit(False))
     repeated = saved(repeated_lines(docs, max_edits, letters_an_edit, least).unionByName(short))
+    # All places of a line go, but in the document where it comes first its first place stays.
     elsewhere = F.col("near") | ~F.col("doc_id").eqNullSafe(F.col("first_id"))
-    places = (
+    found = (
         _lines(docs, 1)
         .select("doc_id", "text_hash", "place", "line_id")
-        .join(repeated, "line_id")
-        .groupBy("doc_id", "text_hash", "line_id", elsewhere.alias("elsewhere"))
-        .agg(F.array_sort(F.collect_set("place")).alias("places"))
-        .select("doc_id", "text_hash", F.when(F.col("elsewhere"), F.col("places")).otherwise(F.slice("places", 2, F.size("places"))).alias("places"))
-        .where(F.size("places") > 0)
-    )
-    cut = places.groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash")).agg(
-        F.flatten(F.collect_list("places")).alias("cut_places")
+        .join(_sent(repeated), "line_id")
+        .groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"))
+        .agg(F.array_sort(F.collect_set(F.struct("line_id", "place", elsewhere.alias("elsewhere")))).alias("found"))
     )
+    again = F.filter("found", lambda x, i: x["elsewhere"] | ((i > 0) & F.coalesce(F.get("found", i - 1)["line_id"] == x["line_id"], F.lit(False))))
+    cut = found.select("cut_id", "cut_hash", F.transform(again, lambda x: x["place"]).alias("cut_places")).where(F.size("cut_places") > 0)
     same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_hash"))
     left = F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains("cut_places", place))
     text = F.when(F.col("cut_places").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
