@@ -71,7 +71,7 @@ FROM placed WHERE purchases > 0 AND customer_id != main.id
 
 MEASURES = ("days_since_visit", "visit_days", "spend")
 #: Clusterings from different starting points, of which the tightest counts.
-STARTS = 6
+STARTS = 4
 
 
 def customer_segments(purchases: DataFrame, menu: DataFrame, as_of: dt.date | str = "2023-12-31", segments: int = 5) -> DataFrame:
@@ -108,7 +108,7 @@ def customer_segments(purchases: DataFrame, menu: DataFrame, as_of: dt.date | st
     assembler = VectorAssembler(inputCols=[f"scaled_{m}" for m in MEASURES], outputCol="features")
     points = customers.groupBy(*MEASURES).agg(F.count(F.lit(1)).cast("double").alias("weight")).select("weight", *scaled)
     features = assembler.transform(points).select("features", "weight").cache()
-    models = [KMeans(k=segments, seed=start, weightCol="weight", maxIter=50).fit(features) for start in range(STARTS)]
+    models = [KMeans(k=segments, seed=start, weightCol="weight", maxIter=30).fit(features) for start in range(STARTS)]
     features.unpersist()
     best = min(models, key=lambda model: model.summary.trainingCost)
     placed = best.transform(assembler.transform(customers.select("customer_id", *MEASURES, *scaled)))

@@ -28,8 +28,8 @@ DAY = 24 * HOUR
 def find_bursts(state: tuple, times: np.ndarray, counts: np.ndarray, least: int, factor: int, span: int = HOUR) -> tuple[tuple, list]:
     """The account's new state, and ``day, alert_at, purchases`` for each day whose alert is new or has grown.
 
-    ``times`` ascend, none before the last one in ``state``, and each had
-    ``counts`` purchases.  A time that the state knows gets more purchases.
+    Each of ``times``, in any order, had ``counts`` purchases; none lies before
+    the last one in ``state``, which may get more purchases.
     """
     old_times, old_counts, days, before, day, today, alert_at = state
     times, places = np.unique(np.concatenate([np.array(old_times, np.int64), times]), return_inverse=True)
@@ -73,9 +73,9 @@ def till_bursts(purchases: DataFrame, least: int = 8, factor: int = 2) -> DataFr
             yield batch.groupby(["customer_id", "time"], as_index=False).size().rename(columns={"size": "purchases"})
 
     def alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(batches).groupby("time")["purchases"].sum().sort_index()
+        times, counts = (np.concatenate(columns) for columns in zip(*[(b["time"].to_numpy(), b["purchases"].to_numpy()) for b in batches], strict=True))
         known = tuple(state.get) if state.exists else ([], [], 0, 0, -1, 0, -1)
-        changed, found = find_bursts(known, rows.index.to_numpy(np.int64), rows.to_numpy(np.int64), least, factor)
+        changed, found = find_bursts(known, times, counts, least, factor)
         state.update(changed)
         if found:
             day, alert_at, purchases_in_hour = zip(*found, strict=True)
