@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.components import saved
 
 #: Letters whose counts are compared before whole lines are.
-LETTERS = "etaoin"
+LETTERS = "etaoinsrhldcumfp"
+#: Lines are compared within groups of lengths this wide.
+LENGTHS = 8
 #: Up to this many ids of lines to compare, of 8 bytes each, are sent to every task; more are joined by a shuffle.
 SENT_LINES = 1_000_000
 #: Lines are cut alike in steps of at least this many letters; more edits than that are not supported.
@@ -52,38 +54,40 @@ def with_segments(lines: DataFrame, max_edits: int, letters_an_edit: int = 1) ->
     for name, longer in (("here", length), ("next", length + max_edits)):
         edits = allowed_edits(longer, max_edits, letters_an_edit)
         size = F.floor((_about(longer) - edits) / (edits + 1)).cast("int")
-        sized = sized.withColumn(name, F.struct(edits.alias("edits"), size.alias("size"), length.alias("length")))
-
-    def key(cut: str, segment: int, shift: int, own: bool, when: Column) -> Column:
-        number, from_end = divmod(segment, 2)
-        size, edits = F.col(f"{cut}.size"), F.col(f"{cut}.edits")
-        start = F.col(f"{cut}.length") - (number + 1) * size if from_end else number * size
-        value = F.xxhash64(F.lit(segment), edits, size, F.substring("line", start + shift + 1, size))
-        return F.when(when & (edits >= segment), F.struct(value.alias("key"), F.lit(own).alias("own")))
-
-    always, differs = F.lit(True), (F.col("here.size") != F.col("next.size")) | (F.col("here.edits") != F.col("next.edits"))
-    keys = []
+        sized = sized.withColumn(name, F.struct(edits.alias("edits"), size.alias("size")))
+    cuts = []
     for segment in range(max_edits + 1):
-        keys += [key("here", segment, 0, True, always), key("next", segment, 0, True, differs)]
-        keys += [key("here", segment, shift, False, always) for shift in range(-(segment // 2), segment // 2 + 1)]
-    cut = sized.select(*lines.columns, F.explode(F.array(*keys)).alias("cut")).where(F.col("cut").isNotNull())
-    return cut.select(*lines.columns, "cut.key", "cut.own")
+        number, from_end = divmod(segment, 2)
+        place = f"{segment} AS segment, {from_end} AS lengths, {-number - 1 if from_end else number} AS sizes"
+        cuts += [f"struct({place}, 0 AS shift, true AS own, {later} AS next)" for later in ("false", "true")]
+        cuts += [f"struct({place}, {shift} AS shift, false AS own, false AS next)" for shift in range(-number, number + 1)]
+    # Cuts become rows before anything is computed for them, which keeps the generated code small and fast.
+    each = F.expr(f"explode(array({', '.join(cuts)}))")
+    by = F.when(F.col("cut.next"), F.col("next")).otherwise(F.col("here"))
+    start = F.col("cut.lengths") * length + F.col("cut.sizes") * F.col("by.size") + F.col("cut.shift")
+    key = F.xxhash64("cut.segment", "by.edits", "by.size", F.substring("line", start + 1, F.col("by.size")))
+    return (
+        sized.withColumn("cut", each)
+        .where(~F.col("cut.next") | (F.col("here") != F.col("next")))
+        .withColumn("by", by)
+        .where(F.col("cut.segment") <= F.col("by.edits"))
+        .select(*lines.columns, key.alias("key"), F.col("cut.own").alias("own"))
+    )
 
 
 def letter_counts(line: Column) -> Column:
-    """How often each of ``LETTERS`` occurs, modulo 256, in one byte of a long each."""
-    counts = [F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]
-    bytes_ = [F.shiftleft((count % 256).cast("bigint"), 8 * place) for place, count in enumerate(counts)]
-    return reduce(Column.bitwiseOR, bytes_)
+    """How often each of ``LETTERS`` occurs."""
+    return F.transform(F.split(F.lit(LETTERS), ""), lambda letter: F.length(line) - F.length(F.replace(line, letter, F.lit(""))))
 
 
-def may_be_close(a: Column, b: Column, max_edits: int) -> Column:
-    """False only where letter counts differ more than ``max_edits`` edits can explain: an edit changes two at most."""
-    apart = []
-    for place in range(len(LETTERS)):
-        one, other = (F.shiftrightunsigned(x, 8 * place).bitwiseAND(F.lit(255)) for x in (a, b))
-        apart.append(F.least(F.abs(one - other), 256 - F.abs(one - other)))
-    return reduce(Column.__add__, apart) <= 2 * max_edits
+def may_be_close(a: Column, b: Column, edits: Column) -> Column:
+    """False only where the lengths and letter counts of two lines differ more than ``edits`` can explain.
+
+    An edit that leaves the length alone changes two counts at most, others one.
+    """
+    longer = F.abs(a["length"] - b["length"])
+    apart = F.aggregate(F.zip_with(a["letters"], b["letters"], lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+    return (longer <= edits) & (apart <= 2 * edits - longer)
 
 
 def _with(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -157,48 +161,74 @@ def _sent(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= SENT_LINES else ids
 
 
-def near_lines(lines: DataFrame, first_ids: DataFrame, max_edits: int, letters_an_edit: int) -> DataFrame:
-    """The ``line_id`` of the ``lines`` that have an earlier line nearly the same.
+def _first_lines(docs: DataFrame, repeats: DataFrame, least: int) -> DataFrame:
+    """``doc_id, line, line_id``: every different line of at least ``least`` characters from the document it comes first in.
 
-    ``first_ids`` holds ``line_id, first_id``.  A line is earlier when its
+    ``repeats`` holds ``line_id, first_id`` of the lines that occur several
+    times; all others need not move to be known as different.
+    """
+    lines = (
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
+        .where(F.length("line") >= least)
+        .withColumn("line_id", F.xxhash64("line"))
+    )
+    known = repeats.select("line_id", "first_id", F.lit(True).alias("again"))
+    first = F.col("again").isNull() | F.col("doc_id").eqNullSafe(F.col("first_id"))
+    return lines.join(_sent(known), "line_id", "left").where(first).select("doc_id", "line", "line_id")
+
+
+def near_lines(lines: DataFrame, max_edits: int, letters_an_edit: int) -> DataFrame:
+    """``line_id, first_id`` of the ``lines`` (``doc_id, line, line_id``) that have an earlier line nearly the same.
+
+    ``first_id`` is the line's lowest document.  A line is earlier when its
     ``first_id`` is lower, or equal with a lower hash.
 
     A line is first compared with the earliest line of each segment it shares.
     In a large group of lines that are nearly the same, this settles almost
     all of them at a cost that grows with their number, not its square.  Only
-    those still unsettled are then compared with every earlier line that
-    shares a segment.
+    those still unsettled are then compared with every earlier line of about
+    their length that shares a segment, and only if both have nearly the same
+    letters.
     """
     group = Window.partitionBy("key")
     met = (F.min("own").over(group) != F.max("own").over(group)) & (F.min("line_id").over(group) != F.max("line_id").over(group))
-    different = lines.groupBy("line").agg(F.min("line_id").alias("line_id"))
-    keyed = with_segments(different, max_edits, letters_an_edit).select("key", "line_id", "own")
+    keyed = with_segments(lines.select("line", "line_id"), max_edits, letters_an_edit).select("key", "line_id", "own")
     shared = saved(keyed.withColumn("met", met).where("met").select("key", "line_id", "own").distinct())
     texts = saved(
-        lines.select("line", "line_id")
-        .join(_sent(saved(shared.select("line_id").distinct())), "line_id", "left_semi")
-        .distinct()
-        .join(first_ids, "line_id")
-        .select("line_id", F.struct(F.col("first_id").isNull().alias("none"), "first_id", "line_id").alias("order"), "line", letter_counts(F.col("line")).alias("letters"))
+        lines.join(_sent(saved(shared.select("line_id").distinct())), "line_id", "left_semi")
+        .groupBy("line_id", "line")
+        .agg(F.min("doc_id").alias("first_id"))
     )
-    placed = saved(shared.join(texts.select("line_id", "order"), "line_id"))
-
-    def near(pairs: DataFrame) -> DataFrame:
-        """The lines of ``pairs`` (``line_id, earlier``) that are nearly the same as the earlier one."""
-        sides = [texts.select(F.col("line_id").alias(side), F.col("line").alias(f"{side}_line"), F.col("letters").alias(f"{side}_letters")) for side in ("line_id", "earlier")]
-        edits = allowed_edits(F.greatest(F.length("line_id_line"), F.length("earlier_line")), max_edits, letters_an_edit)
-        close = may_be_close(F.col("line_id_letters"), F.col("earlier_letters"), max_edits)
-        compared = pairs.distinct().join(sides[0], "line_id").join(sides[1], "earlier").where(close)
-        distance = edit_distance(F.col("line_id_line"), F.col("earlier_line"), max_edits)
-        return compared.where(distance <= edits).select("line_id").distinct()
-
-    firsts = placed.groupBy("key", (~F.col("own")).alias("own")).agg(F.min("order").alias("first"), F.count("*").alias("others"))
-    opposite = placed.join(firsts, ["key", "own"])
-    settled = saved(near(opposite.where(F.col("first") < F.col("order")).select("line_id", F.col("first.line_id").alias("earlier"))))
-    unsettled = opposite.where((F.col("others") > 1) & (F.col("first") < F.col("order"))).join(settled, "line_id", "left_anti")
-    earlier = placed.select("key", (~F.col("own")).alias("own"), F.col("order").alias("before"))
-    rest = unsettled.join(earlier, ["key", "own"]).where((F.col("first") < F.col("before")) & (F.col("before") < F.col("order")))
-    return settled.unionByName(near(rest.select("line_id", F.col("before.line_id").alias("earlier"))))
+    # Compared from left to right, so the earliest line is the least.
+    described = F.struct(
+        F.col("first_id").isNull().alias("none"), "first_id", "line_id", F.length("line").alias("length"), letter_counts(F.col("line")).alias("letters")
+    )
+    placed = saved(shared.join(texts.select("line_id", described.alias("this")), "line_id").select("key", "own", "this"))
+
+    def plausible(earlier: str) -> Column:
+        edits = allowed_edits(F.greatest("this.length", f"{earlier}.length"), max_edits, letters_an_edit)
+        return (F.col(earlier) < F.col("this")) & may_be_close(F.col("this"), F.col(earlier), edits)
+
+    edits = allowed_edits(F.greatest(F.length("line"), F.length("other_line")), max_edits, letters_an_edit)
+    nearly_the_same = edit_distance(F.col("line"), F.col("other_line"), max_edits) <= edits
+
+    def near(pairs: DataFrame, earlier: str) -> DataFrame:
+        """The ``line_id`` of ``this`` for ``pairs`` that are nearly the same."""
+        ids = pairs.select(F.col("this.line_id").alias("line_id"), F.col(f"{earlier}.line_id").alias("other")).distinct()
+        sides = ids.join(texts.select("line_id", "line"), "line_id").join(texts.select(F.col("line_id").alias("other"), F.col("line").alias("other_line")), "other")
+        return sides.where(nearly_the_same).select("line_id").distinct()
+
+    # The lines that have a segment and those that may hold it: each side meets the earliest of the other.
+    firsts = placed.groupBy("key", (~F.col("own")).alias("own")).agg(F.min("this").alias("first"), F.count("*").alias("others"))
+    opposite = placed.join(firsts, ["key", "own"]).where("first < this")
+    settled = saved(near(opposite.where(plausible("first")), "first"))
+    unsettled = opposite.where("others > 1").withColumn("line_id", F.col("this.line_id")).join(settled, "line_id", "left_anti")
+    about = [F.floor((F.col("this.length") + apart) / LENGTHS) for apart in (-max_edits, max_edits)]
+    late = unsettled.select("key", "own", "this", "first", F.explode(F.sequence(*about)).alias("about"))
+    earlier = placed.select("key", (~F.col("own")).alias("own"), F.floor(F.col("this.length") / LENGTHS).alias("about"), F.col("this").alias("before"))
+    same = [late[name] == earlier[name] for name in ("key", "own", "about")]
+    rest = late.join(earlier, reduce(Column.__and__, same) & (F.col("first") < F.col("before")) & plausible("before")).select("this", "before")
+    return settled.unionByName(near(rest, "before")).join(texts.select("line_id", "first_id"), "line_id")
 
 
 def common_short_lines(docs: DataFrame, least: int, common: int) -> DataFrame:
@@ -226,14 +256,11 @@ def repeated_lines(docs: DataFrame, max_edits: int, letters_an_edit: int, least:
     holds it, ``near`` whether an earlier line is nearly the same; a line is
     earlier when its ``first_id`` is lower, or equal with a lower hash.
     """
-    lines = _lines(docs, least)
-    different = saved(lines.groupBy("line_id").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("times")))
-    later = near_lines(lines, different.select("line_id", "first_id"), max_edits, letters_an_edit)
-    return (
-        different.join(later.withColumn("near", F.lit(True)), "line_id", "left")
-        .where("times > 1 or near")
-        .select("line_id", "first_id", F.coalesce("near", F.lit(False)).alias("near"))
-    )
+    counted = _lines(docs, least).groupBy("line_id").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("times"))
+    repeats = saved(counted.where("times > 1").select("line_id", "first_id"))
+    near = near_lines(_first_lines(docs, repeats, least), max_edits, letters_an_edit)
+    every = repeats.withColumn("near", F.lit(False)).unionByName(near.withColumn("near", F.lit(True)))
+    return every.groupBy("line_id").agg(F.min("first_id").alias("first_id"), F.bool_or("near").alias("near"))
 
 
 def without_repeated_lines(
@@ -263,8 +290,12 @@ def without_repeated_lines(
         .groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"))
         .agg(F.array_sort(F.collect_set(F.struct("line_id", "place", elsewhere.alias("elsewhere")))).alias("found"))
     )
-    again = F.filter("found", lambda x, i: x["elsewhere"] | ((i > 0) & F.coalesce(F.get("found", i - 1)["line_id"] == x["line_id"], F.lit(False))))
-    cut = found.select("cut_id", "cut_hash", F.transform(again, lambda x: x["place"]).alias("cut_places")).where(F.size("cut_places") > 0)
+
+    def cut_places(found: Column) -> Column:
+        again = F.filter(found, lambda x, i: x["elsewhere"] | F.coalesce(F.get(found, i - 1)["line_id"] == x["line_id"], F.lit(False)))
+        return F.transform(again, lambda x: x["place"])
+
+    cut = found.select("cut_id", "cut_hash", _with(F.col("found"), cut_places).alias("cut_places"))
     same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_hash"))
     left = F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains("cut_places", place))
     text = F.when(F.col("cut_places").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
