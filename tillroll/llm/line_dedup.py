@@ -224,10 +224,18 @@ def near_lines(lines: DataFrame, max_edits: int, letters_an_edit: int) -> DataFr
     settled = saved(near(opposite.where(plausible("first")), "first"))
     unsettled = opposite.where("others > 1").withColumn("line_id", F.col("this.line_id")).join(settled, "line_id", "left_anti")
     about = [F.floor((F.col("this.length") + apart) / LENGTHS) for apart in (-max_edits, max_edits)]
-    late = unsettled.select("key", "own", "this", "first", F.explode(F.sequence(*about)).alias("about"))
-    earlier = placed.select("key", (~F.col("own")).alias("own"), F.floor(F.col("this.length") / LENGTHS).alias("about"), F.col("this").alias("before"))
+    # Two lines may meet at many segments; their pair is made at the one with the lowest number only.
+    asks, answers = F.xxhash64("key", "own"), F.xxhash64("key", ~F.col("own"))
+    meetings = placed.groupBy(F.col("this.line_id").alias("line_id")).agg(F.collect_set(asks).alias("asks"), F.collect_set(answers).alias("answers"))
+    late = unsettled.join(meetings, "line_id").select("key", "own", "this", "first", "asks", asks.alias("at"), F.explode(F.sequence(*about)).alias("about"))
+    earlier = (
+        placed.withColumn("line_id", F.col("this.line_id"))
+        .join(meetings, "line_id")
+        .select("key", (~F.col("own")).alias("own"), F.floor(F.col("this.length") / LENGTHS).alias("about"), F.col("this").alias("before"), "answers")
+    )
     same = [late[name] == earlier[name] for name in ("key", "own", "about")]
-    rest = late.join(earlier, reduce(Column.__and__, same) & (F.col("first") < F.col("before")) & plausible("before")).select("this", "before")
+    lowest = F.array_min(F.array_intersect("asks", "answers")) == F.col("at")
+    rest = late.join(earlier, reduce(Column.__and__, same) & (F.col("first") < F.col("before")) & plausible("before") & lowest).select("this", "before")
     return settled.unionByName(near(rest, "before")).join(texts.select("line_id", "first_id"), "line_id")
 
 
