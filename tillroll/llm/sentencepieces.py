@@ -30,9 +30,9 @@ from sentencepiece import sentencepiece_model_pb2
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 #: A full table is emptied, so that a task's memory is bounded however many different words it meets.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 400_000
 #: Texts are put together in runs of about this many letters.
-LETTERS_AT_ONCE = 4_000_000
+LETTERS_AT_ONCE = 1_000_000
 
 
 def read_model(path: str | None = None) -> bytes:
