@@ -395,3 +395,20 @@ def test_common_lines_are_a_longest_common_subsequence():
 def test_checksums_of_token_ids_are_unsigned(spark):
     ids = np.array([1, 2, 3], "<u4").tobytes()
     assert spark.range(1).select(F.crc32(F.lit(ids))).first()[0] == zlib.crc32(ids)
+
+
+def test_personal_data_in_long_texts(spark):
+    """Made-up texts: an address spelt out with very many dots, and very many addresses."""
+    mails = [f"to u{i}@a{'b' * (i % 40)}.org" for i in range(100_000)]
+    rows = [(1, "x(at)b" + ".c" * 100_000, "", 0, ""), (2, ", ".join(mails), "", 0, "")]
+    found = {r.doc_id: r for r in personal_data.personal_data(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found[1].base == []
+    ends = np.cumsum([len(m) + 2 for m in mails]) - 2
+    assert [(s.start, s.end) for s in found[2].base] == [(e - len(m) + 3, e) for e, m in zip(ends.tolist(), mails, strict=True)]
+
+
+@pytest.mark.parametrize("size", [0, 1, 255, 256, 257, 1000])
+def test_sums_before_each_number(spark, size):
+    numbers = list(range(1, size + 1))
+    row = spark.createDataFrame([(numbers,)], "n array<int>").select(personal_data.sums_before(F.col("n")).alias("sums")).first()
+    assert row.sums == [sum(numbers[:i]) for i in range(size)]

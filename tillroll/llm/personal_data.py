@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -35,7 +36,7 @@ STRICT = {
 }
 # Forms that are often, not always, personal data.
 LOOSE = {
-    "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+ ?[(\[] ?at ?[)\]] ?[a-z0-9-]{1,63}+(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[a-z0-9-]{1,63}+)+",
+    "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+ ?[(\[] ?at ?[)\]] ?[a-z0-9-]{1,63}+(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[a-z0-9-]{1,63}+)++",
     "phone": r"(?<![0-9+.-])(?:\+?[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
 }
 OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])){3}$"
@@ -51,6 +52,8 @@ CONTEXT_FOR = {
 }
 CONTEXT_AGAINST = r"version|release|\bv\.?$|isbn|issn|order|invoice|serial|part no|model|section|page"
 CONTEXT_CHARACTERS = 40
+#: Numbers summed up at once in a list.
+RUN = 256
 
 
 def _digits(value: Column) -> Column:
@@ -73,44 +76,84 @@ VALID = {
 }
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def sums_before(numbers: Column) -> Column:
+    """For every number of a list, the sum of those before it.
+
+    Lists that grow by one element are copied each time, so sums are made in
+    runs of ``RUN`` numbers and then raised by the sum of all earlier runs.
+    """
+
+    def summed(numbers: Column) -> Column:
+        none = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(
+            numbers,
+            none,
+            lambda seen, n: F.struct((seen["total"] + n).alias("total"), F.array_append(seen["before"], seen["total"]).alias("before")),
+        )
+
+    places = F.sequence(F.lit(0), F.greatest(F.size(numbers) - 1, F.lit(0)), F.lit(RUN))
+    runs = F.transform(places, lambda at: summed(F.slice(numbers, at + 1, RUN)))
+
+    def raised(runs: Column) -> Column:
+        earlier = summed(F.transform(runs, lambda run: run["total"]))["before"]
+        return F.flatten(F.zip_with(runs, earlier, lambda run, sum: F.transform(run["before"], lambda x: x + sum)))
+
+    return _once(runs, raised)
+
+
 def _spans(text: Column, kind: str, pattern: str) -> Column:
-    """``start, kind_no, end, kind, value`` of every match; positions are code points, ends exclusive.
+    """``start, kind_no, end, kind, value, before`` of every match; positions are code points, ends exclusive.
 
     A match begins after all texts between matches and all matches before it.
+    ``before`` holds the last ``CONTEXT_CHARACTERS`` before it, put together
+    from the latest parts, as each match has five characters or more.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), 0)
-    lengths = F.arrays_zip(
-        F.transform(F.split(text, pattern), F.length).alias("gap"), F.transform(values, F.length).alias("match")
-    )
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-    starts = F.aggregate(
-        F.slice(lengths, 1, F.size(values)),
-        begin,
-        lambda seen, next: F.struct(
-            (seen["at"] + next["gap"] + next["match"]).alias("at"),
-            F.concat(seen["starts"], F.array(seen["at"] + next["gap"])).alias("starts"),
-        ),
-        lambda seen: seen["starts"],
-    )
-    found = F.transform(
-        F.arrays_zip(starts.alias("start"), values.alias("value")),
-        lambda x: F.struct(
-            x["start"].alias("start"),
-            F.lit(KINDS.index(kind)).alias("kind_no"),
-            (x["start"] + F.length(x["value"])).alias("end"),
-            F.lit(kind).alias("kind"),
-            x["value"].alias("value"),
+    parts = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("value"))
+    short = F.transform(
+        F.filter(parts, lambda part: part["value"].isNotNull()),
+        lambda part: F.struct(
+            F.length(part["gap"]).alias("gap"),
+            F.right(part["gap"], F.lit(CONTEXT_CHARACTERS)).alias("tail"),
+            part["value"].alias("value"),
+            F.length(part["value"]).alias("length"),
         ),
     )
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
+    latest = CONTEXT_CHARACTERS // 5
+
+    def placed(parts: Column) -> Column:
+        sums = sums_before(F.transform(parts, lambda part: part["gap"] + part["length"]))
+        texts = F.transform(parts, lambda part: F.concat(part["tail"], part["value"]))
+        return _once(F.struct(parts.alias("parts"), sums.alias("sums"), texts.alias("texts")), found)
+
+    def found(all: Column) -> Column:
+        def span(part: Column, i: Column) -> Column:
+            start = F.get(all["sums"], i) + part["gap"]
+            earlier = F.slice(all["texts"], F.greatest(i - latest, F.lit(0)) + 1, F.least(i, F.lit(latest)))
+            return F.struct(
+                start.alias("start"),
+                F.lit(KINDS.index(kind)).alias("kind_no"),
+                (start + part["length"]).alias("end"),
+                F.lit(kind).alias("kind"),
+                part["value"].alias("value"),
+                F.right(F.concat(F.array_join(earlier, ""), part["tail"]), F.lit(CONTEXT_CHARACTERS)).alias("before"),
+            )
+
+        return F.transform(all["parts"], span)
+
+    return F.when(text.rlike(pattern), _once(short, placed)).otherwise(F.array().cast(SPANS))
 
 
-SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string,value:string>>"
+SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string,value:string,before:string>>"
 
 
-def _votes(text: Column, span: Column, strict: bool) -> Column:
+def _votes(span: Column, strict: bool) -> Column:
     """The span's features as ``name=value`` texts; the first three are votes: +, - or 0 for no opinion."""
-    before = F.lower(F.substring(text, F.greatest(span["start"] - CONTEXT_CHARACTERS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARACTERS))))
+    before = F.lower(span["before"])
     value = F.lower(span["value"])
     digits = _digits(value)
 
@@ -150,7 +193,7 @@ def found_spans(docs: DataFrame) -> DataFrame:
 
     def described(spans: Column, strict: bool) -> Column:
         return F.transform(spans, lambda s: F.struct(
-            s["start"].alias("start"), s["kind_no"].alias("kind_no"), s["end"].alias("end"), s["kind"].alias("kind"), _votes(text, s, strict).alias("features")
+            s["start"].alias("start"), s["kind_no"].alias("kind_no"), s["end"].alias("end"), s["kind"].alias("kind"), _votes(s, strict).alias("features")
         ))
 
     strict = F.concat(*[F.filter(_spans(text, k, STRICT[k]), lambda s: VALID[k](s["value"])) for k in KINDS])
@@ -228,8 +271,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, base, spans`` for every row of ``docs``, each an ordered list of ``start, kind_no, end, kind``.
 
     ``base`` holds the strict finds, ``spans`` those and the accepted others.
-    Null and empty texts have none; repeated rows are searched each time;
-    further columns of ``docs`` are not read.
+    Null and empty texts have none; long texts are searched whole; repeated
+    rows are searched each time; further columns of ``docs`` are not read.
     """
     found = saved(found_spans(docs))
     patterns = (
