@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,33 +31,50 @@ PIECE_FIELDS = "doc_id long, start long, ids binary, doc_tokens long"
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+#: White space, as the split pattern knows it, that is encoded on its own.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
 def read_ranks(path: str | None = None) -> bytes:
     """The vocabulary file at ``path``, by default ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         return file.read()
 
 
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-level tokenizer with the vocabulary ``ranks``; strings of special tokens are ordinary text."""
+def encoder(ranks: bytes) -> Callable[[str], list[int]]:
+    """The byte-level tokenizer with the vocabulary ``ranks``, from a text to its ids.
+
+    ``<|endoftext|>`` within a text is the special token after the vocabulary's last.
+    """
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding(
-        "byte_bpe",
-        pat_str=SPLIT_PATTERN,
-        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
-        special_tokens={},
-    )
+    vocabulary = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    special = {"<|endoftext|>": max(vocabulary.values()) + 1}
+    words = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens=special)
+    blank = tiktoken.Encoding("blank", pat_str=r"\s+", mergeable_ranks=vocabulary, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        ids, start = [], 0
+        # The split pattern fails on very long white space, so that is cut out; its last character belongs to the next word.
+        for run in LONG_BLANK.finditer(text):
+            end = run.end() if run.end() == len(text) or text.startswith("<|endoftext|>", run.end()) else run.end() - 1
+            ids += words.encode(text[start : run.start()], allowed_special="all")
+            ids += blank.encode_ordinary(text[run.start() : end])
+            start = end
+        return ids + words.encode(text[start:], allowed_special="all")
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, ranks: bytes, length: int = 1024) -> DataFrame:
     """``doc_id, start, ids, doc_tokens``: every document's tokens in pieces of at most ``length``.
 
     A document is its text's tokens and an end mark (id 0), so null and empty
-    texts are one token.  ``start`` counts the document's tokens before the
+    texts are one token; long texts are encoded whole.  ``start`` counts the document's tokens before the
     piece; ``ids`` holds little-endian unsigned 32-bit numbers.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks).encode_ordinary
+        encode = encoder(ranks)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
