@@ -57,7 +57,6 @@ def test_components_of_chains_and_stars(spark):
 
 def test_tokens_equal_the_reference_tokenizer_and_pieces_fill_sequences(docs, no_docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = packing.packed_sequences(docs, packing.read_ranks(), length=64).collect()
     wanted = {
         (r.doc_id, tuple([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0])) for r in docs.collect()
@@ -77,8 +76,12 @@ def test_tokens_equal_the_reference_tokenizer_and_pieces_fill_sequences(docs, no
             ends.append(offset + size)
         assert ends[-1] <= 64
     assert packing.packed_sequences(no_docs, packing.read_ranks()).count() == 0
-    for odd in ("a  b", " a", "a \n b\t c", "<|endoftext|> it's", "é　x"):
-        assert packing.encoding(packing.read_ranks()).encode_ordinary(odd) == tokenizer.encode(odd, add_special_tokens=False).ids
+    blank = " " * 1_000_000
+    odds = ["a  b", " a", "a \n b\t c", "a <|endoftext|> b", "  <|endoftext|>  it's<|endoftext", "é　x", "\x1c \x1f x"]
+    odds += [f"a{blank}b", f"{blank}<|endoftext|>{blank}", f"x{blank[:20000]}\n\t{blank[:9999]}'s", "ab" * 100_000]
+    encode = packing.encoder(packing.read_ranks())
+    for odd in odds:
+        assert encode(odd) == tokenizer.encode(odd, add_special_tokens=False).ids
 
 
 def test_first_fit_decreasing_equals_a_plain_search():
@@ -412,3 +415,29 @@ def test_sums_before_each_number(spark, size):
     numbers = list(range(1, size + 1))
     row = spark.createDataFrame([(numbers,)], "n array<int>").select(personal_data.sums_before(F.col("n")).alias("sums")).first()
     assert row.sums == [sum(numbers[:i]) for i in range(size)]
+
+
+@pytest.mark.parametrize("size", [1, 2, 10, 21, 26, 40])
+def test_small_tables_give_all_neighbours_asked_for(spark, size):
+    """Vectors of equal length, some of them equal, so that scores tie; one row comes twice."""
+    vectors = np.random.default_rng(size).normal(size=(size, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[size // 2 :] = vectors[: size - size // 2]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame([*rows, rows[-1]], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(table, query_every=20, count=20).collect()
+    wanted = min(20, size - 1)
+    for query in range(0, size, 20):
+        mine = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
+        assert [r[0] for r in mine] == list(range(1, wanted + 1))
+        assert len({r[1] for r in mine} - {query}) == wanted
+        assert mine == sorted(mine, key=lambda r: (-r[2], r[1]))
+
+
+def test_slices_of_queries_change_no_neighbours(spark, monkeypatch):
+    vectors = np.random.default_rng(6).normal(size=(1000, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 500)
+    whole = set(neighbours.nearest_vectors(table, query_every=2, count=5, trees=4).collect())
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
+    assert set(neighbours.nearest_vectors(table, query_every=2, count=5, trees=4).collect()) == whole

@@ -28,7 +28,7 @@ BLOCK_ROWS = 16384
 PLANES, TIES = 40, 23
 DEEPEST = 20
 
-PLACED = "tree int, block int, key long, id long, vector binary, first long, last long"
+PLACED = "tree int, block long, key long, id long, vector binary, first long, last long"
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -59,12 +59,15 @@ class Forest:
         ties = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TIES)
         return (bits << TIES) | ties.astype(np.int64)
 
-    def ranges(self, keys: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    def ranges(self, keys: np.ndarray, share: float, count: int) -> tuple[np.ndarray, np.ndarray]:
         """First and last string that each query accepts in each tree.
 
         All trees share the depth: the deepest at which the vectors with an
-        equal beginning, counted in every tree, come to ``share`` of all.
+        equal beginning, counted in every tree, come to ``share`` of all and
+        to more than ``count`` a tree.  One tree then holds ``count`` others
+        besides the query itself.  Without such a depth everything is accepted.
         """
+        least = max(share * self.sample.shape[1], len(keys) * (count + 1))
         first, last = np.zeros_like(keys), np.full_like(keys, (1 << (PLANES + TIES)) - 1)
         open_queries = np.ones(keys.shape[1], bool)
         for depth in range(DEEPEST, 0, -1):
@@ -75,7 +78,7 @@ class Forest:
                 np.searchsorted(self.sample[t], high[t], "right") - np.searchsorted(self.sample[t], low[t])
                 for t in range(len(keys))
             )
-            enough = open_queries & (held >= share * self.sample.shape[1])
+            enough = open_queries & (held >= least)
             first[:, enough], last[:, enough] = low[:, enough], high[:, enough]
             open_queries &= ~enough
         return first, last
@@ -139,7 +142,7 @@ def nearest_vectors(
     share of all; data without clusters need a large one.  Rows without an
     id, null, all-zero or non-finite vectors, and vectors whose length is not
     the commonest, take no part.  Rows with equal ids count as one vector,
-    the nearer.  With few vectors every other one is a candidate.
+    the nearer.  Every query gets ``count`` others, or all if there are fewer.
     """
     double = vectors.schema["embedding"].dataType.elementType.simpleString() == "double"
     kind = np.dtype("<f8" if double else "<f4")
@@ -153,9 +156,13 @@ def nearest_vectors(
     if common is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("embedding") == common["width"])
-    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
+    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas().drop_duplicates("id")
     forest = fit_forest(np.array(drawn["embedding"].tolist(), float), drawn["id"].to_numpy(), common["rows"], common["longest"], trees)
 
+    # A block is searched by one task for each slice of the queries, so that no task gets more queries with more rows.
+    slices = math.ceil(common["rows"] * share / trees / query_every / BLOCK_ROWS)
+    names = [field.split()[0] for field in PLACED.split(", ")]
+
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -165,33 +172,39 @@ def nearest_vectors(
             stored = forest.keys(flat.astype(float), ids)
             asked = np.flatnonzero(ids % query_every == 0)
             keys = forest.keys(flat[asked].astype(float), ids[asked], queries=True)
-            first, last = forest.ranges(keys, share) if len(asked) else (keys, keys)
+            first, last = forest.ranges(keys, share, count) if len(asked) else (keys, keys)
             data = np.array([v.tobytes() for v in flat], object)
             for tree, borders in enumerate(forest.borders):
                 blocks = np.searchsorted(borders, stored[tree], "right")
                 low, high = np.searchsorted(borders, first[tree], "right"), np.searchsorted(borders, last[tree], "right")
                 visits = np.repeat(np.arange(len(asked)), high - low + 1)
                 visited = np.concatenate([np.arange(a, b + 1) for a, b in zip(low, high, strict=True)] or [visits])
-                none = np.full(len(ids), -1)
+                rows = np.repeat(np.arange(len(ids)), slices)
+                every = np.tile(np.arange(slices), len(ids))
+                none = np.full(len(rows), -1)
                 columns = [
-                    np.full(len(ids) + len(visits), tree, np.int32),
-                    np.concatenate([blocks, visited]).astype(np.int32),
-                    np.concatenate([stored[tree], keys[tree][visits]]),
-                    np.concatenate([ids, ids[asked][visits]]),
-                    np.concatenate([data, data[asked][visits]]),
+                    np.full(len(rows) + len(visits), tree, np.int32),
+                    np.concatenate([blocks[rows] * slices + every, visited * slices + ids[asked][visits] // query_every % slices]),
+                    np.concatenate([stored[tree][rows], keys[tree][visits]]),
+                    np.concatenate([ids[rows], ids[asked][visits]]),
+                    np.concatenate([data[rows], data[asked][visits]]),
                     np.concatenate([none, first[tree][visits]]),
                     np.concatenate([none, last[tree][visits]]),
                 ]
-                names = [field.split()[0] for field in PLACED.split(", ")]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     def searched(block: pa.Table) -> pa.Table:
         key, ids, first, last = (block.column(c).to_numpy() for c in ("key", "id", "first", "last"))
         data = np.frombuffer(b"".join(block.column("vector").to_pylist()), kind).reshape(len(ids), -1).astype(float)
         stored = np.flatnonzero(last < 0)
-        stored = stored[np.argsort(key[stored], kind="stable")]
+        stored = stored[np.lexsort((ids[stored], key[stored]))]
+        # Repeated rows lie side by side; of those and of other vectors with the same id, only one will count.
+        before, after = stored[:-1], stored[1:]
+        repeated = (key[before] == key[after]) & (ids[before] == ids[after]) & (data[before] == data[after]).all(axis=1)
+        stored = stored[np.concatenate([~repeated, np.ones(len(stored) - len(repeated), bool)])]
+        places = count * int(np.unique(ids[stored], return_counts=True)[1].max(initial=1))
         queries = [(int(ids[i]), data[i], first[i], last[i]) for i in np.flatnonzero(last >= 0)]
-        found = search_block(key[stored], ids[stored], data[stored], queries, count)
+        found = search_block(key[stored], ids[stored], data[stored], queries, places)
         kinds = (pa.int64(), pa.int64(), pa.float64())
         columns = [pa.array(c, k) for c, k in zip(zip(*found, strict=True) if found else ((), (), ()), kinds, strict=True)]
         return pa.Table.from_arrays(columns, ["query_id", "vec_id", "score"])
