@@ -4,9 +4,9 @@ Pages whose addresses lie next to each other are mostly built from the same
 template.  Each page is therefore lined up with its nearest neighbour by URL
 path on the same host: the lines that both have in the same order (their
 longest common subsequence) belong to the template and are deleted.  Elements
-that never hold an article, such as menus, forms and scripts, are skipped
-beforehand, and what a page itself marks as its article is kept even where a
-neighbour carries a copy of it.
+beside the article, such as menus, forms and scripts, are skipped beforehand
+unless they hold the article itself, and what a page marks as its article is
+kept even where a neighbour carries a copy of it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import chain
 
@@ -31,7 +32,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr img".split())
 PAGES_AT_ONCE = 256
 MAIN = frozenset(("article", "main"))
-# Words in a class, id or role that name menus, notices, adverts, sidebars and reader comments.
+# Names in a class, id or role, alone or joined with each other, that mean menus, notices, adverts, sidebars and reader comments.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo comment comments reply replies disqus "
     "cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login "
@@ -40,39 +41,64 @@ SKIPPED_NAMES = frozenset(
 )
 
 
+#: Whether a block lies outside any article, and how many skipped elements lie around its article, or forms around it.
+#: The main text is where this is least.
+Place = tuple[bool, int]
+
+
+@dataclass(frozen=True)
+class _Element:
+    """An open element; ``skips`` and ``forms`` count those around its content, ``article`` the skips around its article."""
+
+    tag: str = ""
+    skips: int = 0
+    forms: int = 0
+    article: int | None = None
+
+    def place(self) -> Place | None:
+        """The place of the element's text, None if that is skipped."""
+        if self.article is None:
+            return (True, self.forms) if self.skips == self.forms else None
+        return (False, self.article) if self.skips == self.article else None
+
+
 class _Blocks(HTMLParser):
-    """The text blocks of a page, each with whether it lies in the page's article."""
+    """The text blocks of a page, each with its ``Place``."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, skipped, in the article
+        self.open: list[_Element] = []
         self.open_tags: Counter[str] = Counter()
         self.words: list[str] = []
-        self.blocks: list[tuple[str, bool]] = []
+        self.place: Place | None = None  # of the first of the words
+        self.blocks: list[tuple[str, Place]] = []
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _inner(self) -> _Element:
+        return self.open[-1] if self.open else _Element()
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         self.words.clear()
-        if text:
-            self.blocks.append((text, self._state()[1]))
+        if text and self.place:
+            self.blocks.append((text, self.place))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
         if tag in VOID:
             return
-        if tag in ("p", "li", "dt", "dd", "tr", "td", "th") and self.open and self.open[-1][0] == tag:
+        if tag in ("p", "li", "dt", "dd", "tr", "td", "th") and self.open and self.open[-1].tag == tag:
             self.open.pop()
             self.open_tags[tag] -= 1
-        skipped, main = self._state()
-        named = {w for name, value in attrs if name in ("class", "id", "role") for w in re.split(r"[^a-z]+", (value or "").lower())}
+        around = self._inner()
+        names = [w for name, value in attrs if name in ("class", "id", "role") for w in (value or "").lower().split()]
         hidden = any(name == "hidden" for name, _ in attrs)
-        own_header = tag == "header" and main
-        skipped |= hidden or (tag in SKIPPED and not own_header) or (tag not in ("html", "body", *MAIN) and bool(named & SKIPPED_NAMES))
-        self.open.append((tag, skipped, main or tag in MAIN))
+        own_header = tag == "header" and around.article is not None
+        named = tag not in ("html", "body", *MAIN) and any(SKIPPED_NAMES.issuperset(re.split("[-_]+", name)) for name in names)
+        skips = around.skips + (hidden or named or (tag in SKIPPED and not own_header))
+        forms = around.forms + (tag == "form" and not hidden and not named)
+        article = skips if tag in MAIN and around.article is None else around.article
+        self.open.append(_Element(tag, skips, forms, article))
         self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -82,28 +108,32 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        while self.open_tags[tag] and not (tag in INLINE and self.open[-1][0] not in INLINE):
-            closed = self.open.pop()[0]
+        while self.open_tags[tag] and not (tag in INLINE and self.open[-1].tag not in INLINE):
+            closed = self.open.pop().tag
             self.open_tags[closed] -= 1
             if closed == tag:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[0]:
+        if place := self._inner().place():
+            self.place = self.place if self.words else place
             self.words.append(data)
 
 
-def text_blocks(html: str) -> list[tuple[str, bool]]:
-    """``html``'s blocks of text in order, white space collapsed, without elements that never hold an article.
+def text_blocks(html: str) -> list[tuple[str, Place]]:
+    """The blocks of the main text of ``html`` in order, white space collapsed, each with its place.
 
-    The second value says whether the block lies in an ``article`` or ``main``
-    element.
+    An ``article`` or ``main`` element counts before text outside, and the one
+    with the fewest skipped elements around it before others, so that neither
+    a form around the whole page nor articles among the comments mislead.
+    Without one, text in forms counts only if there is no other.
     """
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    main = min((place for _, place in parser.blocks), default=None)
+    return [(text, place) for text, place in parser.blocks if place == main]
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
@@ -140,13 +170,13 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(page: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
+def main_text(page: list[tuple[str, Place]], neighbour: list[tuple[str, Place]] | None) -> str:
     """The page's blocks without those it shares with ``neighbour``, joined by spaces.
 
-    If the page marks an article, only blocks in it count, shared or not.
+    What the page marks as its article is kept, shared or not.
     """
-    if any(main for _, main in page):
-        return " ".join(text for text, main in page if main)
+    if page and not page[0][1][0]:
+        return " ".join(text for text, _ in page)
     shared = set()
     if neighbour:
         known = {text for text, _ in neighbour}
