@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -441,3 +442,47 @@ def test_slices_of_queries_change_no_neighbours(spark, monkeypatch):
     whole = set(neighbours.nearest_vectors(table, query_every=2, count=5, trees=4).collect())
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
     assert set(neighbours.nearest_vectors(table, query_every=2, count=5, trees=4).collect()) == whole
+
+
+@pytest.mark.parametrize(
+    ("html", "wanted"),
+    [
+        ('<div class="layout with-sidebar"><article><p>a</article></div>', "a"),
+        ('<form id=page><nav>n</nav><article><p>a</article><div class="comments"><article>c</article></div></form>', "a"),
+        ('<article><div class="post-header"><h1>t</h1></div><p>a</article>', "t a"),
+        ('<article><p>a<div class="related-work"><p>b</div><div class="Related">c</div></article>', "a b"),
+        ('<body class="sidebar"><div class="sidebar">s</div><p>a', "a"),
+        ("<form><p>a<select><option>o</select><nav>n</nav></form>", "a"),
+        ("<form>search</form><p>a", "a"),
+        ("<nav>n</nav><footer>f</footer>", ""),
+        ("<main><header><h1>t</h1></header>a<form>f</form><script>s</script></main>", "t a"),
+        ("<article>" + "<p>x y" * 100_000, " ".join(["x y"] * 100_000)),
+        ("<div>" * 20_000 + "a", "a"),
+    ],
+)
+def test_whole_articles_are_kept_in_odd_pages(html, wanted):
+    assert page_text.main_text(page_text.text_blocks(html), None) == wanted
+
+
+@pytest.mark.parametrize("sent", [decontamination.SENT_HASHES, 0])
+def test_every_way_to_replace_words_is_found(spark, monkeypatch, sent):
+    """All places of as many replaced words as the share allows, one more than that, and items that repeat themselves."""
+    monkeypatch.setattr(decontamination, "SENT_HASHES", sent)
+    items, rows, wanted = [], [], {}
+    for words in range(4, 15):
+        item = text(200 + words, words).split()
+        items.append((words, " ".join(item)))
+        allowed = 0 if words < 8 else min(words, 13) - -(-min(words, 13) * 4 // 5)
+        for replaced in range(allowed + 2):
+            for places in itertools.combinations(range(words), replaced):
+                changed = ["new" if i in places else w for i, w in enumerate(item)]
+                stretches = [changed[i : i + 13] for i in range(max(words - 12, 1))]
+                wanted[len(rows)] = words if words > 4 and min(s.count("new") for s in stretches) <= allowed else None
+                rows.append((len(rows), " ".join(changed), "", 0, ""))
+    again = text(300, 6)
+    items.append((99, f"{again} {text(301, 9)} {again} {text(302, 9)}"))
+    wanted[len(rows)] = 99
+    rows.append((len(rows), f"{again} {text(302, 7)}", "", 0, ""))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(rows, DOCS), benchmark).collect()
+    assert {r.doc_id: r.item_id for r in found} == {i: item for i, item in wanted.items() if item}

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import saved
 
-#: Positions that each mask compares.  Two replaced words in a passage of 14, or three in one of 20, always leave a
-#: window that one of the masks finds.
-MASKS = ((0, 1, 2, 3, 4, 8), (0, 2, 5, 6, 7, 8))
-SPAN = 1 + max(max(mask) for mask in MASKS)
+#: Positions that each mask compares.  Wherever two words are replaced in a passage of 10 or more, or one in a passage of
+#: 8 or 9, one of the masks fits somewhere between them; five equal words in a row always fit the first.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
+SHORTEST = 1 + min(mask[-1] for mask in MASKS)
+SPAN = 1 + max(mask[-1] for mask in MASKS)
+#: Items with fewer words than this must be copied exactly.
+TOLERANT = 8
 
 #: Up to this many benchmark windows, of a few hundred bytes each, are sent to every task; more are joined by a shuffle.
 SENT_HASHES = 200_000
@@ -31,11 +34,14 @@ def _words(text: Column) -> Column:
 
 def _windows(rows: DataFrame) -> DataFrame:
     """``rows`` once per window of ``words`` and mask, with the window's position ``at`` and its ``hash``."""
-    last = F.size("words") - SPAN
+    last = F.size("words") - SHORTEST
     places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
     placed = rows.withColumn("at", F.explode(places))
-    hashes = [F.xxhash64(F.lit(i), *[F.get("words", F.col("at") + k) for k in mask]) for i, mask in enumerate(MASKS)]
-    return placed.withColumn("hash", F.explode(F.array(*hashes)))
+    hashes = [
+        F.when(F.col("at") + mask[-1] < F.size("words"), F.xxhash64(F.lit(i), *[F.get("words", F.col("at") + k) for k in mask]))
+        for i, mask in enumerate(MASKS)
+    ]
+    return placed.withColumn("hash", F.explode(F.array_compact(F.array(*hashes))))
 
 
 def _around(words: str, window: int) -> tuple[Column, Column]:
@@ -52,17 +58,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     whole item if it is shorter, are an overlap when at least the share
     ``same`` is equal; ``same_words`` of ``words`` are so in the best such
     stretch.  ``text_hash`` tells apart rows with the same id or none.  Items
-    with fewer than ``SPAN`` words are too short to be evidence and match
-    nothing, like null and empty texts.  Repeated rows give one result;
-    further columns are not read.
+    with fewer than ``TOLERANT`` words must be equal as a whole, and those
+    with fewer than ``SHORTEST`` are too short to be evidence and match
+    nothing, like null and empty texts.  Long texts are compared whole.
+    Repeated rows give one result; further columns are not read.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), _words(F.col("text")).alias("words"))
     near, before = _around("words", window)
     tests = (
         _windows(items)
-        .select("hash", "item_id", F.struct("at", near.alias("near"), before.alias("before"), F.size("words").alias("size")).alias("item"))
-        .groupBy("hash", "item_id")
-        .agg(F.min("item").alias("item"))
+        .select("hash", "item_id", F.struct(near.alias("near"), before.alias("before"), F.size("words").alias("size")).alias("item"))
+        .distinct()
     )
     tests = saved(tests)
     texts = docs.select(
@@ -92,7 +98,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     return (
         hits.groupBy("doc_id", "text_hash", "item_id")
         .agg(F.max(F.struct(equal.alias("same_words"), words.alias("words"))).alias("best"))
-        .where(F.col("best.same_words") >= same * F.col("best.words"))
+        .where(F.col("best.same_words") >= F.when(F.col("best.words") < TOLERANT, 1).otherwise(same) * F.col("best.words"))
         .select("doc_id", "text_hash", "item_id", "best.same_words", "best.words")
     )
 
