@@ -41,7 +41,8 @@ def _windows(rows: DataFrame) -> DataFrame:
         F.when(F.col("at") + mask[-1] < F.size("words"), F.xxhash64(F.lit(i), *[F.get("words", F.col("at") + k) for k in mask]))
         for i, mask in enumerate(MASKS)
     ]
-    return placed.withColumn("hash", F.explode(F.array_compact(F.array(*hashes))))
+    # Nulls go after the explode: a filter on the list would leave generated code and copy all words for every window.
+    return placed.withColumn("hash", F.explode(F.array(*hashes))).where(F.col("hash").isNotNull())
 
 
 def _around(words: str, window: int) -> tuple[Column, Column]:
