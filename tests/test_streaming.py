@@ -6,14 +6,14 @@ import os
 import tempfile
 from collections import Counter
 from decimal import Decimal
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from tillroll.plans import customers, ingest, points, products
 from tillroll.sources.tables import SCHEMAS, load_tables
-from tillroll.streaming import ledger, running
+from tillroll.streaming import bursts, ledger, running
 from tillroll.streaming.ingest import start_ingest_stream
 
 
@@ -185,3 +185,20 @@ def test_points_ledger_stream_equals_batch_also_after_new_checkpoints_and_failur
     assert want == Counter(spark_rows(ledger.current_ledger(spark, path)))
     start(os.path.join(folder, "inbox"), folder, "another").awaitTermination()
     assert want == Counter(spark_rows(ledger.current_ledger(spark, path)))
+
+
+def test_burst_alerts_keep_and_compare_many_accounts_together(spark):
+    """Made-up accounts: every third buys 8 times within an hour, half before a restart and half after it."""
+    start, folder = datetime(2022, 3, 1, 12), tempfile.mkdtemp(prefix="stream-test-")
+    inbox, result = os.path.join(folder, "inbox"), os.path.join(folder, "result")
+    for half in (0, 1):
+        times = {i: [start + timedelta(minutes=20 * half, seconds=i + 60 * n) for n in range(1 if i % 3 else 4)] for i in range(300)}
+        rows = [(f"C{i}", t.date(), 1, t) for i, of_account in times.items() for t in of_account]
+        spark.createDataFrame(rows, SCHEMAS["purchases"]).write.mode("append").parquet(inbox)
+        alerts = bursts.till_bursts(running.table_stream(spark, inbox, "purchases"), groups=4)
+        query = running.start_running_table(alerts, result, os.path.join(folder, "ckpt"))
+        query.awaitTermination()
+        assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 4
+    found = running.current_table(spark, result, bursts.ALERT_KEYS, bursts.ALERT_VALUES)
+    wanted = {(f"C{i}", start + timedelta(minutes=23, seconds=i), 8) for i in range(0, 300, 3)}
+    assert sorted(map(tuple, found.drop("day").collect())) == sorted(wanted)
