@@ -106,6 +106,16 @@ def test_number_rows_split_by_prefix_matches_sorting(spark, rows):
     assert Counter(tuple(r) for r in got.collect()) == expected
 
 
+def test_only_busy_days_are_split_and_all_are_numbered_in_order(spark):
+    """Made-up purchases: day 1 has 30 by customers of three prefixes and without one, days 2 and 3 have three each."""
+    customers_of = {1: [None, "A1", "A2", "B1", "C1", "C1"] * 5, 2: ["B2", "A3", None], 3: ["A1", "C9", "B1"]}
+    rows = [(c, dt.date(2021, 1, d), 7) for d, of_day in customers_of.items() for c in of_day]
+    busy = {"split_prefix": 1, "split_above": 3}
+    got = number_rows(as_rows(spark, rows), "product_id", SortKey("order_date"), [SortKey("customer_id")], **busy)
+    ordered = sorted(rows, key=lambda r: (r[1], r[0] is not None, r[0] or ""))
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[3]) == [(7, d, c, i) for i, (c, d, _) in enumerate(ordered, 1)]
+
+
 @SETTINGS
 @given(rows=sales)
 def test_earliest_per_group_matches_sorting(spark, rows):

@@ -15,9 +15,10 @@ third of the work.  Here the group is split into blocks by its first sort key
 4. the offsets are joined back and every collapsed row is expanded into its
    consecutive positions.
 
-A block can be split once more by a prefix of the next sort key (for
+A large block can be split once more by a prefix of the next sort key (for
 example the first characters of a customer id within a product's day), with
-one more running sum over the sub-block totals.
+one more running sum over the sub-block totals.  Small blocks stay whole,
+because the sub-blocks of all blocks would be nearly as many as the rows.
 
 Nulls in the group or block columns are carried as an (is-null, value) pair,
 so they form their own group or block and sort where the key asks.
@@ -82,6 +83,7 @@ def number_rows(
     rank_col: str = "order_rank",
     ties_share_rank: bool = False,
     split_prefix: int | None = None,
+    split_above: int = 0,
     rank_type: str = "int",
 ) -> DataFrame:
     """Number the rows of every ``group`` 1, 2, 3... by ``first`` then ``rest``.
@@ -93,10 +95,11 @@ def number_rows(
     with the same ``first`` value share it and a gap follows (``rank()`` by
     ``first`` alone); ``rest`` then does not affect the numbers.
 
-    ``split_prefix`` (for a string first ``rest`` key) splits every block
-    further by that many leading characters of the key.  A prefix sorts like
-    the strings it starts, so the sub-blocks are ordered pieces of the block
-    and even a block holding a large share of the rows is spread over tasks.
+    ``split_prefix`` (for a string first ``rest`` key) splits every block of
+    more than ``split_above`` rows further by that many leading characters of
+    the key.  A prefix sorts like the strings it starts, so the sub-blocks are
+    ordered pieces of the block and even a block holding a large share of the
+    rows is spread over tasks.  The list of such blocks is sent to every task.
     """
     schema = {f.name: f.dataType for f in rows.schema.fields}
     cols = [group, first.name, *[k.name for k in rest]]
@@ -109,37 +112,42 @@ def number_rows(
     ]
     block = [gn, gv, bn, bv]
     part = list(block)
-    sub_order: list[Column] = []
-    if split_prefix and rest and not ties_share_rank:
-        lead = rest[0]
-        surrogates += [
-            F.isnull(lead.name).alias("_s_null"),
-            F.substring(F.coalesce(F.col(lead.name), F.lit("")), 1, split_prefix).alias("_s_value"),
-        ]
-        part += ["_s_null", "_s_value"]
-        sub_order = _pair_order("_s_null", "_s_value", lead)
     others = [k.name for k in rest]
     # The group and block columns travel only as their (is-null, value)
     # pairs and are rebuilt at the end, so no string is shuffled twice.
     # Collapsing is a two-phase aggregate on all columns: rows of a hot
     # (group, day) are merged inside each map task and spread over tasks by
     # the remaining columns, so no task receives a hot block's raw rows.
-    collapsed = rows.select(*surrogates, *others).groupBy(*part, *others).agg(F.count(F.lit(1)).alias("_units"))
+    keyed = rows.select(*surrogates, *others)
+    collapsed = keyed.groupBy(*block, *others).agg(F.count(F.lit(1)).alias("_units"))
+    # Blocks are counted where the rows are read: rows of one day lie
+    # together there, while the collapsed rows of a block are spread out.
+    blocks = keyed.groupBy(*block).agg(F.count(F.lit(1)).alias("_units"))
+    starts = blocks.select(*block, _running_offset("_units", [gn, gv], _pair_order(bn, bv, first)).alias("_start"))
+    if split_prefix and rest and not ties_share_rank:
+        lead = rest[0]
+        large = F.broadcast(blocks.where(F.col("_units") > split_above).select(*block, F.lit(True).alias("_large")))
+        split = F.col("_large").isNotNull()
+        prefix = F.substring(F.coalesce(F.col(lead.name), F.lit("")), 1, split_prefix)
+        pieces = {"_s_null": split & F.isnull(lead.name), "_s_value": F.when(split, prefix).otherwise("")}
+        part += list(pieces)
+        collapsed = collapsed.join(large, block, "left").withColumns(pieces).drop("_large")
+        parts = keyed.join(large, block).withColumns(pieces).groupBy(*part).agg(F.count(F.lit(1)).alias("_units"))
+        within = parts.select(*part, _running_offset("_units", block, _pair_order("_s_null", "_s_value", lead)).alias("_part_start"))
+        # Offsets are joined on the small table of blocks first, so the
+        # collapsed rows are joined once, on the keys they are partitioned by.
+        starts = starts.join(within, block, "left").select(
+            *block,
+            F.coalesce("_s_null", F.lit(False)).alias("_s_null"),
+            F.coalesce("_s_value", F.lit("")).alias("_s_value"),
+            (F.col("_start") + F.coalesce("_part_start", F.lit(0))).alias("_start"),
+        )
     if ties_share_rank or not rest:
         # Every collapsed row of a block either shares the block's rank or is
         # the block's only row, so its offset inside the block is 0.
         bag = collapsed.withColumn("_in_part", F.lit(0).cast("long"))
     else:
         bag = collapsed.withColumn("_in_part", _running_offset("_units", part, [k.column() for k in rest]))
-
-    parts = collapsed.groupBy(*part).agg(F.sum("_units").alias("_units"))
-    blocks = parts.groupBy(*block).agg(F.sum("_units").alias("_units")) if sub_order else parts
-    starts = blocks.select(*block, _running_offset("_units", [gn, gv], _pair_order(bn, bv, first)).alias("_start"))
-    if sub_order:
-        # Offsets are joined on the small per-part table first, so the
-        # collapsed rows are joined once, on the keys they are partitioned by.
-        within = parts.select(*part, _running_offset("_units", block, sub_order).alias("_part_start"))
-        starts = within.join(starts, block).select(*part, (F.col("_start") + F.col("_part_start")).alias("_start"))
     placed = bag.join(starts, part, "inner").withColumn("_chunk", chunks(F.col("_units")))
     # Each chunk of a collapsed row covers at most EXPAND_CHUNK positions.
     first_pos = F.col("_start") + F.col("_in_part") + F.col("_chunk") * EXPAND_CHUNK + 1

@@ -3,7 +3,7 @@
 These return one row per purchase.  They use the skew-safe numbering of
 :mod:`tillroll.operators.sequence`, which splits each history into days, so a
 single account with a large share of the log is spread over many tasks; a
-product's days are split further by customer-id prefix, so even one
+product's very busy days are split further by customer-id prefix, so even one
 best-selling product's busiest day is spread out.
 """
 
@@ -17,6 +17,8 @@ from tillroll.operators.sequence import SortKey, number_rows
 # ordered pieces: account ids are "C" and ten zero-padded digits, so eight
 # characters leave pieces of at most 1,000 accounts.
 CUSTOMER_PREFIX = 8
+# A product's day with more purchases than this is split; others fit a task.
+BUSY_DAY = 1_000_000
 
 
 def purchase_sequence(purchases: DataFrame) -> DataFrame:
@@ -57,8 +59,9 @@ def product_purchase_sequence(purchases: DataFrame) -> DataFrame:
     ``product_id, order_date, customer_id, order_rank``; nulls first, strings
     in code-point order.
     """
+    by_customer = [SortKey("customer_id")]
     numbered = number_rows(
-        purchases, "product_id", SortKey("order_date"), [SortKey("customer_id")], split_prefix=CUSTOMER_PREFIX
+        purchases, "product_id", SortKey("order_date"), by_customer, split_prefix=CUSTOMER_PREFIX, split_above=BUSY_DAY
     )
     return numbered.select("product_id", "order_date", "customer_id", "order_rank")
 
