@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 import tempfile
 from decimal import Decimal
 
@@ -17,7 +18,8 @@ import pytest
 
 from tests.compare import assert_same_multiset, duck_rows, spark_rows
 from tillroll import jobs
-from tillroll.plans import membership, picks, points, sequences
+from tillroll.operators import bag
+from tillroll.plans import customers, membership, picks, points, sequences
 from tillroll.sources.tables import MEMBERS_SCHEMA, MENU_SCHEMA, PURCHASES_SCHEMA
 
 CHECKS = {
@@ -77,6 +79,16 @@ def test_equal_purchases_are_counted_before_the_ranking_shuffle(spark, skewed_di
     assert 0 < plan.index("WindowGroupLimit") < plan.index("HashAggregate")
 
 
+@pytest.mark.parametrize("name", ["favorite_product_all_ties", "favorite_product", "customer_product_rank"])
+def test_products_of_a_large_table_are_counted_and_ranked_in_tasks_of_bounded_size(spark, skewed_dir, monkeypatch, name):
+    monkeypatch.setattr(bag.tasks_for, "__defaults__", (1_000,))
+    found = getattr(jobs, name)(spark, skewed_dir)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(customer_id#\d+, (?:product_id#\d+L, )?33\)", plan)) >= 2
+    sql = {"favorite_product_all_ties": picks.FAVORITE_PRODUCT_ALL_TIES_SQL, "favorite_product": picks.FAVORITE_PRODUCT_SQL}
+    assert_same_multiset(spark_rows(found), duck_rows(duckdb_views(skewed_dir), sql.get(name, customers.CUSTOMER_PRODUCT_RANK_SQL)))
+
+
 def duckdb_views(folder):
     """DuckDB views over the three tables written by Spark as Parquet folders."""
     con = duckdb.connect()

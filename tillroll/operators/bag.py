@@ -56,3 +56,17 @@ def expand(bag: DataFrame, units: str = UNITS) -> DataFrame:
         .withColumn("_unit", F.explode(F.array_repeat(F.lit(True), in_chunk.cast("int"))))
         .drop("_unit", "_chunk", units)
     )
+
+
+# Rows that one task groups or ranks at a time in a large table.
+ROWS_A_TASK = 1_000_000
+
+
+def tasks_for(rows: DataFrame, rows_a_task: int = ROWS_A_TASK) -> int:
+    """How many tasks ``rows`` should be spread over, or 0 if a task for each core is enough.
+
+    The session's settings fix how many tasks follow a shuffle, so without
+    such a number the memory of each would grow with the table.
+    """
+    tasks = rows.count() // rows_a_task
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else 0

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.points import points
+from tillroll.operators.bag import tasks_for
 from tillroll.operators.joins import dimension_join
 
 
@@ -113,11 +114,19 @@ GROUP BY customer_id, product_id
 
 
 def product_counts_with_first_date(purchases: DataFrame) -> DataFrame:
-    """Per customer and product: ``sales_count`` and ``first_date`` (earliest purchase day)."""
-    return purchases.groupBy("customer_id", "product_id").agg(
+    """Per customer and product: ``sales_count`` and ``first_date`` (earliest purchase day).
+
+    There are nearly as many such groups as purchases.  Those of a large table
+    are spread over tasks by its size, first to count them and then by
+    customer to rank them, so no task holds more of them as the table grows.
+    """
+    keys, tasks = ["customer_id", "product_id"], tasks_for(purchases)
+    rows = purchases.select(*keys, "order_date")
+    counts = (rows.repartition(tasks, *keys) if tasks else rows).groupBy(*keys).agg(
         F.count("product_id").alias("sales_count"),
         F.min("order_date").alias("first_date"),
     )
+    return counts.repartition(tasks, "customer_id") if tasks else counts
 
 
 # The order in which a customer's products are ranked: most bought first,
