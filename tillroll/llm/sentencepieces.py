@@ -138,7 +138,11 @@ def with_decoded(encoded: DataFrame, model: bytes) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            texts = [processor.decode(ids.as_py() or []) for ids in batch.column(1)]
+            lists = batch.column(1)
+            # All ids at once: turning lists into Python one by one takes longer than decoding them.
+            ids, lengths = lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+            ends = np.cumsum(lengths)
+            texts = [processor.decode(ids[start:end].tolist()) for start, end in zip(ends - lengths, ends, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, decoded string")
