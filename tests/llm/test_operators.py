@@ -284,6 +284,24 @@ def test_lines_five_edits_apart_share_a_segment(spark):
     assert close <= found
 
 
+def test_long_lines_share_a_segment_by_few_keys(spark):
+    rng = random.Random(6)
+    lines = [text(110 + i, 50) for i in range(3)] + ["".join(rng.choice("abcd") for _ in range(300))]
+    for base in list(lines):
+        for _ in range(60):
+            line = [*base]
+            for _ in range(rng.randint(1, 5)):
+                line[rng.randrange(len(line))] = rng.choice(["", " ", "a", "b "])
+            lines.append("".join(line))
+    table = spark.createDataFrame([(x,) for x in sorted(set(lines))], "line string")
+    assert line_dedup.with_segments(table.where("line LIKE '% % % % % % % %'"), 5, 16).count() < 20 * table.count()
+    keys = segments(table, 5)
+    pairs = table.crossJoin(table.withColumnRenamed("line", "other")).where("length(line) <= length(other) and line != other")
+    close = {(r.line, r.other) for r in pairs.where(F.levenshtein("line", "other", 5) >= 0).collect()}
+    assert len(close) > 500
+    assert close <= {(a, b) for a, own_a, _ in keys for b, _, probes_b in keys if own_a & probes_b}
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_close_lines_share_a_segment(spark, edits):
     rng = random.Random(edits)

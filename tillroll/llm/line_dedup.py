@@ -6,8 +6,7 @@ up to ``max_edits``.  Lines ``edits`` edits apart are found by cutting
 from its end.  Counted from its end of the line, some segment appears whole in
 the other line with no more edits before it than segments, and so is shifted
 by no more letters than that.  The other line is probed at these places only.
-Lines that share a segment are then compared by their edit distance, computed
-on the bits of whole numbers within a band of ``max_edits``.
+Lines that share a segment are then compared by their edit distance.
 """
 
 from __future__ import annotations
@@ -23,11 +22,15 @@ from tillroll.llm.components import saved
 #: Letters whose counts are compared before whole lines are.
 LETTERS = "etaoinsrhldcumfp"
 #: Lines are compared within groups of lengths this wide.
-LENGTHS = 8
+LENGTHS = 16
 #: Up to this many ids of lines to compare, of 8 bytes each, are sent to every task; more are joined by a shuffle.
 SENT_LINES = 1_000_000
 #: Lines are cut alike in steps of at least this many letters; more edits than that are not supported.
 STEP = 8
+#: The first space is looked for in at most this many letters of a segment, and in none of segments that are no longer.
+SLACK = 14
+#: How a key is used: as a line's own segment, and as a substring that can be a segment of another line.
+OWN, OTHER = 1, 2
 
 
 def _about(length: Column) -> Column:
@@ -41,12 +44,20 @@ def allowed_edits(length: Column, max_edits: int, letters_an_edit: int) -> Colum
     return F.least(F.lit(max_edits), F.floor(_about(length) / letters_an_edit).cast("int"))
 
 
-def with_segments(lines: DataFrame, max_edits: int, letters_an_edit: int = 1) -> DataFrame:
-    """``lines`` once for each ``key``: its own segments (``own``), and its substrings that can be one of a shorter line.
+def with_segments(
+    lines: DataFrame, max_edits: int, letters_an_edit: int = 1, chosen: Callable[[DataFrame], DataFrame] = lambda keyed: keyed
+) -> DataFrame:
+    """``lines`` with their ``length``, once for each ``key``: its own segments (``own``), and its substrings that can be one of a shorter line.
 
     Keys are hashes.  The longer line decides on edits and segment size; a
     line that may meet one of the next step has its own segments in both
     sizes.
+
+    Long segments are known by the text that follows their first space, which
+    is mostly the same for all shifts of a substring and then one key only.
+    A line's own segment is also its substring without a shift.  ``chosen``
+    picks from the keys while both are still one row, with ``OWN``, ``OTHER``
+    or their sum as ``uses``.
     """
     assert max_edits < STEP
     length = F.length("line")
@@ -58,26 +69,44 @@ def with_segments(lines: DataFrame, max_edits: int, letters_an_edit: int = 1) ->
     cuts = []
     for segment in range(max_edits + 1):
         number, from_end = divmod(segment, 2)
-        place = f"{segment} AS segment, {from_end} AS lengths, {-number - 1 if from_end else number} AS sizes"
-        cuts += [f"struct({place}, 0 AS shift, true AS own, {later} AS next)" for later in ("false", "true")]
-        cuts += [f"struct({place}, {shift} AS shift, false AS own, false AS next)" for shift in range(-number, number + 1)]
+        place = f"{segment} AS segment, {from_end} AS from_end, {-number - 1 if from_end else number} AS sizes"
+        cuts += [f"struct({place}, {number} AS shifts, false AS next)", f"struct({place}, 0 AS shifts, true AS next)"]
     # Cuts become rows before anything is computed for them, which keeps the generated code small and fast.
     each = F.expr(f"explode(array({', '.join(cuts)}))")
     by = F.when(F.col("cut.next"), F.col("next")).otherwise(F.col("here"))
-    start = F.col("cut.lengths") * length + F.col("cut.sizes") * F.col("by.size") + F.col("cut.shift")
-    key = F.xxhash64("cut.segment", "by.edits", "by.size", F.substring("line", start + 1, F.col("by.size")))
-    return (
-        sized.withColumn("cut", each)
+    start = F.col("cut.from_end") * F.col("length") + F.col("cut.sizes") * F.col("by.size") - F.col("cut.shifts")
+    slack = F.greatest(F.lit(0), F.least(F.lit(SLACK), F.floor((F.col("by.size") - SLACK) / 2).cast("int")))
+    parts = (
+        sized.withColumn("length", length)
+        .withColumn("cut", each)
         .where(~F.col("cut.next") | (F.col("here") != F.col("next")))
         .withColumn("by", by)
         .where(F.col("cut.segment") <= F.col("by.edits"))
-        .select(*lines.columns, key.alias("key"), F.col("cut.own").alias("own"))
+        .withColumn("part", F.substring("line", start + 1, F.col("by.size") + 2 * F.col("cut.shifts")))
+        .withColumn("slack", slack)
+        .withColumn("at", F.explode(F.sequence(F.lit(0), 2 * F.col("cut.shifts"))))
     )
+    # Of shifts with the same first space, the one nearest to no shift gives the key.
+    shift = F.col("at") - F.col("cut.shifts")
+    low = F.expr("at - int(at > cut.shifts)")
+    same_space = (F.call_function("locate", F.lit(" "), F.col("part"), low + 1) - low).between(2, F.col("slack") + 1)
+    space = F.expr("locate(' ', part, at + 1) - at - 1")
+    skipped = F.when(space.between(0, F.col("slack") - 1), space).otherwise(F.col("slack"))
+    text = F.substring("part", F.col("at") + skipped + 1, F.col("by.size") - F.col("slack"))
+    keyed = parts.where((shift == 0) | ~same_space).select(
+        *lines.columns,
+        "length",
+        F.xxhash64("cut.segment", "by.edits", "by.size", text).alias("key"),
+        F.when(F.col("cut.next"), OWN).when(shift == 0, OWN + OTHER).otherwise(OTHER).alias("uses"),
+    )
+    own = F.when(F.col("uses") == OWN + OTHER, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.col("uses") == OWN))
+    return chosen(keyed).withColumn("own", F.explode(own)).drop("uses")
 
 
 def letter_counts(line: Column) -> Column:
-    """How often each of ``LETTERS`` occurs."""
-    return F.transform(F.split(F.lit(LETTERS), ""), lambda letter: F.length(line) - F.length(F.replace(line, letter, F.lit(""))))
+    """How often each of ``LETTERS`` occurs, in a byte each: 127 stands for more, too."""
+    times = F.transform(F.split(F.lit(LETTERS), ""), lambda letter: F.length(line) - F.length(F.replace(line, letter, F.lit(""))))
+    return F.transform(times, lambda count: F.least(count, F.lit(127)).cast("tinyint"))
 
 
 def may_be_close(a: Column, b: Column, edits: Column) -> Column:
@@ -96,51 +125,9 @@ def _with(value: Column, then: Callable[[Column], Column]) -> Column:
 
 
 def edit_distance(a: Column, b: Column, most: int) -> Column:
-    """The edit distance of two texts if it is at most ``most``, else some number above it.
-
-    One column of the distance table is two numbers, whose bits say where a
-    cell is one more or one less than the cell above it.  A column follows from
-    the one before by a few operations on whole numbers.  Only the band of
-    ``most`` cells on either side of the diagonal is kept, and the distance is
-    followed along the diagonal that ends in the table's last cell.
-    """
-    full = (1 << (2 * most + 1)) - 1
-
-    def negated(bits: Column) -> Column:
-        return bits.bitwiseXOR(F.lit(full))
-
-    def compared(texts: Column) -> Column:
-        longer, shorter = texts["longer"], texts["shorter"]
-        apart = F.size(longer) - F.size(shorter)
-
-        def column(at: Column, state: Column) -> Column:
-            letter = F.get(shorter, at)
-            same = [F.when(F.get(longer, at + i) == letter, 1 << (i + most)).otherwise(0) for i in range(-most, most + 1)]
-            up, down = state["up"], state["down"]
-
-            def moved(unchanged: Column) -> Column:
-                """``unchanged``: where a cell equals the one before it on its diagonal."""
-                rise, fall = down.bitwiseOR(negated(unchanged.bitwiseOR(up))), unchanged.bitwiseAND(up)
-                below = F.shiftright(unchanged, 1)
-                return F.struct(
-                    fall.bitwiseOR(negated(below.bitwiseOR(rise))).alias("up"),
-                    below.bitwiseAND(rise).alias("down"),
-                    (state["distance"] + 1 - F.call_function("shiftright", unchanged, apart + most).bitwiseAND(F.lit(1))).alias("distance"),
-                )
-
-            def equal(match: Column) -> Column:
-                carried = (match.bitwiseAND(up) + up).bitwiseXOR(up)
-                return _with(carried.bitwiseOR(match).bitwiseOR(down).bitwiseAND(F.lit(full)), moved)
-
-            return _with(reduce(Column.__add__, same), equal)
-
-        first = F.struct(F.lit(full ^ ((1 << most) - 1)).alias("up"), F.lit(0).alias("down"), apart.alias("distance"))
-        places = F.when(F.size(shorter) > 0, F.sequence(F.lit(0), F.size(shorter) - 1)).otherwise(F.array().cast("array<int>"))
-        return F.when(apart > most, apart).otherwise(F.aggregate(places, first, lambda state, at: column(at, state), lambda state: state["distance"]))
-
-    swap = F.length(a) < F.length(b)
-    longer, shorter = F.when(swap, b).otherwise(a), F.when(swap, a).otherwise(b)
-    return _with(F.struct(F.split(longer, "").alias("longer"), F.split(shorter, "").alias("shorter")), compared)
+    """The edit distance of two texts if it is at most ``most``, else some number above it."""
+    distance = F.levenshtein(a, b, most)
+    return F.when(distance < 0, most + 1).otherwise(distance)
 
 
 def _lines(docs: DataFrame, least: int) -> DataFrame:
@@ -191,9 +178,15 @@ def near_lines(lines: DataFrame, max_edits: int, letters_an_edit: int) -> DataFr
     letters.
     """
     group = Window.partitionBy("key")
-    met = (F.min("own").over(group) != F.max("own").over(group)) & (F.min("line_id").over(group) != F.max("line_id").over(group))
-    keyed = with_segments(lines.select("line", "line_id"), max_edits, letters_an_edit).select("key", "line_id", "own")
-    shared = saved(keyed.withColumn("met", met).where("met").select("key", "line_id", "own").distinct())
+    by_length = group.orderBy("length")
+    met = (F.bit_or("uses").over(group) == OWN + OTHER) & (F.min("line_id").over(group) != F.max("line_id").over(group))
+    # If any line of a group is close in length, then so is the next shorter or the next longer one.
+    shorter, longer = (F.coalesce(F.abs(F.col("length") - F.lag("length", step).over(by_length)) <= max_edits, F.lit(False)) for step in (1, -1))
+
+    def shared_keys(keyed: DataFrame) -> DataFrame:
+        return keyed.select("key", "line_id", "length", "uses").withColumn("met", met & (shorter | longer)).where("met").drop("met", "length")
+
+    shared = saved(with_segments(lines.select("line", "line_id"), max_edits, letters_an_edit, shared_keys).distinct())
     texts = saved(
         lines.join(_sent(saved(shared.select("line_id").distinct())), "line_id", "left_semi")
         .groupBy("line_id", "line")
@@ -203,40 +196,62 @@ def near_lines(lines: DataFrame, max_edits: int, letters_an_edit: int) -> DataFr
     described = F.struct(
         F.col("first_id").isNull().alias("none"), "first_id", "line_id", F.length("line").alias("length"), letter_counts(F.col("line")).alias("letters")
     )
-    placed = saved(shared.join(texts.select("line_id", described.alias("this")), "line_id").select("key", "own", "this"))
 
     def plausible(earlier: str) -> Column:
         edits = allowed_edits(F.greatest("this.length", f"{earlier}.length"), max_edits, letters_an_edit)
         return (F.col(earlier) < F.col("this")) & may_be_close(F.col("this"), F.col(earlier), edits)
 
+    # The lines that have a segment and those that may hold it: each side meets the earliest of the other.
+    sides = {"own": F.col("own"), "held": ~F.col("own")}
+    firsts = {f"{side}_first": F.min(F.when(at, F.col("this"))).over(group) for side, at in sides.items()}
+    counts = {f"{side}_count": F.count_if(at).over(group) for side, at in sides.items()}
+    placed = saved(
+        shared.join(texts.select("line_id", described.alias("this")), "line_id")
+        .select("key", "own", "this")
+        .withColumns(firsts | counts)
+        .withColumn("first", F.when(F.col("own"), F.col("held_first")).otherwise(F.col("own_first")))
+        .select(
+            "key",
+            "own",
+            "this",
+            F.col("first.line_id").alias("first_line"),
+            F.coalesce(plausible("first"), F.lit(False)).alias("likely"),
+            # Earlier lines than this one are left on the other side, and this one is left to later lines there.
+            ((F.col("first") < F.col("this")) & (F.when(F.col("own"), F.col("held_count")).otherwise(F.col("own_count")) > 1)).alias("asks"),
+            (F.when(F.col("own"), F.col("own_first")).otherwise(F.col("held_first")) < F.col("this")).alias("answers"),
+        )
+    )
     edits = allowed_edits(F.greatest(F.length("line"), F.length("other_line")), max_edits, letters_an_edit)
     nearly_the_same = edit_distance(F.col("line"), F.col("other_line"), max_edits) <= edits
 
-    def near(pairs: DataFrame, earlier: str) -> DataFrame:
-        """The ``line_id`` of ``this`` for ``pairs`` that are nearly the same."""
-        ids = pairs.select(F.col("this.line_id").alias("line_id"), F.col(f"{earlier}.line_id").alias("other")).distinct()
-        sides = ids.join(texts.select("line_id", "line"), "line_id").join(texts.select(F.col("line_id").alias("other"), F.col("line").alias("other_line")), "other")
-        return sides.where(nearly_the_same).select("line_id").distinct()
+    def near(pairs: DataFrame) -> DataFrame:
+        """The ``line_id`` of ``pairs`` (``line_id, other``) that are nearly the same."""
+        first, second = texts.select("line_id", "line"), texts.select(F.col("line_id").alias("other"), F.col("line").alias("other_line"))
+        return pairs.distinct().join(first, "line_id").join(second, "other").where(nearly_the_same).select("line_id").distinct()
 
-    # The lines that have a segment and those that may hold it: each side meets the earliest of the other.
-    firsts = placed.groupBy("key", (~F.col("own")).alias("own")).agg(F.min("this").alias("first"), F.count("*").alias("others"))
-    opposite = placed.join(firsts, ["key", "own"]).where("first < this")
-    settled = saved(near(opposite.where(plausible("first")), "first"))
-    unsettled = opposite.where("others > 1").withColumn("line_id", F.col("this.line_id")).join(settled, "line_id", "left_anti")
+    settled = saved(near(placed.where("likely").select("this.line_id", F.col("first_line").alias("other"))))
     about = [F.floor((F.col("this.length") + apart) / LENGTHS) for apart in (-max_edits, max_edits)]
     # Two lines may meet at many segments; their pair is made at the one with the lowest number only.
-    asks, answers = F.xxhash64("key", "own"), F.xxhash64("key", ~F.col("own"))
-    meetings = placed.groupBy(F.col("this.line_id").alias("line_id")).agg(F.collect_set(asks).alias("asks"), F.collect_set(answers).alias("answers"))
-    late = unsettled.join(meetings, "line_id").select("key", "own", "this", "first", "asks", asks.alias("at"), F.explode(F.sequence(*about)).alias("about"))
+    asked, answered = F.xxhash64("key", "own"), F.xxhash64("key", ~F.col("own"))
+    meetings = placed.groupBy("this.line_id").agg(F.collect_set(asked).alias("all_asked"), F.collect_set(answered).alias("all_answered"))
+    late = (
+        placed.where("asks")
+        .select("key", "own", "this", "this.line_id")
+        .join(settled, "line_id", "left_anti")
+        .join(meetings.drop("all_answered"), "line_id")
+        .select("key", "own", "this", "all_asked", F.explode(F.sequence(*about)).alias("about"))
+    )
     earlier = (
-        placed.withColumn("line_id", F.col("this.line_id"))
-        .join(meetings, "line_id")
-        .select("key", (~F.col("own")).alias("own"), F.floor(F.col("this.length") / LENGTHS).alias("about"), F.col("this").alias("before"), "answers")
+        placed.where("answers")
+        .select("key", "own", F.col("this").alias("before"), "this.line_id")
+        .join(meetings.drop("all_asked"), "line_id")
+        .select("key", (~F.col("own")).alias("own"), F.floor(F.col("before.length") / LENGTHS).alias("about"), "before", "all_answered")
     )
+    lowest = F.array_min(F.array_intersect("all_asked", "all_answered")) == F.xxhash64(late["key"], late["own"])
     same = [late[name] == earlier[name] for name in ("key", "own", "about")]
-    lowest = F.array_min(F.array_intersect("asks", "answers")) == F.col("at")
-    rest = late.join(earlier, reduce(Column.__and__, same) & (F.col("first") < F.col("before")) & plausible("before") & lowest).select("this", "before")
-    return settled.unionByName(near(rest, "before")).join(texts.select("line_id", "first_id"), "line_id")
+    rest = late.join(earlier, reduce(Column.__and__, same) & plausible("before") & lowest)
+    others = near(rest.select("this.line_id", F.col("before.line_id").alias("other")))
+    return settled.unionByName(others).join(texts.select("line_id", "first_id"), "line_id")
 
 
 def common_short_lines(docs: DataFrame, least: int, common: int) -> DataFrame:
