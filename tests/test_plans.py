@@ -69,6 +69,14 @@ def test_sequences_shuffle_purchases_by_customer_and_day(spark, sf001_dir):
     assert "partial_count" in text
 
 
+@pytest.mark.parametrize("name", ["purchase_sequence_newest_first"])
+def test_purchases_are_shuffled_once_when_no_account_is_large(spark, sf001_dir, name):
+    df = getattr(jobs, name)(spark, sf001_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert final.count("Exchange hashpartitioning(customer_id#") == final.count("Exchange ") == 1
+
+
 def test_earliest_purchase_is_hash_aggregated_without_sorting(spark, sf001_dir):
     text = plan_text(jobs.first_purchase(spark, sf001_dir))
     assert "HashAggregate" in text

@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests import fixtures as fx
+from tillroll.operators import sequence
 from tillroll.operators.sequence import SortKey, number_rows
 from tillroll.plans import customers, membership, points
 
@@ -48,6 +49,29 @@ def test_number_rows_matches_sorting(spark, rows):
     assert Counter(tuple(r) for r in newest.collect()) == brute_sequence(rows, descending=True)
 
 
+@SETTINGS
+@given(rows=sales)
+def test_splitting_only_large_groups_matches_sorting(spark, rows):
+    df, keys = as_rows(spark, rows), [SortKey("product_id")]
+    got = number_rows(df, "customer_id", SortKey("order_date"), keys, whole_up_to=6)
+    assert Counter(tuple(r) for r in got.collect()) == brute_sequence(rows)
+    newest = number_rows(df, "customer_id", SortKey("order_date", True, True), keys, whole_up_to=6)
+    assert Counter(tuple(r) for r in newest.collect()) == brute_sequence(rows, descending=True)
+    ranked = number_rows(df, "customer_id", SortKey("order_date"), keys, ties_share_rank=True, whole_up_to=6)
+    first_of_day = {}
+    for c, d, _, i in brute_sequence(rows):
+        first_of_day[c, d] = min(i, first_of_day.get((c, d), i))
+    assert Counter(tuple(r) for r in ranked.collect()) == Counter((*r, first_of_day[r[:2]]) for r in rows)
+
+
+def test_the_list_of_groups_to_split_has_an_end_and_loses_no_rows(spark, monkeypatch):
+    """Made-up purchases: four customers, one of them null, with three each; only two of these groups fit the list."""
+    monkeypatch.setattr(sequence, "MOST_SPLIT_GROUPS", 2)
+    rows = [(c, dt.date(2021, 1, d), 1) for c in ("A", "B", "C", None) for d in (1, 2, 2)]
+    got = number_rows(as_rows(spark, rows), "customer_id", SortKey("order_date"), [SortKey("product_id")], whole_up_to=1)
+    assert Counter(tuple(r) for r in got.collect()) == brute_sequence(rows)
+
+
 @SETTINGS
 @given(rows=sales)
 def test_results_survive_repartitioning(spark, rows):

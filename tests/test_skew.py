@@ -24,6 +24,7 @@ from tillroll.sources.tables import MEMBERS_SCHEMA, MENU_SCHEMA, PURCHASES_SCHEM
 
 CHECKS = {
     "purchase_sequence": sequences.PURCHASE_SEQUENCE_SQL,
+    "purchase_sequence_newest_first": sequences.PURCHASE_SEQUENCE_NEWEST_FIRST_SQL,
     "product_purchase_sequence": sequences.PRODUCT_PURCHASE_SEQUENCE_SQL,
     "purchase_day_rank": sequences.PURCHASE_DAY_RANK_SQL,
     "spend_before_joining": membership.SPEND_BEFORE_JOINING_SQL,
@@ -66,7 +67,8 @@ def no_broadcast(spark):
 
 
 @pytest.mark.parametrize("name", sorted(CHECKS))
-def test_hot_account_results_match_reference_sql(spark, skewed_dir, no_broadcast, name):
+def test_hot_account_results_match_reference_sql(spark, skewed_dir, no_broadcast, monkeypatch, name):
+    monkeypatch.setattr(sequences, "BUSY_ACCOUNT", 5_000)  # the hot account is split, the others are not
     con = duckdb_views(skewed_dir)
     got = spark_rows(getattr(jobs, name)(spark, skewed_dir))
     assert got

purchase_sequence_newest_first: split only very large accounts into days

Symptom: Numbering 10 million purchases (0.08 GB) wrote 409 MB of shuffle data, about five times the input.
Evidence: Every purchase was shuffled twice (129 and 139 MB) and every customer's days three times (about 46 MB each), so that no account's history meets in one task. Only the house account is large enough to need that.
Fix: Accounts of up to 100,000 purchases are numbered by one window over the customer. Larger ones are still split into days. The list of large accounts sent to every task has at most 10,000 ids at any table size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1143 -> 611 s, shuffle 4.73 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.01 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 772 -> 604 MB; at 6 GB of input CPU 5365 -> 2324 s, shuffle 28.88 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 6.03 GB, longest task 24 -> 39 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 988 -> 641 s, shuffle 4.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.00 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 738 -> 604 MB.

@@ -20,6 +20,11 @@ example the first characters of a customer id within a product's day), with
 one more running sum over the sub-block totals.  Small blocks stay whole,
 because the sub-blocks of all blocks would be nearly as many as the rows.
 
+Most groups are small, and splitting them costs more than it spreads: their
+blocks are nearly as many as their rows.  On request only large groups are
+split, and every other group is numbered by a plain window, which moves its
+rows once.
+
 Nulls in the group or block columns are carried as an (is-null, value) pair,
 so they form their own group or block and sort where the key asks.
 """
@@ -35,6 +40,10 @@ from pyspark.sql import types as T
 
 from tillroll.operators.bag import EXPAND_CHUNK, chunks
 
+# The list of groups to split is sent to every task, so it has an end at any
+# table size.  A group beyond it has less than a ten-thousandth of the rows.
+MOST_SPLIT_GROUPS = 10_000
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -75,6 +84,16 @@ def _pair_order(null_flag: str, value: str, key: SortKey) -> list[Column]:
     return [nulls, values]
 
 
+def _large_groups(rows: DataFrame, group: str, above: int) -> DataFrame:
+    """The largest groups of more than ``above`` rows, as ``_large_group``.
+
+    Ties go by the group itself, so the list is the same whenever it is computed.
+    """
+    counts = rows.groupBy(F.col(group).alias("_large_group")).agg(F.count(F.lit(1)).alias("_rows"))
+    largest = counts.where(F.col("_rows") > above).orderBy(F.desc("_rows"), "_large_group").limit(MOST_SPLIT_GROUPS)
+    return largest.select("_large_group")
+
+
 def number_rows(
     rows: DataFrame,
     group: str,
@@ -85,6 +104,7 @@ def number_rows(
     split_prefix: int | None = None,
     split_above: int = 0,
     rank_type: str = "int",
+    whole_up_to: int | None = None,
 ) -> DataFrame:
     """Number the rows of every ``group`` 1, 2, 3... by ``first`` then ``rest``.
 
@@ -100,9 +120,20 @@ def number_rows(
     the key.  A prefix sorts like the strings it starts, so the sub-blocks are
     ordered pieces of the block and even a block holding a large share of the
     rows is spread over tasks.  The list of such blocks is sent to every task.
+
+    With ``whole_up_to`` only groups of more rows than that are split into
+    blocks; one task numbers all rows of any other group.
     """
     schema = {f.name: f.dataType for f in rows.schema.fields}
     cols = [group, first.name, *[k.name for k in rest]]
+    whole = None
+    if whole_up_to is not None:
+        large = F.broadcast(_large_groups(rows, group, whole_up_to))
+        is_large = F.col(group).eqNullSafe(F.col("_large_group"))
+        order = [k.column() for k in ([first] if ties_share_rank else [first, *rest])]
+        position = (F.rank() if ties_share_rank else F.row_number()).over(Window.partitionBy(group).orderBy(*order))
+        whole = rows.join(large, is_large, "left_anti").select(*cols, position.cast(rank_type).alias(rank_col))
+        rows = rows.join(large, is_large, "left_semi")
     gn, gv, bn, bv = "_g_null", "_g_value", "_b_null", "_b_value"
     surrogates = [
         F.isnull(group).alias(gn),
@@ -120,9 +151,14 @@ def number_rows(
     # the remaining columns, so no task receives a hot block's raw rows.
     keyed = rows.select(*surrogates, *others)
     collapsed = keyed.groupBy(*block, *others).agg(F.count(F.lit(1)).alias("_units"))
-    # Blocks are counted where the rows are read: rows of one day lie
-    # together there, while the collapsed rows of a block are spread out.
-    blocks = keyed.groupBy(*block).agg(F.count(F.lit(1)).alias("_units"))
+    if whole is None:
+        # Blocks are counted where the rows are read: rows of one day lie
+        # together there, while the collapsed rows of a block are spread out.
+        blocks = keyed.groupBy(*block).agg(F.count(F.lit(1)).alias("_units"))
+    else:
+        # The blocks of large groups are few beside those of all rows, so
+        # they are counted from the collapsed rows, which saves one more scan.
+        blocks = collapsed.groupBy(*block).agg(F.sum("_units").alias("_units"))
     starts = blocks.select(*block, _running_offset("_units", [gn, gv], _pair_order(bn, bv, first)).alias("_start"))
     if split_prefix and rest and not ties_share_rank:
         lead = rest[0]
@@ -161,4 +197,5 @@ def number_rows(
         group: F.when(F.col(gn), F.lit(None).cast(schema[group])).otherwise(F.col(gv)),
         first.name: F.when(F.col(bn), F.lit(None).cast(schema[first.name])).otherwise(F.col(bv)),
     }
-    return placed.select(*[original.get(c, F.col(c)).alias(c) for c in cols], position.alias(rank_col))
+    numbered = placed.select(*[original.get(c, F.col(c)).alias(c) for c in cols], position.alias(rank_col))
+    return numbered if whole is None else whole.unionByName(numbered)

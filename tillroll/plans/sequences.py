@@ -19,6 +19,8 @@ from tillroll.operators.sequence import SortKey, number_rows
 CUSTOMER_PREFIX = 8
 # A product's day with more purchases than this is split; others fit a task.
 BUSY_DAY = 1_000_000
+# An account with more purchases than this is split into days; others fit a task.
+BUSY_ACCOUNT = 100_000
 
 
 def purchase_sequence(purchases: DataFrame) -> DataFrame:
@@ -40,9 +42,8 @@ FROM purchases
 
 def purchase_sequence_newest_first(purchases: DataFrame) -> DataFrame:
     """Each purchase's position in its customer's history, newest first (null days last)."""
-    return number_rows(
-        purchases, "customer_id", SortKey("order_date", descending=True, nulls_last=True), [SortKey("product_id")]
-    )
+    newest_first = SortKey("order_date", descending=True, nulls_last=True)
+    return number_rows(purchases, "customer_id", newest_first, [SortKey("product_id")], whole_up_to=BUSY_ACCOUNT)
 
 
 PURCHASE_SEQUENCE_NEWEST_FIRST_SQL = """
