purchase_day_rank: split only very large accounts into days

Symptom: Ranking the days of 10 million purchases (0.08 GB) wrote 409 MB of shuffle data, about five times the input.
Evidence: Every purchase was shuffled twice and every customer's days three times, so that no account's history meets in one task. Only the house account is large enough to need that.
Fix: Accounts of up to 100,000 purchases are ranked by one window over the customer, ordered by day. Larger ones are still split into days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1076 -> 705 s, shuffle 4.73 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.01 GB, longest task 19 -> 28 s, peak JVM execution memory of a task 772 -> 604 MB; at 6 GB of input CPU 5091 -> 2670 s, shuffle 28.87 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 6.03 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 772 -> 436 MB; with hot keys, at 1 GB of input CPU 989 -> 684 s, shuffle 4.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.00 GB, longest task 14 -> 25 s, peak JVM execution memory of a task 738 -> 570 MB.

@@ -81,8 +81,9 @@ def purchase_day_rank(purchases: DataFrame) -> DataFrame:
     ``order_rank`` = 1 + the customer's purchases on strictly earlier days
     (null days count as earliest).
     """
+    by_product = [SortKey("product_id")]
     return number_rows(
-        purchases, "customer_id", SortKey("order_date"), [SortKey("product_id")], ties_share_rank=True
+        purchases, "customer_id", SortKey("order_date"), by_product, ties_share_rank=True, whole_up_to=BUSY_ACCOUNT
     )
 
 
