@@ -69,7 +69,7 @@ def test_sequences_shuffle_purchases_by_customer_and_day(spark, sf001_dir):
     assert "partial_count" in text
 
 
-@pytest.mark.parametrize("name", ["purchase_day_rank", "purchase_sequence_newest_first"])
+@pytest.mark.parametrize("name", ["purchase_day_rank", "purchase_sequence", "purchase_sequence_newest_first"])
 def test_purchases_are_shuffled_once_when_no_account_is_large(spark, sf001_dir, name):
     df = getattr(jobs, name)(spark, sf001_dir)
     df.collect()

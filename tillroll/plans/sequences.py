purchase_sequence: split only very large accounts into days

Symptom: Numbering 10 million purchases (0.08 GB) wrote 409 MB of shuffle data, about five times the input.
Evidence: Every purchase was shuffled twice and every customer's days three times, so that no account's history meets in one task. Only the house account is large enough to need that.
Fix: Accounts of up to 100,000 purchases are numbered by one window over the customer. Larger ones are still split into days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1041 -> 602 s, shuffle 4.73 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.01 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 772 -> 604 MB; at 6 GB of input CPU 5126 -> 2204 s, shuffle 28.88 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 6.03 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 1008 -> 573 s, shuffle 4.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.00 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 738 -> 604 MB.

@@ -1,10 +1,11 @@
 """Position of every purchase in its customer's or product's history.
 
 These return one row per purchase.  They use the skew-safe numbering of
-:mod:`tillroll.operators.sequence`, which splits each history into days, so a
-single account with a large share of the log is spread over many tasks; a
-product's very busy days are split further by customer-id prefix, so even one
-best-selling product's busiest day is spread out.
+:mod:`tillroll.operators.sequence`, which splits the histories of products and
+of large accounts into days, so a single account with a large share of the log
+is spread over many tasks; a product's very busy days are split further by
+customer-id prefix, so even one best-selling product's busiest day is spread
+out.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ def purchase_sequence(purchases: DataFrame) -> DataFrame:
     Ordered by day then product id, nulls first:
     ``customer_id, order_date, product_id, order_rank``.
     """
-    return number_rows(purchases, "customer_id", SortKey("order_date"), [SortKey("product_id")], rank_type="bigint")
+    by_product = [SortKey("product_id")]
+    return number_rows(
+        purchases, "customer_id", SortKey("order_date"), by_product, rank_type="bigint", whole_up_to=BUSY_ACCOUNT
+    )
 
 
 PURCHASE_SEQUENCE_SQL = """
